@@ -264,6 +264,15 @@ def film_search_tokens(films) -> DataFrame:
     return films.select("film_id", search_tokens(F.col("title"), F.col("description")).alias("tokens"))
 
 
+FILM_SEARCH_TOKENS_SQL = """
+SELECT film_id, list_sort(list_distinct(list_filter(
+         list_transform(regexp_extract_all(concat_ws(' ', title, description), '[\\p{L}\\p{N}]+'), lambda t: lower(t)),
+         lambda t: t NOT IN ('a', 'an', 'and', 'at', 'by', 'for', 'in', 'is', 'of', 'on', 'the', 'to', 'who', 'must',
+                        'with')))) AS tokens
+FROM films
+"""
+
+
 # ---------------------------------------------------------------------------
 # Stock, holders, balances and rewards
 # ---------------------------------------------------------------------------
@@ -502,3 +511,68 @@ def rewards_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def big_spenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return big_spenders(*_t(spark, data_dir, "payments", "rentals", "inventory", "films", "renters"))
+
+
+# ---------------------------------------------------------------------------
+# Star schema load
+# ---------------------------------------------------------------------------
+
+def rental_star(payments, rentals, inventory, films, renters, stores,
+                load_date: dt.date = dt.date(2023, 7, 1)) -> dict[str, DataFrame]:
+    """Date, customer, movie and store dimensions and a sales fact per linked payment.
+
+    Customer and store validity dates are the ``load_date`` parameter, so a rerun
+    gives the same tables. The fact's ``sales_key`` values are consecutive from 1.
+    """
+    from lakeshore.functions.time import date_key, is_weekend
+    from lakeshore.operators.keys import with_dense_ids
+
+    day = F.to_date("payment_date")
+    dim_date = (payments.select(day.alias("date")).distinct()
+                .select(date_key("date").alias("date_key"), "date",
+                        F.year("date").cast("smallint").alias("year"),
+                        F.quarter("date").cast("smallint").alias("quarter"),
+                        F.month("date").cast("smallint").alias("month"),
+                        F.dayofmonth("date").cast("smallint").alias("day"),
+                        F.weekofyear("date").cast("smallint").alias("week"),
+                        is_weekend("date").alias("is_weekend")))
+    loaded = F.lit(load_date)
+    dim_customer = renters.select(
+        F.col("customer_id").alias("customer_key"), "customer_id", "first_name", "last_name", "email", "address",
+        "address2", "district", "city", "country", "postal_code", "phone", "active", "create_date",
+        loaded.alias("start_date"), loaded.alias("end_date"))
+    dim_movie = films.select(
+        F.col("film_id").alias("movie_key"), "film_id", "title", "description", "release_year", "language",
+        "original_language", "rental_duration", "length", "rating",
+        F.array_join("special_features", ",").alias("special_features"))
+    dim_store = stores.select(
+        F.col("store_id").alias("store_key"), "store_id", "address", "district", "city", "country", "postal_code",
+        "manager_first_name", "manager_last_name", loaded.alias("start_date"), loaded.alias("end_date"))
+    linked = payment_links(payments, rentals, inventory)
+    fact = linked.select(date_key("payment_date").alias("date_key"), F.col("customer_id").alias("customer_key"),
+                         F.col("film_id").alias("movie_key"), F.col("store_id").alias("store_key"),
+                         F.col("amount").alias("sales_amount"))
+    fact = with_dense_ids(fact, "sales_key").select("sales_key", "date_key", "customer_key", "movie_key",
+                                                    "store_key", "sales_amount")
+    return {"dim_date": dim_date, "dim_customer": dim_customer, "dim_movie": dim_movie, "dim_store": dim_store,
+            "fact_sales": fact}
+
+
+def rental_star_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five star tables (replacing earlier versions) and return the fact."""
+    from lakeshore.session import stable_output_dir
+    from lakeshore.sources.files import register_table, write_parquet
+
+    tables = rental_star(*_t(spark, data_dir, "payments", "rentals", "inventory", "films", "renters", "stores"))
+    root = stable_output_dir(spark, "rental_star", data_dir)
+    for name, df in tables.items():
+        write_parquet(df, f"{root}/{name}")
+        register_table(spark, name, f"{root}/{name}")
+    return spark.table("fact_sales")
+
+
+RENTAL_STAR_FACT_SQL = """
+SELECT CAST(strftime(p.payment_date, '%Y%m%d') AS INTEGER) AS date_key, p.customer_id AS customer_key,
+       i.film_id AS movie_key, i.store_id AS store_key, p.amount AS sales_amount
+FROM payments p JOIN rentals r ON p.rental_id = r.rental_id JOIN inventory i ON r.inventory_id = i.inventory_id
+"""

@@ -71,6 +71,15 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stable_output_dir(spark: SparkSession, name: str, *identity: str) -> str:
+    """A folder that stays the same across runs for the same ``name`` and inputs, so a
+    rerun replaces (or, partition by partition, refreshes) the earlier output."""
+    import hashlib
+
+    tag = hashlib.sha1("\x00".join(identity).encode()).hexdigest()[:12] if identity else "default"
+    return f"{checkpoint_root(spark)}/tables/{name}-{tag}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open local test output."""
     if path.startswith("file:"):
