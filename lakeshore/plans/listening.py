@@ -34,7 +34,7 @@ from lakeshore.operators.quality import check_expected, check_has_rows, raise_on
 from lakeshore.operators.ranking import top_with_ties
 from lakeshore.operators.windows import markers_at_or_after
 from lakeshore.session import new_output_dir
-from lakeshore.sources.files import (register_table, write_keyed_table, write_parquet,
+from lakeshore.sources.files import (CSV_NULL, register_table, write_keyed_table, write_parquet,
                                      write_quoted_csv, scan_csv)
 from lakeshore.sources.tables import read_table
 
@@ -178,7 +178,10 @@ def _write_all(spark: SparkSession, tables: dict[str, DataFrame], root: str,
         path = f"{root}/{name}"
         parts = tuple((partitions or {}).get(name, ()))
         write_parquet(df, path, mode="overwrite", partition_by=parts)
-        register_table(spark, f"{prefix}{name}", path, partitioned=bool(parts))
+        if not parts:
+            # Partitioned lake folders are read by path; listing every partition to
+            # register them would cost a full directory walk per run.
+            register_table(spark, f"{prefix}{name}", path)
         paths[name] = path
     return paths
 
@@ -310,7 +313,7 @@ def consolidate_event_files(spark: SparkSession, events: DataFrame, path: str) -
     """Events with an artist, eleven columns, as one all-quoted CSV; returns the file read back."""
     rows = events.where(F.col("artist").isNotNull() & (F.col("artist") != "")).select(*CONSOLIDATED_COLUMNS)
     write_quoted_csv(rows, path, single_file=True)
-    return scan_csv(spark, path, CONSOLIDATED_SCHEMA)
+    return scan_csv(spark, path, CONSOLIDATED_SCHEMA, null_value=CSV_NULL)
 
 
 def consolidate_event_files_job(spark: SparkSession, data_dir: str) -> DataFrame:

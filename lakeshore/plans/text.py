@@ -61,25 +61,34 @@ def tag_tokens(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id", colu
     sentence starts needs no window or shuffle. ``lexicon`` (``word``, ``lex_tag``,
     lower-case words) must be small; it is broadcast.
     """
-    raw = F.filter(F.split(F.col(column), WHITESPACE_RUN), lambda t: t != "")
-    pairs = F.transform(raw, lambda t, i: F.struct(
+    split = docs.select(F.col(id_col), F.filter(F.split(F.col(column), WHITESPACE_RUN),
+                                                lambda t: t != "").alias("_raw"))
+    # The lambda refers to the materialised ``_raw`` column, so each document is
+    # split once and the previous token is an indexed read.
+    pairs = F.transform("_raw", lambda t, i: F.struct(
         t.alias("raw"), i.alias("position"),
-        F.when(i > 0, F.get(raw, i - 1)).alias("prev")))
-    tokens = docs.select(F.col(id_col), F.explode(pairs).alias("t")).select(
+        F.when(i > 0, F.get(F.col("_raw"), i - 1)).alias("prev")))
+    tokens = split.select(F.col(id_col), F.explode(pairs).alias("t")).select(
         id_col, F.col("t.position").alias("position"), F.col("t.raw").alias("raw"), F.col("t.prev").alias("prev"))
     word = F.regexp_replace("raw", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
-    tokens = tokens.withColumn("token", word).where(F.col("token") != "")
-    sentence_start = F.col("prev").isNull() | F.col("prev").rlike(r"[.!?][\"')\]]*$")
-    capitalised = F.col("token").rlike(r"^\p{Lu}[\p{L}\p{N}'\-]*$")
+    tokens = tokens.withColumn("token", word).where(F.col("token") != "").withColumn("_lower", F.lower("token"))
+    first = F.substring("token", 1, 1)
+    ends = (".", "!", "?")
+    closers = ('"', "'", ")", "]")
+    last, before_last = F.substring("prev", -1, 1), F.substring("prev", -2, 1)
+    sentence_start = (F.col("prev").isNull() | last.isin(*ends)
+                      | (last.isin(*closers) & before_last.isin(*ends)))
+    capitalised = (first != F.lower(first)) & (first == F.upper(first))
+    low = F.col("_lower")
     shape_tag = (F.when(F.col("token").rlike(r"^\p{N}+([.,]\p{N}+)*$"), "CD")
                   .when(capitalised & ~sentence_start, "NNP")
-                  .when(F.lower("token").rlike(r"ly$"), "RB")
-                  .when(F.lower("token").rlike(r"ing$"), "VBG")
-                  .when(F.lower("token").rlike(r"ed$"), "VBD")
-                  .when(F.lower("token").rlike(r"s$"), "NNS")
+                  .when(low.endswith("ly"), "RB")
+                  .when(low.endswith("ing"), "VBG")
+                  .when(low.endswith("ed"), "VBD")
+                  .when(low.endswith("s"), "NNS")
                   .otherwise("NN"))
-    lex = F.broadcast(lexicon.select(F.col("word").alias("_w"), "lex_tag"))
-    tagged = tokens.join(lex, F.lower(F.col("token")) == F.col("_w"), "left")
+    lex = F.broadcast(lexicon.select(F.col("word").alias("_lower"), "lex_tag"))
+    tagged = tokens.join(lex, "_lower", "left")
     return tagged.select(id_col, "position", "token", F.coalesce("lex_tag", shape_tag).alias("tag"))
 
 

@@ -70,16 +70,22 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
-def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
+CSV_NULL = "\\N"
+
+
+def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True, null_value: str = CSV_NULL) -> str:
     """CSV with a header line, every field quoted and inner quotes doubled.
 
+    An empty string is written ``""`` and NULL as ``null_value`` (``\\N`` by default),
+    so the two stay apart when the file is read back with the same ``null_value``.
+
     ``single_file`` gives exactly one part file: the upstream stages still run in
     parallel and one writer task streams the rows out. Set it to False to write
     one part file per partition.
     """
     out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite").option("header", "true").option("quoteAll", "true")
-        .option("escape", '"').option("emptyValue", '""')
+        .option("escape", '"').option("emptyValue", '""').option("nullValue", null_value)
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
