@@ -17,8 +17,18 @@ from lakeshore.operators.ranking import top_k
 from lakeshore.sources.tables import load_tables
 
 
-def lineorder(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
-    """Order lines with the order's date and customer; discount as whole percent."""
+def lineorder(lineitem: DataFrame, orders: DataFrame, first_day: str | None = None,
+              end_day: str | None = None) -> DataFrame:
+    """Order lines with the order's date and customer; discount as whole percent.
+
+    ``first_day``/``end_day`` (``yyyy-MM-dd``, end excluded) restrict orders by their
+    date on the raw timestamp column, so the range reaches the Parquet scan and the
+    join only sees the orders in range.
+    """
+    if first_day:
+        orders = orders.where(F.col("o_orderdate") >= F.lit(first_day).cast("timestamp_ntz"))
+    if end_day:
+        orders = orders.where(F.col("o_orderdate") < F.lit(end_day).cast("timestamp_ntz"))
     o = orders.select(F.col("o_orderkey").alias("l_orderkey"), F.to_date("o_orderdate").alias("order_date"),
                       F.col("o_custkey").alias("custkey"))
     return lineitem.join(o, "l_orderkey").select(
@@ -92,13 +102,13 @@ def top_rated_products(rev: DataFrame, start: str = "1995-01-01", end: str = "19
     return top_k(per_title, k, F.desc("avg_rating"), F.asc_nulls_first("product_title"))
 
 
-def _lo(spark, data_dir):
+def _lo(spark, data_dir, first_day=None, end_day=None):
     t = load_tables(spark, data_dir, "lineitem", "orders")
-    return lineorder(t["lineitem"], t["orders"])
+    return lineorder(t["lineitem"], t["orders"], first_day, end_day)
 
 
 def ssb_one_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ssb_one_dim(_lo(spark, data_dir))
+    return ssb_one_dim(_lo(spark, data_dir, "1997-01-01", "1998-01-01"))
 
 
 def ssb_two_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +118,7 @@ def ssb_two_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ssb_drill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir, "customer", "supplier", "nation")
-    return ssb_drill(_lo(spark, data_dir), t["customer"], t["supplier"], t["nation"])
+    return ssb_drill(_lo(spark, data_dir, "1997-12-01", "1998-01-01"), t["customer"], t["supplier"], t["nation"])
 
 
 def ssb_colocated_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,13 +63,13 @@ def tag_tokens(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id", colu
     """
     split = docs.select(F.col(id_col), F.filter(F.split(F.col(column), WHITESPACE_RUN),
                                                 lambda t: t != "").alias("_raw"))
-    # The lambda refers to the materialised ``_raw`` column, so each document is
-    # split once and the previous token is an indexed read.
-    pairs = F.transform("_raw", lambda t, i: F.struct(
-        t.alias("raw"), i.alias("position"),
-        F.when(i > 0, F.get(F.col("_raw"), i - 1)).alias("prev")))
-    tokens = split.select(F.col(id_col), F.explode(pairs).alias("t")).select(
-        id_col, F.col("t.position").alias("position"), F.col("t.raw").alias("raw"), F.col("t.prev").alias("prev"))
+    # Each token is zipped with the token before it (the array shifted by one), so
+    # sentence starts need no window or shuffle and no per-element lookups.
+    none = F.array(F.lit(None).cast("string"))
+    shifted = F.when(F.size("_raw") > 1, F.concat(none, F.slice("_raw", 1, F.size("_raw") - 1))).otherwise(none)
+    zipped = F.arrays_zip(F.col("_raw").alias("raw"), shifted.alias("prev"))
+    tokens = split.select(F.col(id_col), F.posexplode(zipped).alias("position", "t")).select(
+        id_col, "position", F.col("t.raw").alias("raw"), F.col("t.prev").alias("prev"))
     word = F.regexp_replace("raw", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
     tokens = tokens.withColumn("token", word).where(F.col("token") != "").withColumn("_lower", F.lower("token"))
     first = F.substring("token", 1, 1)

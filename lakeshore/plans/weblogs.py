@@ -32,20 +32,25 @@ def parse_access_log(lines: DataFrame, column: str = "value", keep_size_text: bo
     protocol (NULL when empty), status, size (``-`` is 0) and ``parsed``.
     ``keep_size_text`` adds the size field as written (``size_text``)."""
     value = F.col(column)
-    ok = F.coalesce(value.rlike(ACCESS_LINE_PATTERN), F.lit(False))
+    # First projection: one regex test and one rewrite per line. The second reads
+    # the split fields, so neither regex is repeated per output column.
     fields = F.split(F.regexp_replace(value, ACCESS_LINE_PATTERN + ".*$",
                                       _SEP.join(f"${i}" for i in range(1, 10))), _SEP)
-    part = [F.when(ok, F.get(fields, i)) for i in range(9)]
+    staged = lines.select(value.alias("value"),
+                          F.coalesce(value.rlike(ACCESS_LINE_PATTERN), F.lit(False)).alias("parsed"),
+                          fields.alias("_f"))
+    ok = F.col("parsed")
+    part = [F.when(ok, F.get(F.col("_f"), i)) for i in range(9)]
     size_text = part[8]
     size = (F.when(size_text == "-", F.lit(0).cast("long"))
              .when(size_text.rlike(r"^\d+$"), size_text.try_cast("long")))
-    return lines.select(
-        value.alias("value"),
+    return staged.select(
+        "value",
         part[0].alias("host"), part[1].alias("identd"), part[2].alias("client_user"),
         F.try_to_timestamp(part[3], F.lit(ACCESS_TIME_FORMAT)).alias("time"),
         part[4].alias("method"), part[5].alias("endpoint"),
         F.when(part[6] != "", part[6]).alias("protocol"),
-        part[7].cast("int").alias("status"), size.alias("size"), ok.alias("parsed"),
+        part[7].cast("int").alias("status"), size.alias("size"), "parsed",
         *([size_text.alias("size_text")] if keep_size_text else []))
 
 

@@ -102,3 +102,25 @@ def test_month_load_rerun_is_idempotent_and_leaves_other_months(spark, sf_mid):
     assert june == again == stored.where("month = 6").count()
     assert stored.where("month = 7").count() == raw.where(F.month("start_time") == 7).count()
     assert sorted(r.month for r in stored.select("month").distinct().collect()) == [6, 7]
+
+
+def test_date_arithmetic_and_relational_helpers(spark):
+    from lakeshore.functions.time import first_of_month, is_leap_year, month_end, seconds_between, shift_months
+    from lakeshore.operators.relational import count_distinct_tuples, drop_missing, except_distinct, run_sql
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 31, 10), dt.datetime(2024, 2, 1, 10, 0, 5), 2024, "a"),
+                                (dt.datetime(2023, 3, 15), None, 1900, ""), (None, None, 2000, None)],
+                               "a timestamp_ntz, b timestamp_ntz, y int, k string")
+    out = df.select(seconds_between("a", "b").alias("s"), shift_months(F.to_date("a"), 1).alias("m"),
+                    first_of_month(F.to_date("a")).alias("f"), month_end(F.to_date("a")).alias("e"),
+                    is_leap_year("y").alias("leap")).collect()
+    assert tuple(out[0]) == (86405, dt.date(2024, 2, 29), dt.date(2024, 1, 1), dt.date(2024, 1, 31), True)
+    assert out[1].leap is False and out[2].leap is True
+    assert drop_missing(df, ["k"]).count() == 1
+    a = spark.createDataFrame([("Home",), ("Home",), ("About",)], "page string")
+    b = spark.createDataFrame([("About",)], "page string")
+    assert [r.page for r in except_distinct(a, b).collect()] == ["Home"]
+    pairs = spark.createDataFrame([(1, None), (1, None), (1, "x")], "p int, q string")
+    assert count_distinct_tuples(pairs, "p", "q").first()[0] == 2
+    got = run_sql(spark, {"pages": a}, "SELECT count(*) AS n FROM pages WHERE page = :p", {"p": "Home"}).first().n
+    assert got == 2
