@@ -32,6 +32,7 @@ from lakeshore.operators.dedup import latest_per_key
 from lakeshore.operators.keys import with_dense_ids
 from lakeshore.operators.quality import check_expected, check_has_rows, raise_on_failure
 from lakeshore.operators.ranking import top_with_ties
+from lakeshore.operators.relational import except_distinct
 from lakeshore.operators.windows import markers_at_or_after
 from lakeshore.session import new_output_dir
 from lakeshore.sources.files import (CSV_NULL, register_table, write_keyed_table, write_parquet,
@@ -416,6 +417,19 @@ WHERE page IS NOT NULL GROUP BY page
 """
 
 
+def anonymous_unvisited_pages(events: DataFrame) -> DataFrame:
+    """Pages that logged-out visitors (blank user id) never reach: every page in the
+    log minus the pages of blank-user rows, as a distributed set difference."""
+    pages = events.where(F.col("page").isNotNull()).select("page")
+    return except_distinct(pages, events.where(F.col("userId") == "").select("page"))
+
+
+ANONYMOUS_UNVISITED_PAGES_SQL = """
+SELECT DISTINCT page FROM listen_events WHERE page IS NOT NULL
+EXCEPT SELECT page FROM listen_events WHERE userId = ''
+"""
+
+
 def users_by_gender(events: DataFrame) -> DataFrame:
     """Distinct users per recorded gender."""
     return (events.where((F.col("userId") != "") & F.col("gender").isNotNull())
@@ -569,6 +583,10 @@ def anonymous_pages_job(spark, data_dir):
     return anonymous_pages(_events(spark, data_dir))
 
 
+def anonymous_unvisited_pages_job(spark, data_dir):
+    return anonymous_unvisited_pages(_events(spark, data_dir))
+
+
 def users_by_gender_job(spark, data_dir):
     return users_by_gender(_events(spark, data_dir))
 

@@ -518,7 +518,7 @@ def big_spenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def rental_star(payments, rentals, inventory, films, renters, stores,
-                load_date: dt.date = dt.date(2023, 7, 1)) -> dict[str, DataFrame]:
+                load_date: dt.date = dt.date(2023, 7, 1), with_keys: bool = True) -> dict[str, DataFrame]:
     """Date, customer, movie and store dimensions and a sales fact per linked payment.
 
     Customer and store validity dates are the ``load_date`` parameter, so a rerun
@@ -552,8 +552,9 @@ def rental_star(payments, rentals, inventory, films, renters, stores,
     fact = linked.select(date_key("payment_date").alias("date_key"), F.col("customer_id").alias("customer_key"),
                          F.col("film_id").alias("movie_key"), F.col("store_id").alias("store_key"),
                          F.col("amount").alias("sales_amount"))
-    fact = with_dense_ids(fact, "sales_key").select("sales_key", "date_key", "customer_key", "movie_key",
-                                                    "store_key", "sales_amount")
+    if with_keys:
+        fact = with_dense_ids(fact, "sales_key").select("sales_key", "date_key", "customer_key", "movie_key",
+                                                        "store_key", "sales_amount")
     return {"dim_date": dim_date, "dim_customer": dim_customer, "dim_movie": dim_movie, "dim_store": dim_store,
             "fact_sales": fact}
 
@@ -576,3 +577,17 @@ SELECT CAST(strftime(p.payment_date, '%Y%m%d') AS INTEGER) AS date_key, p.custom
        i.film_id AS movie_key, i.store_id AS store_key, p.amount AS sales_amount
 FROM payments p JOIN rentals r ON p.rental_id = r.rental_id JOIN inventory i ON r.inventory_id = i.inventory_id
 """
+
+
+def star_top_titles(fact_sales: DataFrame, dim_movie: DataFrame, k: int = 10) -> DataFrame:
+    """The top titles answered from the star: the sales fact joined to the movie
+    dimension. It equals ``top_titles`` over the normalised tables."""
+    sales = fact_sales.join(dim_movie.select("movie_key", "title"), "movie_key")
+    revenue = sales.groupBy("title").agg(F.sum("sales_amount").alias("revenue"))
+    return top_k(revenue, k, F.desc("revenue"), F.asc("title"))
+
+
+def star_top_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = rental_star(*_t(spark, data_dir, "payments", "rentals", "inventory", "films", "renters", "stores"),
+                       with_keys=False)
+    return star_top_titles(star["fact_sales"], star["dim_movie"])
