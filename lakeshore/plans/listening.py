@@ -34,7 +34,7 @@ from lakeshore.operators.quality import check_expected, check_has_rows, raise_on
 from lakeshore.operators.ranking import top_with_ties
 from lakeshore.operators.relational import except_distinct
 from lakeshore.operators.windows import markers_at_or_after
-from lakeshore.session import new_output_dir
+from lakeshore.session import stable_output_dir
 from lakeshore.sources.files import (CSV_NULL, register_table, write_keyed_table, write_parquet,
                                      write_quoted_csv, scan_csv)
 from lakeshore.sources.tables import read_table
@@ -283,21 +283,27 @@ def star_hourly(spark: SparkSession, events: DataFrame, songs: DataFrame, root:
     return fact
 
 
+# Each star job writes to a folder fixed by its name and input, so a rerun resets and
+# replaces the previous run's tables instead of leaving copies behind.
+
 def listening_star_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_upsert(spark, _events(spark, data_dir), _songs(spark, data_dir), new_output_dir(spark, "star_upsert"))
+    return star_upsert(spark, _events(spark, data_dir), _songs(spark, data_dir),
+                       stable_output_dir(spark, "star_upsert", data_dir))
 
 
 def listening_star_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_warehouse(spark, _events(spark, data_dir), _songs(spark, data_dir),
-                          new_output_dir(spark, "star_warehouse"))
+                          stable_output_dir(spark, "star_warehouse", data_dir))
 
 
 def listening_star_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_lake(spark, _events(spark, data_dir), _songs(spark, data_dir), new_output_dir(spark, "star_lake"))
+    return star_lake(spark, _events(spark, data_dir), _songs(spark, data_dir),
+                     stable_output_dir(spark, "star_lake", data_dir))
 
 
 def listening_star_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_hourly(spark, _events(spark, data_dir), _songs(spark, data_dir), new_output_dir(spark, "star_hourly"))
+    return star_hourly(spark, _events(spark, data_dir), _songs(spark, data_dir),
+                       stable_output_dir(spark, "star_hourly", data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -318,7 +324,8 @@ def consolidate_event_files(spark: SparkSession, events: DataFrame, path: str) -
 
 
 def consolidate_event_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consolidate_event_files(spark, _events(spark, data_dir), new_output_dir(spark, "event_datafile"))
+    return consolidate_event_files(spark, _events(spark, data_dir),
+                                   stable_output_dir(spark, "event_datafile", data_dir))
 
 
 def _played(events: DataFrame) -> DataFrame:
@@ -365,7 +372,7 @@ def keyed_lookup(table: DataFrame, key: dict[str, object], clustering: Sequence[
 
 def _keyed_job(spark, data_dir, name, build, pk, ck):
     df = build(_events(spark, data_dir))
-    return write_keyed_table(spark, df, name, new_output_dir(spark, name), pk, ck)
+    return write_keyed_table(spark, df, name, stable_output_dir(spark, name, data_dir), pk, ck)
 
 
 def session_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
