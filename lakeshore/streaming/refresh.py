@@ -73,7 +73,7 @@ class LogRefresher:
     """Incremental refresh of the listening fact from arriving log and song files."""
 
     def __init__(self, spark: SparkSession, events_dir: str, songs_dir: str, root: str,
-                 source_format: str = "parquet", files_per_batch: int = 8):
+                 source_format: str = "parquet", files_per_batch: int = 64):
         self.spark = spark
         self.events_dir = events_dir
         self.songs_dir = songs_dir
@@ -203,6 +203,6 @@ FROM one LEFT JOIN ms ON one.song = ms.title AND one.artist = ms.artist_name
 
 
 def refresh_new_log_files(spark: SparkSession, events_dir: str, songs_dir: str, root: str,
-                          source_format: str = "parquet", files_per_batch: int = 8) -> DataFrame:
+                          source_format: str = "parquet", files_per_batch: int = 64) -> DataFrame:
     """Run one refresh over the landing folders and return the current fact."""
     return LogRefresher(spark, events_dir, songs_dir, root, source_format, files_per_batch).refresh()
