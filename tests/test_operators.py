@@ -82,7 +82,7 @@ def test_markers_at_or_after_matches_brute_force(spark, frame):
              ("", 7, False, 1004), ("", 7, True, 1005)]
     df = spark.createDataFrame(rows, "user string, ts long, is_marker boolean, seq int")
     got = markers_at_or_after(df, ["user"], "ts", F.col("is_marker"), "n", frame=frame,
-                              tie_breakers=("seq",), bucket_width=100)
+                              tie_breakers=("seq",), rows_per_bucket=7)
     assert sorted(map(tuple, got.select("user", "ts", "seq", "n").collect())) == _brute_force_markers(rows, frame)
 
 
