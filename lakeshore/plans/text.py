@@ -4,7 +4,7 @@ Words are counted with an explode followed by a partial-then-final aggregation,
 frequent words ("the") are combined inside each task before the shuffle.
 
 Part-of-speech tags come from a rule-based tagger instead of a pretrained model: a
-caller's lexicon (a small table, joined by broadcast) decides first, then word-shape
+caller's lexicon (a table joined on the lower-cased word) decides first, then word-shape
 rules. A capitalised word that does not open a sentence is a proper noun (``NNP``);
 plural proper nouns (``NNPS``) come only from the lexicon. The tags therefore
 approximate, and do not reproduce, a statistical tagger.
@@ -58,8 +58,8 @@ def tag_tokens(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id", colu
     and a part-of-speech tag.
 
     The previous token travels with each token inside the row's array, so finding
-    sentence starts needs no window or shuffle. ``lexicon`` (``word``, ``lex_tag``,
-    lower-case words) must be small; it is broadcast.
+    sentence starts needs no window or shuffle. ``lexicon`` has ``word`` (lower case)
+    and ``lex_tag``; Spark broadcasts it when its measured size allows.
     """
     split = docs.select(F.col(id_col), F.filter(F.split(F.col(column), WHITESPACE_RUN),
                                                 lambda t: t != "").alias("_raw"))
@@ -87,7 +87,7 @@ def tag_tokens(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id", colu
                   .when(low.endswith("ed"), "VBD")
                   .when(low.endswith("s"), "NNS")
                   .otherwise("NN"))
-    lex = F.broadcast(lexicon.select(F.col("word").alias("_lower"), "lex_tag"))
+    lex = lexicon.select(F.col("word").alias("_lower"), "lex_tag")
     tagged = tokens.join(lex, "_lower", "left")
     return tagged.select(id_col, "position", "token", F.coalesce("lex_tag", shape_tag).alias("tag"))
 
