@@ -30,7 +30,7 @@ from lakeshore.functions.time import (epoch_ms_to_second, epoch_ms_to_timestamp,
                                       weekday_monday0, weekday_sunday0)
 from lakeshore.operators.dedup import latest_per_key
 from lakeshore.operators.keys import with_dense_ids
-from lakeshore.operators.quality import check_expected, check_has_rows, raise_on_failure
+from lakeshore.operators.quality import check_expected, check_has_rows, raise_on_failure, table_counts
 from lakeshore.operators.ranking import top_with_ties
 from lakeshore.operators.relational import except_distinct
 from lakeshore.operators.windows import markers_at_or_after
@@ -219,6 +219,11 @@ def star_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame, roo
     time_path = f"{root}/time"
     write_parquet(time_dimension(written, weekday_sunday0), time_path)
     register_table(spark, "warehouse_time", time_path)
+    loaded = {f"staging_{n}": spark.read.parquet(p) for n, p in (("events", staged_events), ("songs", staged_songs))}
+    loaded.update({name: spark.read.parquet(p) for name, p in paths.items()})
+    loaded["time"] = spark.read.parquet(time_path)
+    for row in table_counts(loaded).collect():
+        print(f"{row.table_name}: {row.row_count} rows")
     return written
 
 

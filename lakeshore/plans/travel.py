@@ -261,7 +261,7 @@ def match_places(places: DataFrame, candidates: DataFrame, overrides: DataFrame
     if overrides is None:
         return matched
     without = places.join(candidates.select(key).distinct(), key, "left_anti")
-    forced = without.join(F.broadcast(overrides.select(key, "state")), key).select(
+    forced = without.join(overrides.select(key, "state"), key).select(
         *group, F.lit(None).cast("string").alias("address"), F.lit("override").alias("rule"), "state")
     return matched.unionByName(forced)
 

@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators.loading import replace_table
 from lakeshore.session import stable_output_dir
 from lakeshore.sources.files import register_table
 from lakeshore.sources.tables import read_table
@@ -57,12 +58,6 @@ def load_months(spark: SparkSession, trips: DataFrame, table_path: str, first: s
                                                       F.col("month").cast("int"))
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> DataFrame:
-    """Write ``df`` over the table at ``path`` and register it as ``name``."""
-    df.write.mode("overwrite").parquet(path)
-    return register_table(spark, name, path)
-
-
 def station_traffic(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per (station id, name) for stations with both."""
     departures = trips.groupBy(F.col("from_station_id").alias("station_id")).agg(
@@ -119,19 +114,24 @@ def _replaced(spark, data_dir, name, df):
     return replace_table(spark, df, name, stable_output_dir(spark, name, data_dir))
 
 
+def _report(message: str, value) -> None:
+    log.info(message, value)
+    print(message % value)
+
+
 def station_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replaced(spark, data_dir, "station_traffic", station_traffic(_trips(spark, data_dir)))
 
 
 def older_riders_job(spark: SparkSession, data_dir: str, up_to: int = 1945) -> DataFrame:
     table = _replaced(spark, data_dir, "older_riders", riders_born(_trips(spark, data_dir), after=0, up_to=up_to))
-    log.info("oldest rider birth year: %s", table.agg(F.min("birthyear")).first()[0])
+    _report("oldest rider birth year: %s", table.agg(F.min("birthyear")).first()[0])
     return table
 
 
 def younger_riders_job(spark: SparkSession, data_dir: str, after: int = 2000) -> DataFrame:
     table = _replaced(spark, data_dir, "younger_riders", riders_born(_trips(spark, data_dir), after=after))
-    log.info("youngest rider birth year: %s", table.agg(F.max("birthyear")).first()[0])
+    _report("youngest rider birth year: %s", table.agg(F.max("birthyear")).first()[0])
     return table
 
 
