@@ -63,6 +63,25 @@ def merge_partitions(spark: SparkSession, new_rows: DataFrame, table: str, keys:
     new_rows.unpersist()
 
 
+def song_match(songs: DataFrame) -> DataFrame:
+    """One row per (title, artist): the smallest song id and that row's artist id."""
+    best = songs.groupBy("title", "artist_name").agg(F.min(F.struct("song_id", "artist_id")).alias("m"))
+    return best.select("title", "artist_name", F.col("m.song_id").alias("song_id"),
+                       F.col("m.artist_id").alias("artist_id"))
+
+
+def songplays_fact(plays: DataFrame, match: DataFrame) -> DataFrame:
+    """Plays (one row per play key) left-joined to the song match, as the fact."""
+    joined = plays.join(match, (plays.song == match.title) & (plays.artist == match.artist_name), "left")
+    songplay_id = F.md5(F.concat_ws("|", F.col("userId"), F.col("sessionId").cast("string"),
+                                    F.col("itemInSession").cast("string"), F.col("ts").cast("string")))
+    return joined.select(
+        songplay_id.alias("songplay_id"), epoch_ms_to_timestamp("ts").alias("start_time"),
+        F.col("userId").try_cast("int").alias("user_id"), "level", "song_id", "artist_id",
+        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
+        F.col("itemInSession").alias("item_in_session"))
+
+
 def replace_small_table(spark: SparkSession, merged: DataFrame, table: str, staging: str) -> None:
     """Write a merged whole table through ``staging`` and then over ``table``."""
     merged.write.mode("overwrite").parquet(staging)
@@ -116,9 +135,7 @@ class LogRefresher:
         stored = read_if_present(spark, self.match_path)
         if stored is not None:
             songs = stored.unionByName(songs)
-        best = songs.groupBy("title", "artist_name").agg(F.min(F.struct("song_id", "artist_id")).alias("m"))
-        match = best.select("title", "artist_name", F.col("m.song_id").alias("song_id"),
-                            F.col("m.artist_id").alias("artist_id"))
+        match = song_match(songs)
         replace_small_table(spark, match, self.match_path, f"{self.root}/_staging/song_match")
 
     def _run(self, directory: str, schema: str, handler, name: str) -> None:
@@ -144,14 +161,7 @@ class LogRefresher:
         match = read_if_present(spark, self.match_path)
         if match is None:
             match = spark.createDataFrame([], "title string, artist_name string, song_id string, artist_id string")
-        joined = plays.join(match, (plays.song == match.title) & (plays.artist == match.artist_name), "left")
-        songplay_id = F.md5(F.concat_ws("|", F.col("userId"), F.col("sessionId").cast("string"),
-                                        F.col("itemInSession").cast("string"), F.col("ts").cast("string")))
-        return joined.select(
-            songplay_id.alias("songplay_id"), epoch_ms_to_timestamp("ts").alias("start_time"),
-            F.col("userId").try_cast("int").alias("user_id"), "level", "song_id", "artist_id",
-            F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
-            F.col("itemInSession").alias("item_in_session"))
+        return songplays_fact(plays, match)
 
     def users(self) -> DataFrame:
         return self.spark.read.parquet(self.users_path).select("user_id", "first_name", "last_name", "gender",
@@ -162,17 +172,7 @@ def full_reload(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The same fact computed in one batch from all files (what a refresh must equal)."""
     plays = events.where((F.col("userId") != "") & (F.col("page") == "NextSong"))
     plays = latest_per_key(plays, PLAY_KEY, ["file_name"])
-    best = songs.groupBy("title", "artist_name").agg(F.min(F.struct("song_id", "artist_id")).alias("m"))
-    match = best.select("title", "artist_name", F.col("m.song_id").alias("song_id"),
-                        F.col("m.artist_id").alias("artist_id"))
-    joined = plays.join(match, (plays.song == match.title) & (plays.artist == match.artist_name), "left")
-    songplay_id = F.md5(F.concat_ws("|", F.col("userId"), F.col("sessionId").cast("string"),
-                                    F.col("itemInSession").cast("string"), F.col("ts").cast("string")))
-    return joined.select(
-        songplay_id.alias("songplay_id"), epoch_ms_to_timestamp("ts").alias("start_time"),
-        F.col("userId").try_cast("int").alias("user_id"), "level", "song_id", "artist_id",
-        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
-        F.col("itemInSession").alias("item_in_session"))
+    return songplays_fact(plays, song_match(songs.select("title", "artist_name", "song_id", "artist_id")))
 
 
 REFRESH_NEW_LOG_FILES_SQL = """
