@@ -27,18 +27,13 @@ ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 _SEP = "\u0001"
 
 
-def parse_access_log(lines: DataFrame, column: str = "value", keep_size_text: bool = False) -> DataFrame:
-    """One row per line: host, identd, client_user, time (UTC), method, endpoint,
-    protocol (NULL when empty), status, size (``-`` is 0) and ``parsed``.
-    ``keep_size_text`` adds the size field as written (``size_text``)."""
-    value = F.col(column)
-    # First projection: one regex test and one rewrite per line. The second reads
-    # the split fields, so neither regex is repeated per output column.
-    fields = F.split(F.regexp_replace(value, ACCESS_LINE_PATTERN + ".*$",
-                                      _SEP.join(f"${i}" for i in range(1, 10))), _SEP)
-    staged = lines.select(value.alias("value"),
-                          F.coalesce(value.rlike(ACCESS_LINE_PATTERN), F.lit(False)).alias("parsed"),
-                          fields.alias("_f"))
+def _split_fields(value):
+    """The nine fields of a parsed line (one regular-expression rewrite, then a split)."""
+    return F.split(F.regexp_replace(value, ACCESS_LINE_PATTERN + ".*$",
+                                    _SEP.join(f"${i}" for i in range(1, 10))), _SEP)
+
+
+def _typed(staged: DataFrame, keep_size_text: bool) -> DataFrame:
     ok = F.col("parsed")
     part = [F.when(ok, F.get(F.col("_f"), i)) for i in range(9)]
     size_text = part[8]
@@ -54,8 +49,28 @@ def parse_access_log(lines: DataFrame, column: str = "value", keep_size_text: bo
         *([size_text.alias("size_text")] if keep_size_text else []))
 
 
-def requests(lines: DataFrame, keep_size_text: bool = False) -> DataFrame:
-    return parse_access_log(lines, keep_size_text=keep_size_text).where(F.col("parsed"))
+def parse_access_log(lines: DataFrame, column: str = "value", keep_size_text: bool = False) -> DataFrame:
+    """One row per line: host, identd, client_user, time (UTC), method, endpoint,
+    protocol (NULL when empty), status, size (``-`` is 0) and ``parsed``.
+    ``keep_size_text`` adds the size field as written (``size_text``).
+
+    Per line there is one regex test and one rewrite; every output column reads the
+    split fields, so neither is repeated per column.
+    """
+    value = F.col(column)
+    staged = lines.select(value.alias("value"),
+                          F.coalesce(value.rlike(ACCESS_LINE_PATTERN), F.lit(False)).alias("parsed"),
+                          _split_fields(value).alias("_f"))
+    return _typed(staged, keep_size_text)
+
+
+def requests(lines: DataFrame, column: str = "value", keep_size_text: bool = False) -> DataFrame:
+    """The lines that parse, typed. The regex test is the filter itself, so the
+    fields are only cut from lines that pass it."""
+    value = F.col(column)
+    passed = lines.where(value.rlike(ACCESS_LINE_PATTERN))
+    staged = passed.select(value.alias("value"), F.lit(True).alias("parsed"), _split_fields(value).alias("_f"))
+    return _typed(staged, keep_size_text)
 
 
 def top_hosts(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -70,10 +85,15 @@ def top_endpoints(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def largest_responses(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` requests with the largest numeric size (a size of ``-`` or text is
-    not a number and is left out)."""
-    numeric = requests(lines, keep_size_text=True).where(F.col("size").isNotNull() & (F.col("size_text") != "-"))
-    return top_k(numeric.select("value", "host", "endpoint", "status", "size"), k,
-                 F.desc("size"), F.asc("value"))
+    not a number and is left out).
+
+    The numeric test is part of the ordering key and non-numbers are dropped after
+    the top-k, so no filter is pushed under the parse to repeat its regexes.
+    """
+    rows = requests(lines, keep_size_text=True).withColumn(
+        "_key", F.when(F.col("size_text") != "-", F.col("size")))
+    best = top_k(rows, k, F.desc_nulls_last("_key"), F.asc("value"))
+    return best.where(F.col("_key").isNotNull()).select("value", "host", "endpoint", "status", "size")
 
 
 def parse_access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
