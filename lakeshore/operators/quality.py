@@ -115,12 +115,17 @@ def reference_checks(tables: dict[str, DataFrame], refs: Sequence[tuple[str, str
 
 def domain_checks(tables: dict[str, DataFrame], rules: Sequence[tuple[str, str, str, Column]]) -> DataFrame:
     """``domain:name`` - non-NULL values that break ``rule`` (a predicate that is true
-    for allowed values). Rules of one table share one aggregation."""
-    frames = []
-    for name, table, column, allowed in rules:
-        value = F.col(column)
-        bad = F.count_if(value.isNotNull() & ~F.coalesce(allowed, F.lit(False)))
-        frames.append(_report(tables[table].agg(bad.alias("observed")), f"domain:{name}"))
+    for allowed values). Rules of one table share one aggregation (one scan)."""
+    by_table: dict[str, list[int]] = {}
+    for i, (_, table, _, _) in enumerate(rules):
+        by_table.setdefault(table, []).append(i)
+    counted = {}
+    for table, idx in by_table.items():
+        aggs = [F.count_if(F.col(rules[i][2]).isNotNull() & ~F.coalesce(rules[i][3], F.lit(False))).alias(f"_{i}")
+                for i in idx]
+        counted[table] = tables[table].agg(*aggs)
+    frames = [_report(counted[table].select(F.col(f"_{i}").alias("observed")), f"domain:{name}")
+              for i, (name, table, _, _) in enumerate(rules)]
     return _union(frames)
 
 

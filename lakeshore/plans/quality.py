@@ -60,7 +60,7 @@ def domain_rules():
         ("release_year", "films", "release_year", F.col("release_year").between(1901, 2155)),
         ("level", "listen_events", "level", F.col("level").isin(*USER_LEVELS)),
         ("i94mode", "arrivals", "i94mode", F.col("i94mode").isin(*TRAVEL_MODES)),
-        ("i94bir", "arrivals", "i94bir", (F.col("i94bir") % 1) == 0),
+        ("i94bir", "arrivals", "i94bir", ~F.isnan("i94bir") & ((F.col("i94bir") % 1) == 0)),
         ("birthyear", "bike_trips", "birthyear", F.col("birthyear").between(1901, 2018)),
         ("amount", "payments", "amount", F.col("amount") >= 0),
     )
@@ -119,7 +119,7 @@ _DOMAIN_PREDICATES_SQL = (
     ("release_year", "films", "release_year", "release_year BETWEEN 1901 AND 2155"),
     ("level", "listen_events", "level", "level IN ('free', 'paid')"),
     ("i94mode", "arrivals", "i94mode", "i94mode IN (1, 2, 3, 9)"),
-    ("i94bir", "arrivals", "i94bir", "i94bir = floor(i94bir)"),
+    ("i94bir", "arrivals", "i94bir", "NOT isnan(i94bir) AND i94bir = floor(i94bir)"),
     ("birthyear", "bike_trips", "birthyear", "birthyear BETWEEN 1901 AND 2018"),
     ("amount", "payments", "amount", "amount >= 0"),
 )
