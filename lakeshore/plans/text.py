@@ -70,7 +70,15 @@ def tag_tokens(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id", colu
     zipped = F.arrays_zip(F.col("_raw").alias("raw"), shifted.alias("prev"))
     tokens = split.select(F.col(id_col), F.posexplode(zipped).alias("position", "t")).select(
         id_col, "position", F.col("t.raw").alias("raw"), F.col("t.prev").alias("prev"))
-    word = F.regexp_replace("raw", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    # Most tokens start and end with a cased letter or an ASCII digit and need no
+    # stripping; only the others pay for the regular expression.
+    head, tail = F.substring("raw", 1, 1), F.substring("raw", -1, 1)
+
+    def plain(ch):
+        return (F.lower(ch) != F.upper(ch)) | ch.between("0", "9")
+
+    word = F.when(plain(head) & plain(tail), F.col("raw")).otherwise(
+        F.regexp_replace("raw", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
     tokens = tokens.withColumn("token", word).where(F.col("token") != "").withColumn("_lower", F.lower("token"))
     first = F.substring("token", 1, 1)
     ends = (".", "!", "?")
