@@ -247,9 +247,11 @@ def star_lake(spark: SparkSession, events: DataFrame, songs: DataFrame, root: st
         "artist_id", "session_id", "location", "user_agent")
 
 
+# Default gates of the hourly reload: every play has a start time and a session, and
+# every song row has an id. Each test's first row must equal the expected values.
 HOURLY_CHECKS = (
     ("SELECT COUNT(*) FROM hourly_songplays WHERE start_time IS NULL", [0]),
-    ("SELECT COUNT(*) FROM hourly_users WHERE user_id IS NULL", [0]),
+    ("SELECT COUNT(*) FROM hourly_songplays WHERE session_id IS NULL", [0]),
     ("SELECT COUNT(*) FROM hourly_songs WHERE song_id IS NULL", [0]),
 )
 
