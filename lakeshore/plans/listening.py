@@ -294,21 +294,25 @@ def star_hourly(spark: SparkSession, events: DataFrame, songs: DataFrame, root:
 # replaces the previous run's tables instead of leaving copies behind.
 
 def listening_star_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star loaded by row upserts; returns songplays with ids from 1."""
     return star_upsert(spark, _events(spark, data_dir), _songs(spark, data_dir),
                        stable_output_dir(spark, "star_upsert", data_dir))
 
 
 def listening_star_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star loaded from staging with set-based inserts; returns songplays."""
     return star_warehouse(spark, _events(spark, data_dir), _songs(spark, data_dir),
                           stable_output_dir(spark, "star_warehouse", data_dir))
 
 
 def listening_star_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star as partitioned Parquet; returns one songplay per second."""
     return star_lake(spark, _events(spark, data_dir), _songs(spark, data_dir),
                      stable_output_dir(spark, "star_lake", data_dir))
 
 
 def listening_star_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly full reload with quality gates; returns the hashed songplays."""
     return star_hourly(spark, _events(spark, data_dir), _songs(spark, data_dir),
                        stable_output_dir(spark, "star_hourly", data_dir))
 
@@ -331,6 +335,7 @@ def consolidate_event_files(spark: SparkSession, events: DataFrame, path: str) -
 
 
 def consolidate_event_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with an artist as one all-quoted CSV, read back."""
     return consolidate_event_files(spark, _events(spark, data_dir),
                                    stable_output_dir(spark, "event_datafile", data_dir))
 
@@ -378,20 +383,24 @@ def keyed_lookup(table: DataFrame, key: dict[str, object], clustering: Sequence[
 
 
 def _keyed_job(spark, data_dir, name, build, pk, ck):
+    """Read the tables under ``data_dir`` and build this report."""
     df = build(_events(spark, data_dir))
     return write_keyed_table(spark, df, name, stable_output_dir(spark, name, data_dir), pk, ck)
 
 
 def session_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist, song and length per (session, item), stored for lookups by session."""
     return _keyed_job(spark, data_dir, "session_history", session_history, ["session_id"], ["item_in_session"])
 
 
 def session_playlist_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs per (user, session) in play order with the user's name, stored for lookups."""
     return _keyed_job(spark, data_dir, "song_playlist_session", session_playlist, ["user_id", "session_id"],
                       ["item_in_session"])
 
 
 def song_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners of each song, stored for lookups by song."""
     return _keyed_job(spark, data_dir, "user_song_history", song_listeners, ["song"], ["user_id"])
 
 
@@ -586,54 +595,67 @@ SELECT count(*) AS n, avg(length) AS mean, stddev_samp(length) AS stddev, min(le
 
 
 def user_activity_job(spark, data_dir):
+    """Every event of user 26 in time order."""
     return user_activity(_events(spark, data_dir))
 
 
 def plays_by_hour_job(spark, data_dir):
+    """Song plays per UTC hour of day."""
     return plays_by_hour(_events(spark, data_dir))
 
 
 def anonymous_pages_job(spark, data_dir):
+    """Visits by logged-out visitors per page, zero for pages they never reach."""
     return anonymous_pages(_events(spark, data_dir))
 
 
 def anonymous_unvisited_pages_job(spark, data_dir):
+    """Pages logged-out visitors never reach."""
     return anonymous_unvisited_pages(_events(spark, data_dir))
 
 
 def users_by_gender_job(spark, data_dir):
+    """Distinct users per recorded gender."""
     return users_by_gender(_events(spark, data_dir))
 
 
 def top_artist_job(spark, data_dir):
+    """The most played artist or artists."""
     return top_artist(_events(spark, data_dir))
 
 
 def plays_between_home_visits_job(spark, data_dir):
+    """Mean songs played between home-page visits, periods cut by time."""
     return plays_between_markers(_events(spark, data_dir), "Home", frame="range")
 
 
 def plays_between_home_visits_rows_job(spark, data_dir):
+    """Mean songs played between home-page visits, periods cut by row position."""
     return plays_between_markers(_events(spark, data_dir), "Home", frame="rows")
 
 
 def downgrade_phases_job(spark, data_dir):
+    """Each event of a known user with its phase relative to later downgrades."""
     return downgrade_phases(_events(spark, data_dir))
 
 
 def plays_per_session_job(spark, data_dir):
+    """Mean songs played per session."""
     return plays_per_session(_events(spark, data_dir))
 
 
 def song_title_counts_job(spark, data_dir):
+    """Plays per exact song text."""
     return song_title_counts(_events(spark, data_dir))
 
 
 def play_match_rate_job(spark, data_dir):
+    """How many plays, songs and artists resolve to the song catalogue."""
     return play_match_rate(_events(spark, data_dir), _songs(spark, data_dir))
 
 
 def play_length_summary_job(spark, data_dir):
+    """Count, mean, standard deviation, minimum and maximum of play lengths."""
     return play_length_summary(_events(spark, data_dir))
 
 

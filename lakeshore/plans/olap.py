@@ -44,6 +44,7 @@ def top_cells(cells: DataFrame, geography: str, k: int = 20, tie_order: Sequence
 
 
 def olap_base(payments, rentals, inventory, films, renters, k: int = 20) -> DataFrame:
+    """Top cells by day of month, film rating and renter city."""
     return top_cells(sales_cells(payments, rentals, inventory, films, renters, "city"), "city", k)
 
 
@@ -207,32 +208,40 @@ def _t(spark, data_dir, names):
 
 
 def olap_base_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``olap_base`` over the tables under ``data_dir``."""
     return olap_base(*_t(spark, data_dir, _CELL_TABLES))
 
 
 def olap_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``olap_slice`` over the tables under ``data_dir``."""
     return olap_slice(*_t(spark, data_dir, _CELL_TABLES))
 
 
 def olap_dice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``olap_dice`` over the tables under ``data_dir``."""
     return olap_dice(*_t(spark, data_dir, _CELL_TABLES))
 
 
 def olap_roll_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``olap_roll_up`` over the tables under ``data_dir``."""
     return olap_roll_up(*_t(spark, data_dir, _CELL_TABLES))
 
 
 def olap_drill_down_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``olap_drill_down`` over the tables under ``data_dir``."""
     return olap_drill_down(*_t(spark, data_dir, _CELL_TABLES))
 
 
 def cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     return revenue_cube(store_sales(*_t(spark, data_dir, _STORE_TABLES)))
 
 
 def grouping_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     return revenue_grouping_sets(store_sales(*_t(spark, data_dir, _STORE_TABLES)))
 
 
 def cube_by_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     return revenue_cube_by_union(store_sales(*_t(spark, data_dir, _STORE_TABLES)))

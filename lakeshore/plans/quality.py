@@ -67,30 +67,36 @@ def domain_rules():
 
 
 def table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     return q.table_counts(load_tables(spark, data_dir, *LOADED_TABLES))
 
 
 def not_null_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     tables = load_tables(spark, data_dir, *{t for t, _ in REQUIRED_COLUMNS})
     return q.not_null_checks(tables, REQUIRED_COLUMNS)
 
 
 def duplicate_key_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     tables = load_tables(spark, data_dir, *{t for t, _ in DECLARED_KEYS})
     return q.unique_checks(tables, DECLARED_KEYS)
 
 
 def orphan_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     names = {t for r in REFERENCES for t in (r[0], r[2])}
     return q.reference_checks(load_tables(spark, data_dir, *names), REFERENCES)
 
 
 def domain_violation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     rules = domain_rules()
     return q.domain_checks(load_tables(spark, data_dir, *{r[1] for r in rules}), rules)
 
 
 def schema_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     return q.schema_rows(spark, load_tables(spark, data_dir, *LOADED_TABLES))
 
 

@@ -446,70 +446,87 @@ def _t(spark, data_dir, *names):
 
 
 def top_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``top_titles`` over the tables under ``data_dir``."""
     return top_titles(*_t(spark, data_dir, "payments", "rentals", "inventory", "films"))
 
 
 def top_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``top_cities`` over the tables under ``data_dir``."""
     return top_cities(*_t(spark, data_dir, "payments", "renters"))
 
 
 def revenue_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``revenue_by_month`` over the tables under ``data_dir``."""
     return revenue_by_month(read_table(spark, data_dir, "payments"))
 
 
 def revenue_title_city_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``revenue_title_city_month`` over the tables under ``data_dir``."""
     return revenue_title_city_month(*_t(spark, data_dir, "payments", "rentals", "inventory", "films", "renters"))
 
 
 def sales_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``sales_by_category`` over the tables under ``data_dir``."""
     return sales_by_category(*_t(spark, data_dir, "payments", "rentals", "inventory", "films"))
 
 
 def sales_by_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``sales_by_store`` over the tables under ``data_dir``."""
     return sales_by_store(*_t(spark, data_dir, "payments", "rentals", "inventory", "stores"))
 
 
 def contact_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``contact_list`` over the tables under ``data_dir``."""
     return contact_list(read_table(spark, data_dir, "renters"))
 
 
 def film_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``film_list`` over the tables under ``data_dir``."""
     return film_list(read_table(spark, data_dir, "films"))
 
 
 def actor_info_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``actor_info`` over the tables under ``data_dir``."""
     return actor_info(read_table(spark, data_dir, "films"))
 
 
 def film_features_1nf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``film_features_1nf`` over the tables under ``data_dir``."""
     return film_features_1nf(read_table(spark, data_dir, "films"))
 
 
 def film_search_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``film_search_tokens`` over the tables under ``data_dir``."""
     return film_search_tokens(read_table(spark, data_dir, "films"))
 
 
 def inventory_in_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``inventory_in_stock`` over the tables under ``data_dir``."""
     return inventory_in_stock(*_t(spark, data_dir, "inventory", "rentals"))
 
 
 def film_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``film_stock`` over the tables under ``data_dir``."""
     return film_stock(*_t(spark, data_dir, "inventory", "rentals"))
 
 
 def inventory_holder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``inventory_holder`` over the tables under ``data_dir``."""
     return inventory_holder(*_t(spark, data_dir, "inventory", "rentals"))
 
 
 def customer_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``customer_balance`` over the tables under ``data_dir``."""
     return customer_balance(*_t(spark, data_dir, "renters", "rentals", "inventory", "films", "payments"))
 
 
 def rewards_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``rewards_report`` over the tables under ``data_dir``."""
     return rewards_report(*_t(spark, data_dir, "payments", "renters"))
 
 
 def big_spenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``big_spenders`` over the tables under ``data_dir``."""
     return big_spenders(*_t(spark, data_dir, "payments", "rentals", "inventory", "films", "renters"))
 
 
@@ -588,6 +605,7 @@ def star_top_titles(fact_sales: DataFrame, dim_movie: DataFrame, k: int = 10) ->
 
 
 def star_top_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``star_top_titles`` over the tables under ``data_dir``."""
     star = rental_star(*_t(spark, data_dir, "payments", "rentals", "inventory", "films", "renters", "stores"),
                        with_keys=False)
     return star_top_titles(star["fact_sales"], star["dim_movie"])

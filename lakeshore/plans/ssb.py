@@ -108,24 +108,29 @@ def _lo(spark, data_dir, first_day=None, end_day=None):
 
 
 def ssb_one_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``ssb_one_dim`` over the tables under ``data_dir``."""
     return ssb_one_dim(_lo(spark, data_dir, "1997-01-01", "1998-01-01"))
 
 
 def ssb_two_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``ssb_two_dim`` over the tables under ``data_dir``."""
     t = load_tables(spark, data_dir, "part", "supplier", "nation", "region")
     return ssb_two_dim(_lo(spark, data_dir), t["part"], t["supplier"], t["nation"], t["region"])
 
 
 def ssb_drill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``ssb_drill`` over the tables under ``data_dir``."""
     t = load_tables(spark, data_dir, "customer", "supplier", "nation")
     return ssb_drill(_lo(spark, data_dir, "1997-12-01", "1998-01-01"), t["customer"], t["supplier"], t["nation"])
 
 
 def ssb_colocated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``ssb_colocated`` over the tables under ``data_dir``."""
     return ssb_colocated(_lo(spark, data_dir), load_tables(spark, data_dir, "part")["part"])
 
 
 def top_rated_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``top_rated_products`` over the tables under ``data_dir``."""
     t = load_tables(spark, data_dir, "lineitem", "part")
     return top_rated_products(reviews(t["lineitem"], t["part"]))
 

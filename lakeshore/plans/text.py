@@ -108,9 +108,11 @@ def proper_noun_counts(tagged: DataFrame, k: int = 20) -> DataFrame:
 
 
 def document_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     return word_counts(read_table(spark, data_dir, "documents"))
 
 
 def proper_noun_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``proper_noun_counts`` over the tables under ``data_dir``."""
     docs = read_table(spark, data_dir, "documents")
     return proper_noun_counts(tag_tokens(docs, lexicon_frame(spark)))

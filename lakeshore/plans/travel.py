@@ -70,6 +70,7 @@ def append_to_lake(spark: SparkSession, df: DataFrame, path: str, name: str,
 
 
 def arrivals_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     raw = read_table(spark, data_dir, "arrivals")
     path = new_output_dir(spark, "arrivals_lake")
     table = append_to_lake(spark, clean_arrivals(raw), path, "arrivals_lake")
@@ -127,14 +128,17 @@ ARRIVALS_LAKE_SQL = "SELECT DISTINCT " + ", ".join([
 
 
 def classify_visa_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``classify_visa_codes`` over the tables under ``data_dir``."""
     return classify_visa_codes(read_table(spark, data_dir, "arrivals"))
 
 
 def arrival_null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     return null_profile(read_table(spark, data_dir, "arrivals"))
 
 
 def visa_occupation_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     return value_profile(read_table(spark, data_dir, "arrivals"), "visatype", "occup")
 
 

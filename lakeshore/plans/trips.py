@@ -100,12 +100,14 @@ def _trips(spark, data_dir):
 
 
 def load_trip_month_job(spark: SparkSession, data_dir: str, month: str = "2018-06") -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     path = stable_output_dir(spark, "bike_trips_by_month", data_dir)
     return load_months(spark, _trips(spark, data_dir), path, month, month)
 
 
 def backfill_trip_months_job(spark: SparkSession, data_dir: str, first: str = "2018-01",
                              last: str = "2018-12") -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     path = stable_output_dir(spark, "bike_trips_by_month", data_dir)
     return load_months(spark, _trips(spark, data_dir), path, first, last)
 
@@ -120,31 +122,37 @@ def _report(message: str, value) -> None:
 
 
 def station_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``station_traffic`` over the tables under ``data_dir``."""
     return _replaced(spark, data_dir, "station_traffic", station_traffic(_trips(spark, data_dir)))
 
 
 def older_riders_job(spark: SparkSession, data_dir: str, up_to: int = 1945) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     table = _replaced(spark, data_dir, "older_riders", riders_born(_trips(spark, data_dir), after=0, up_to=up_to))
     _report("oldest rider birth year: %s", table.agg(F.min("birthyear")).first()[0])
     return table
 
 
 def younger_riders_job(spark: SparkSession, data_dir: str, after: int = 2000) -> DataFrame:
+    """Read the tables under ``data_dir`` and build this report."""
     table = _replaced(spark, data_dir, "younger_riders", riders_born(_trips(spark, data_dir), after=after))
     _report("youngest rider birth year: %s", table.agg(F.max("birthyear")).first()[0])
     return table
 
 
 def rides_per_bike_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``rides_per_bike`` over the tables under ``data_dir``."""
     return _replaced(spark, data_dir, "rides_per_bike", rides_per_bike(_trips(spark, data_dir)))
 
 
 def stations_per_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``stations_per_city`` over the tables under ``data_dir``."""
     stations = read_table(spark, data_dir, "bike_stations")
     return _replaced(spark, data_dir, "stations_per_city", stations_per_city(stations))
 
 
 def trip_duration_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``trip_duration_facts`` over the tables under ``data_dir``."""
     return _replaced(spark, data_dir, "trip_duration_facts", trip_duration_facts(_trips(spark, data_dir)))
 
 

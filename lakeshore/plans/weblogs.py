@@ -97,18 +97,22 @@ def largest_responses(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def parse_access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``parse_access_log`` over the tables under ``data_dir``."""
     return parse_access_log(read_table(spark, data_dir, "access_lines"))
 
 
 def top_hosts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``top_hosts`` over the tables under ``data_dir``."""
     return top_hosts(read_table(spark, data_dir, "access_lines"))
 
 
 def top_endpoints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``top_endpoints`` over the tables under ``data_dir``."""
     return top_endpoints(read_table(spark, data_dir, "access_lines"))
 
 
 def largest_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``largest_responses`` over the tables under ``data_dir``."""
     return largest_responses(read_table(spark, data_dir, "access_lines"))
 
 
