@@ -320,6 +320,15 @@ GROUP BY 1, 2
 """
 
 
+def copies_of_film(inventory, rentals, film_id: int, store_id: int, in_stock: bool = True) -> DataFrame:
+    """Ids of one film's copies at one store that are on the shelf (or, with
+    ``in_stock=False``, rented out): a parameterised query over all copies."""
+    stock = inventory_in_stock(inventory, rentals)
+    picked = stock.where((F.col("film_id") == film_id) & (F.col("store_id") == store_id)
+                         & (F.col("in_stock") == F.lit(in_stock)))
+    return picked.select("inventory_id")
+
+
 def inventory_holder(inventory, rentals) -> DataFrame:
     """Every copy with a customer holding it (an unreturned rental), if any."""
     opened = open_rentals(rentals).select("inventory_id", "customer_id", "holders")

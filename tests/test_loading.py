@@ -120,3 +120,17 @@ def test_sql_functions_and_arrow_udf(spark):
     parse = udfs.arrow_udf(lambda s: {"host": s.split(" ")[0]}, "map<string,string>")
     df = spark.createDataFrame([("h1 rest",)], "line string").select(parse("line").alias("m"))
     assert udfs.spread_map(df, "m", ["host", "missing"]).first().asDict() == {"host": "h1", "missing": None}
+
+
+def test_table_function_and_parameterised_stock_query(spark):
+    from lakeshore.plans.rentals import copies_of_film
+
+    inventory = spark.createDataFrame([(1, 10, 1), (2, 10, 1), (3, 10, 2)], "inventory_id long, film_id long, store_id long")
+    rentals = spark.createDataFrame([(2, None), (1, dt.datetime(2023, 1, 2))],
+                                    "inventory_id long, return_date timestamp_ntz")
+    assert [r.inventory_id for r in copies_of_film(inventory, rentals, 10, 1).collect()] == [1]
+    assert [r.inventory_id for r in copies_of_film(inventory, rentals, 10, 1, in_stock=False).collect()] == [2]
+    inventory.createOrReplaceTempView("inv_fixture")
+    udfs.create_sql_function(spark, "copies_at", "fid BIGINT, sid BIGINT", "TABLE (inventory_id BIGINT)",
+                             "SELECT inventory_id FROM inv_fixture WHERE film_id = fid AND store_id = sid")
+    assert sorted(r.inventory_id for r in spark.sql("SELECT * FROM copies_at(10, 1)").collect()) == [1, 2]
