@@ -126,8 +126,8 @@ def test_table_function_and_parameterised_stock_query(spark):
     from lakeshore.plans.rentals import copies_of_film
 
     inventory = spark.createDataFrame([(1, 10, 1), (2, 10, 1), (3, 10, 2)], "inventory_id long, film_id long, store_id long")
-    rentals = spark.createDataFrame([(2, None), (1, dt.datetime(2023, 1, 2))],
-                                    "inventory_id long, return_date timestamp_ntz")
+    rentals = spark.createDataFrame([(2, 5, None), (1, 6, dt.datetime(2023, 1, 2))],
+                                    "inventory_id long, customer_id long, return_date timestamp_ntz")
     assert [r.inventory_id for r in copies_of_film(inventory, rentals, 10, 1).collect()] == [1]
     assert [r.inventory_id for r in copies_of_film(inventory, rentals, 10, 1, in_stock=False).collect()] == [2]
     inventory.createOrReplaceTempView("inv_fixture")
