@@ -47,9 +47,8 @@ def load_months(spark: SparkSession, trips: DataFrame, table_path: str, first: s
     """Write the months ``first``..``last`` into a year/month partitioned table and
     return those months as stored. Only the written partitions are replaced."""
     rows = trips_in_months(trips, first, last)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (rows.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month")
-         .parquet(table_path))
+    (rows.repartition("year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "month").parquet(table_path))
     register_table(spark, table_name, table_path, partitioned=True)
     stored = spark.read.parquet(table_path)
     lo, hi = _month_index(first), _month_index(last)

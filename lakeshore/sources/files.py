@@ -55,15 +55,18 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 # --- sinks ------------------------------------------------------------------------
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
-                  partition_by: Sequence[str] = (), compression: str = "snappy") -> str:
+                  partition_by: Sequence[str] = (), compression: str = "snappy",
+                  only_present_partitions: bool = False) -> str:
     """Write Parquet, optionally in ``col=value`` folders; returns ``path``.
 
     With partition columns the rows are first shuffled by them, so every partition
-    folder is written by one task. With ``spark.sql.sources.partitionOverwriteMode``
-    set to ``dynamic`` an overwrite replaces only the partitions present in ``df``.
+    folder is written by one task. An overwrite replaces the whole table, or with
+    ``only_present_partitions`` only the partitions present in ``df``.
     """
     writer_df = df.repartition(*partition_by) if partition_by else df
     writer = writer_df.write.mode(mode).option("compression", compression)
+    if only_present_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

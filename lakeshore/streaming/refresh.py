@@ -57,9 +57,8 @@ def merge_partitions(spark: SparkSession, new_rows: DataFrame, table: str, keys:
         merged_input = stored.select(*new_rows.columns).unionByName(new_rows)
     merged = latest_per_key(merged_input, keys, order)
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (spark.read.parquet(staging).repartition(partition_col).write.mode("overwrite")
-          .partitionBy(partition_col).parquet(table))
+          .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table))
     new_rows.unpersist()
 
 
