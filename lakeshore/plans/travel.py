@@ -166,6 +166,14 @@ def code_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "i94mode", "mode_name", "arrivals")
 
 
+CODE_DIMENSION_SQL = """
+WITH m AS (SELECT CASE WHEN NOT isnan(i94mode) THEN TRY_CAST(trunc(i94mode) AS INTEGER) END AS i94mode FROM arrivals)
+SELECT i94mode, CASE i94mode WHEN 1 THEN 'Air' WHEN 2 THEN 'Sea' WHEN 3 THEN 'Land' WHEN 9 THEN 'Not reported' END
+         AS mode_name, count(*) AS arrivals
+FROM m GROUP BY i94mode
+"""
+
+
 # --- airports, demographics, temperatures -------------------------------------------
 
 def clean_airports(airports: DataFrame, countries: Sequence[str] = ("US",)) -> DataFrame:
