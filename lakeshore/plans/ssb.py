@@ -129,6 +129,23 @@ def ssb_colocated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ssb_colocated(_lo(spark, data_dir), load_tables(spark, data_dir, "part")["part"])
 
 
+def ssb_colocated_bucketed_job(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """``ssb_colocated`` over lineorder and part stored bucketed on the part key with the
+    same bucket count, so the join reads matching buckets without a shuffle."""
+    from lakeshore.operators.loading import write_bucketed
+    from lakeshore.session import stable_output_dir
+
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root = stable_output_dir(spark, "ssb_bucketed", data_dir)
+    part = load_tables(spark, data_dir, "part")["part"]
+    lo_b = write_bucketed(spark, _lo(spark, data_dir), "lineorder_by_part", f"{root}/lineorder", ["partkey"], n,
+                          ["partkey"])
+    part_b = write_bucketed(spark, part.select(F.col("p_partkey").alias("partkey")), "part_by_key",
+                            f"{root}/part", ["partkey"], n, ["partkey"])
+    known = lo_b.join(part_b, "partkey", "left_semi")
+    return known.groupBy("order_date").agg(F.sum(F.col("extendedprice") * F.col("discount")).alias("revenue"))
+
+
 def top_rated_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``top_rated_products`` over the tables under ``data_dir``."""
     t = load_tables(spark, data_dir, "lineitem", "part")

@@ -12,7 +12,8 @@ WRITING = {"listening_star_upsert_job", "listening_star_warehouse_job", "listeni
            "listening_star_hourly_job", "consolidate_event_files_job", "session_history_job",
            "session_playlist_job", "song_listeners_job", "rental_star_load_job", "arrivals_lake_job",
            "load_trip_month_job", "backfill_trip_months_job", "station_traffic_job", "older_riders_job",
-           "younger_riders_job", "rides_per_bike_job", "stations_per_city_job", "trip_duration_facts_job"}
+           "younger_riders_job", "rides_per_bike_job", "stations_per_city_job", "trip_duration_facts_job",
+           "ssb_colocated_bucketed_job"}
 
 JOBS = [(m.__name__.rsplit(".", 1)[1], name, fn)
         for m in (listening, olap, quality, rentals, ssb, text, travel, trips, weblogs)
@@ -38,3 +39,18 @@ def test_projection_reaches_the_scan(spark, sf_small, capsys):
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<page:string,ts:bigint>" in plan
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
+
+
+def test_bucketed_colocated_join_has_no_shuffle_before_the_join(spark, sf_small, capsys):
+    from lakeshore.plans import ssb
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = ssb.ssb_colocated_bucketed_job(spark, sf_small)
+        capsys.readouterr()
+        df.explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join_part = plan.split("SortMergeJoin", 1)[1]
+    assert "Exchange hashpartitioning(partkey" not in join_part
