@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from lakeshore.functions.geo import address_to_state, compass_coordinate, region_to_state, token_set_score
 from lakeshore.functions.time import multi_format_date, sas_date
 from lakeshore.operators.quality import null_profile, value_profile
-from lakeshore.session import new_output_dir
-from lakeshore.sources.files import register_table, scan_csv, scan_json
+from lakeshore.session import stable_output_dir
+from lakeshore.sources.files import read_if_present, register_table, scan_csv, scan_json
 from lakeshore.sources.tables import read_table
 
 # --- arrivals -----------------------------------------------------------------------
@@ -64,15 +64,26 @@ def clean_arrivals(raw: DataFrame, drop: Sequence[str] = DROPPED_COLUMNS) -> Dat
 
 def append_to_lake(spark: SparkSession, df: DataFrame, path: str, name: str,
                    partition_by: Sequence[str] = ("i94yr", "i94mon")) -> DataFrame:
-    """Append rows to a partitioned lake table, register it, and return the table."""
-    (df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path))
+    """Append the rows the lake does not hold yet, register it, and return the table.
+
+    Only the partitions that the new rows fall into are read for the comparison
+    (partition pruning through a semi-join on their keys), and ``subtract`` compares
+    whole rows with NULLs equal, so appending the same extract twice adds nothing.
+    """
+    stored = read_if_present(spark, path)
+    fresh = df
+    if stored is not None:
+        touched = df.select(*partition_by).distinct()
+        existing = stored.join(touched, list(partition_by), "left_semi").select(*df.columns)
+        fresh = df.subtract(existing)
+    fresh.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     return register_table(spark, name, path, partitioned=True)
 
 
 def arrivals_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Clean the arrival extract and append its new rows to the year/month lake."""
     raw = read_table(spark, data_dir, "arrivals")
-    path = new_output_dir(spark, "arrivals_lake")
+    path = stable_output_dir(spark, "arrivals_lake", data_dir)
     table = append_to_lake(spark, clean_arrivals(raw), path, "arrivals_lake")
     return table.select(*[F.col(c).cast("int") if c in ("i94yr", "i94mon") else F.col(c) for c in ARRIVAL_COLUMNS])
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 
@@ -47,6 +48,14 @@ def scan_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", header
     return reader.csv(path)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (``value``) of plain or compressed text files."""
     return spark.read.text(path)

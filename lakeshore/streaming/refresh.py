@@ -23,23 +23,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from lakeshore.functions.time import epoch_ms_to_timestamp
 from lakeshore.operators.dedup import latest_per_key
+from lakeshore.sources.files import read_if_present
 from lakeshore.sources.schemas import LOG_EVENT_SCHEMA, SONG_FILE_SCHEMA
 
 PLAY_KEY = ["userId", "sessionId", "itemInSession", "ts"]
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_partitions(spark: SparkSession, new_rows: DataFrame, table: str, keys: Sequence[str],
                      order: Sequence[str], partition_col: str, staging: str) -> None:
     """Upsert ``new_rows`` into a partitioned Parquet table, rewriting only the

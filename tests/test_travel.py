@@ -85,3 +85,13 @@ def test_geocode_files_and_geography_lists(spark):
     got = sorted((tuple(r) for r in travel.geography_lists(spark, geo).collect()), key=str)
     assert got == sorted([("United States", "Alaska", "Kenai"), ("United States", "Alaska", "Nome"),
                           ("United States", "Ohio", None), ("Virgin Islands (US)", "Saint Croix", None)], key=str)
+
+
+def test_appending_the_same_extract_twice_adds_nothing(spark, sf_small):
+    from lakeshore.sources.tables import read_table
+
+    cleaned = travel.clean_arrivals(read_table(spark, sf_small, "arrivals"))
+    path = tempfile.mkdtemp(prefix="lake-") + "/arrivals"
+    first = travel.append_to_lake(spark, cleaned, path, "arrivals_lake_test").count()
+    second = travel.append_to_lake(spark, cleaned, path, "arrivals_lake_test").count()
+    assert first == second == cleaned.count()
