@@ -15,8 +15,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema (no inference, no footer merge).
 
     Catalyst prunes the columns a query does not use and pushes its filters into
-    the Parquet scan, so callers select and filter after this call.
+    the Parquet scan, so callers select and filter after this call. The tables hold
+    UTC wall-clock times and epoch values, so the session's time zone is set to UTC
+    for the jobs that read them.
     """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
