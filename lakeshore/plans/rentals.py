@@ -357,7 +357,7 @@ def customer_balance(renters, rentals, inventory, films, payments,
     replacement-cost charge. Rentals and payments are aggregated per customer
     before they meet the customer table.
     """
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")  # wall-clock time, no zone
     held = F.unix_micros(F.col("return_date").cast("timestamp")) - F.unix_micros(F.col("rental_date").cast("timestamp"))
     excess = held - F.col("rental_duration").cast("long") * F.lit(MICROS_PER_DAY)
     late_days = F.when(F.col("return_date").isNotNull() & (excess > 0),

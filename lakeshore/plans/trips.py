@@ -37,8 +37,9 @@ def trips_in_months(trips: DataFrame, first: str, last: str) -> DataFrame:
     ``month`` of the start. The range test is on ``start_time`` itself, so it
     reaches the Parquet scan as a pushed filter."""
     lo, hi = _month_start(_month_index(first)), _month_start(_month_index(last) + 1)
-    picked = trips.where((F.col("start_time") >= F.lit(lo).cast("timestamp_ntz"))
-                         & (F.col("start_time") < F.lit(hi).cast("timestamp_ntz")))
+    start = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
+    end = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
+    picked = trips.where((F.col("start_time") >= start) & (F.col("start_time") < end))
     return picked.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
 
 
