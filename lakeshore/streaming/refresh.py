@@ -42,13 +42,16 @@ def merge_partitions(spark: SparkSession, new_rows: DataFrame, table: str, keys:
     if not touched:
         new_rows.unpersist()
         return
-    merged_input = new_rows
     stored = read_if_present(spark, table)
-    if stored is not None:
-        stored = stored.where(F.col(partition_col).isin(touched))
-        merged_input = stored.select(*new_rows.columns).unionByName(new_rows)
-    merged = latest_per_key(merged_input, keys, order)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    if stored is None:
+        # First load: nothing to merge with, so the table is written directly.
+        (latest_per_key(new_rows, keys, order).repartition(partition_col).write.mode("overwrite")
+            .partitionBy(partition_col).parquet(table))
+        new_rows.unpersist()
+        return
+    stored = stored.where(F.col(partition_col).isin(touched))
+    merged = latest_per_key(stored.select(*new_rows.columns).unionByName(new_rows), keys, order)
+    merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (spark.read.parquet(staging).repartition(partition_col).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table))
     new_rows.unpersist()
