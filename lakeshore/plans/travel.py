@@ -21,7 +21,7 @@ from lakeshore.functions.geo import address_to_state, compass_coordinate, region
 from lakeshore.functions.time import multi_format_date, sas_date
 from lakeshore.operators.quality import null_profile, value_profile
 from lakeshore.session import stable_output_dir
-from lakeshore.sources.files import read_if_present, register_table, scan_csv, scan_json
+from lakeshore.sources.files import cluster_for_write, read_if_present, register_table, scan_csv, scan_json
 from lakeshore.sources.tables import read_table
 
 # --- arrivals -----------------------------------------------------------------------
@@ -76,7 +76,7 @@ def append_to_lake(spark: SparkSession, df: DataFrame, path: str, name: str,
         touched = df.select(*partition_by).distinct()
         existing = stored.join(touched, list(partition_by), "left_semi").select(*df.columns)
         fresh = df.subtract(existing)
-    fresh.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    cluster_for_write(fresh, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     return register_table(spark, name, path, partitioned=True)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.loading import replace_table
 from lakeshore.session import stable_output_dir
-from lakeshore.sources.files import register_table
+from lakeshore.sources.files import cluster_for_write, register_table
 from lakeshore.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def load_months(spark: SparkSession, trips: DataFrame, table_path: str, first: s
     """Write the months ``first``..``last`` into a year/month partitioned table and
     return those months as stored. Only the written partitions are replaced."""
     rows = trips_in_months(trips, first, last)
-    (rows.repartition("year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (cluster_for_write(rows, ["year", "month"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(table_path))
     register_table(spark, table_name, table_path, partitioned=True)
     stored = spark.read.parquet(table_path)

@@ -63,16 +63,28 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 # --- sinks ------------------------------------------------------------------------
 
+def cluster_for_write(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cluster rows by the partition ``columns`` before a partitioned write.
+
+    A rebalance, not a plain repartition: adaptive execution keeps rows of one
+    partition value together but splits a value that outgrows the advisory partition
+    size over several tasks, so one large month or one hot key does not end up in a
+    single writer task. The split is deterministic, so retried tasks write the same rows.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] = (), compression: str = "snappy",
                   only_present_partitions: bool = False) -> str:
     """Write Parquet, optionally in ``col=value`` folders; returns ``path``.
 
-    With partition columns the rows are first shuffled by them, so every partition
-    folder is written by one task. An overwrite replaces the whole table, or with
-    ``only_present_partitions`` only the partitions present in ``df``.
+    With partition columns the rows are first clustered by them (see
+    ``cluster_for_write``), so a partition folder gets few, large files. An overwrite
+    replaces the whole table, or with ``only_present_partitions`` only the partitions
+    present in ``df``.
     """
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    writer_df = cluster_for_write(df, partition_by) if partition_by else df
     writer = writer_df.write.mode(mode).option("compression", compression)
     if only_present_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.time import epoch_ms_to_timestamp
 from lakeshore.operators.dedup import latest_per_key
-from lakeshore.sources.files import read_if_present
+from lakeshore.sources.files import cluster_for_write, read_if_present
 from lakeshore.sources.schemas import LOG_EVENT_SCHEMA, SONG_FILE_SCHEMA
 
 PLAY_KEY = ["userId", "sessionId", "itemInSession", "ts"]
@@ -45,14 +45,14 @@ def merge_partitions(spark: SparkSession, new_rows: DataFrame, table: str, keys:
     stored = read_if_present(spark, table)
     if stored is None:
         # First load: nothing to merge with, so the table is written directly.
-        (latest_per_key(new_rows, keys, order).repartition(partition_col).write.mode("overwrite")
+        (cluster_for_write(latest_per_key(new_rows, keys, order), [partition_col]).write.mode("overwrite")
             .partitionBy(partition_col).parquet(table))
         new_rows.unpersist()
         return
     stored = stored.where(F.col(partition_col).isin(touched))
     merged = latest_per_key(stored.select(*new_rows.columns).unionByName(new_rows), keys, order)
-    merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (spark.read.parquet(staging).repartition(partition_col).write.mode("overwrite")
+    cluster_for_write(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    (cluster_for_write(spark.read.parquet(staging), [partition_col]).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table))
     new_rows.unpersist()
 
