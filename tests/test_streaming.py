@@ -7,6 +7,7 @@ from lakeshore.sources.schemas import LOG_EVENT_SCHEMA, SONG_FILE_SCHEMA
 from lakeshore.streaming.refresh import LogRefresher, full_reload
 
 
+# Made-up log events and song files for the tests below.
 def _event(user, session, item, ts, song, artist, level, file_name, page="NextSong"):
     return (artist, "Logged In", "Ann", "F", item, "Lee", 200.0, level, "Town, ST", "PUT", page, 1.0, session,
             song, 200, ts, '"Agent"', user, file_name)

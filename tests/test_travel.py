@@ -12,6 +12,7 @@ from lakeshore.plans import travel
 def test_arrival_cleaning_never_fails_on_bad_values(spark):
     from lakeshore.sources.schemas import ARRIVALS_RAW_SCHEMA
 
+    # A made-up arrival record, then copies with odd and broken values.
     base = dict(cicid=1.0, i94yr=2016.0, i94mon=4.0, i94cit=101.0, i94res=101.0, i94port="NYC", arrdate=20566.0,
                 i94mode=1.0, i94addr="NY", depdate=20570.0, i94bir=39.7, i94visa=2.0, count=1.0, dtadfile="20160422",
                 visapost=None, occup=None, entdepa="G", entdepd="O", entdepu=None, matflag="M", biryear=1977.0,
@@ -49,6 +50,7 @@ def test_airports_demographics_temperatures(spark):
                                      "iso_region string, municipality string")
     out = [(r.ident, r.state, r.elevation) for r in travel.clean_airports(airports).collect()]
     assert out == [("K1", "CA", 120), ("K2", "PR", None)]
+    # Made-up demographics figures in the file's layout.
     path = tempfile.mkdtemp(prefix="demo-")
     with open(os.path.join(path, "demo.csv"), "w") as fh:
         fh.write("City;State;Median Age;Male Population;Female Population;Total Population;Number of Veterans;"
