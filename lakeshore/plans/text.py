@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.ranking import top_k
+from lakeshore.operators.relational import broadcast_if_small
 from lakeshore.sources.tables import read_table
 
 # Space, tab, line feed, carriage return, form feed and vertical tab.
@@ -59,7 +60,8 @@ def tag_tokens(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id", colu
 
     The previous token travels with each token inside the row's array, so finding
     sentence starts needs no window or shuffle. ``lexicon`` has ``word`` (lower case)
-    and ``lex_tag``; Spark broadcasts it when its measured size allows.
+    and ``lex_tag``; it is broadcast after a check of its row count, so the tokens are
+    never shuffled for the lookup unless the lexicon is too large to copy.
     """
     split = docs.select(F.col(id_col), F.filter(F.split(F.col(column), WHITESPACE_RUN),
                                                 lambda t: t != "").alias("_raw"))
@@ -95,7 +97,7 @@ def tag_tokens(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id", colu
                   .when(low.endswith("ed"), "VBD")
                   .when(low.endswith("s"), "NNS")
                   .otherwise("NN"))
-    lex = lexicon.select(F.col("word").alias("_lower"), "lex_tag")
+    lex = broadcast_if_small(lexicon.select(F.col("word").alias("_lower"), "lex_tag"))
     tagged = tokens.join(lex, "_lower", "left")
     return tagged.select(id_col, "position", "token", F.coalesce("lex_tag", shape_tag).alias("tag"))
 
