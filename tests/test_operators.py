@@ -185,3 +185,21 @@ def test_customer_balance_counts_whole_overdue_days(spark):
     assert out[1].fees == Decimal("5.98") and out[1].late == 2 and out[1].paid == Decimal("1.00")
     assert out[1].balance == Decimal("6.98")
     assert out[2].balance == Decimal("0.00")
+
+
+def test_broadcast_only_after_a_size_check(spark, capsys):
+    from lakeshore.operators.relational import broadcast_if_small
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "k long, v string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = []
+        for bound in (10, 2):
+            capsys.readouterr()
+            big.join(broadcast_if_small(small, max_rows=bound), "k").explain()
+            plans.append(capsys.readouterr().out)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0]
+    assert "BroadcastHashJoin" not in plans[1]
