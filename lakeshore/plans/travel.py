@@ -165,8 +165,8 @@ def code_dimension(spark: SparkSession, codes: Mapping[object, str], id_type: st
 
 def decode(df: DataFrame, column: str, dim: DataFrame, label: str) -> DataFrame:
     """Add ``label``: the dimension name of ``column``'s code, NULL when unknown.
-    The dimension is a dictionary, so it is broadcast."""
-    lookup = F.broadcast(dim.select(F.col("id").alias("_code"), F.col("name").alias(label)))
+    A dictionary-sized dimension is broadcast (after a row-count check)."""
+    lookup = broadcast_if_small(dim.select(F.col("id").alias("_code"), F.col("name").alias(label)))
     return df.join(lookup, F.col(column) == F.col("_code"), "left").drop("_code")
 
 
