@@ -383,7 +383,7 @@ def keyed_lookup(table: DataFrame, key: dict[str, object], clustering: Sequence[
 
 
 def _keyed_job(spark, data_dir, name, build, pk, ck):
-    """Read the tables under ``data_dir`` and build this report."""
+    """Build a query-shaped table from the log and store it bucketed by its key."""
     df = build(_events(spark, data_dir))
     return write_keyed_table(spark, df, name, stable_output_dir(spark, name, data_dir), pk, ck)
 

@@ -233,15 +233,15 @@ def olap_drill_down_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Revenue over every subset of month and store country, with grouping ids."""
     return revenue_cube(store_sales(*_t(spark, data_dir, _STORE_TABLES)))
 
 
 def grouping_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Revenue by month, by store country, by both and in total."""
     return revenue_grouping_sets(store_sales(*_t(spark, data_dir, _STORE_TABLES)))
 
 
 def cube_by_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """The month by store-country cube stacked from four aggregates, month as text."""
     return revenue_cube_by_union(store_sales(*_t(spark, data_dir, _STORE_TABLES)))

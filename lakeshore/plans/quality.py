@@ -67,36 +67,36 @@ def domain_rules():
 
 
 def table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Row count of every loaded table."""
     return q.table_counts(load_tables(spark, data_dir, *LOADED_TABLES))
 
 
 def not_null_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Missing values in the required columns, one check per column."""
     tables = load_tables(spark, data_dir, *{t for t, _ in REQUIRED_COLUMNS})
     return q.not_null_checks(tables, REQUIRED_COLUMNS)
 
 
 def duplicate_key_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Repeated values of the declared keys, one check per key."""
     tables = load_tables(spark, data_dir, *{t for t, _ in DECLARED_KEYS})
     return q.unique_checks(tables, DECLARED_KEYS)
 
 
 def orphan_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """References with no parent row, one check per reference."""
     names = {t for r in REFERENCES for t in (r[0], r[2])}
     return q.reference_checks(load_tables(spark, data_dir, *names), REFERENCES)
 
 
 def domain_violation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Values outside allowed sets, ranges or the whole-number rule."""
     rules = domain_rules()
     return q.domain_checks(load_tables(spark, data_dir, *{r[1] for r in rules}), rules)
 
 
 def schema_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Every column of every loaded table with position and type."""
     return q.schema_rows(spark, load_tables(spark, data_dir, *LOADED_TABLES))
 
 

@@ -110,7 +110,7 @@ def proper_noun_counts(tagged: DataFrame, k: int = 20) -> DataFrame:
 
 
 def document_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Word frequencies over all document texts."""
     return word_counts(read_table(spark, data_dir, "documents"))
 
 

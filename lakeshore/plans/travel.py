@@ -145,12 +145,12 @@ def classify_visa_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Missing values per arrivals column, most first, with drop candidates."""
     return null_profile(read_table(spark, data_dir, "arrivals"))
 
 
 def visa_occupation_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Frequencies of visa type and occupation pairs."""
     return value_profile(read_table(spark, data_dir, "arrivals"), "visatype", "occup")
 
 

@@ -100,7 +100,7 @@ def _trips(spark, data_dir):
 
 
 def load_trip_month_job(spark: SparkSession, data_dir: str, month: str = "2018-06") -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Load one month of trips into the year/month table; reruns replace that month."""
     path = stable_output_dir(spark, "bike_trips_by_month", data_dir)
     return load_months(spark, _trips(spark, data_dir), path, month, month)
 
@@ -127,14 +127,14 @@ def station_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def older_riders_job(spark: SparkSession, data_dir: str, up_to: int = 1945) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Trips by riders born in or before ``up_to``, replacing the result table."""
     table = _replaced(spark, data_dir, "older_riders", riders_born(_trips(spark, data_dir), after=0, up_to=up_to))
     _report("oldest rider birth year: %s", table.agg(F.min("birthyear")).first()[0])
     return table
 
 
 def younger_riders_job(spark: SparkSession, data_dir: str, after: int = 2000) -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Trips by riders born after ``after``, replacing the result table."""
     table = _replaced(spark, data_dir, "younger_riders", riders_born(_trips(spark, data_dir), after=after))
     _report("youngest rider birth year: %s", table.agg(F.max("birthyear")).first()[0])
     return table
