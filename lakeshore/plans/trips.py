@@ -107,7 +107,7 @@ def load_trip_month_job(spark: SparkSession, data_dir: str, month: str = "2018-0
 
 def backfill_trip_months_job(spark: SparkSession, data_dir: str, first: str = "2018-01",
                              last: str = "2018-12") -> DataFrame:
-    """Read the tables under ``data_dir`` and build this report."""
+    """Load every month from ``first`` to ``last`` into the year/month table in one run."""
     path = stable_output_dir(spark, "bike_trips_by_month", data_dir)
     return load_months(spark, _trips(spark, data_dir), path, first, last)
 
