@@ -166,6 +166,15 @@ def contact_list(renters) -> DataFrame:
         F.col("store_id").alias("sid"))
 
 
+def staff_list(stores) -> DataFrame:
+    """Store managers with full name, address and the store they run."""
+    return stores.select(
+        F.col("manager_staff_id").alias("id"),
+        F.concat(F.col("manager_first_name"), F.lit(" "), F.col("manager_last_name")).alias("name"),
+        "address", F.col("postal_code").alias("zip_code"), "phone", "city", "country",
+        F.col("store_id").alias("sid"))
+
+
 CONTACT_LIST_SQL = """
 SELECT customer_id AS id, first_name || ' ' || last_name AS name, address, postal_code AS zip_code,
        phone, city, country, CASE WHEN activebool THEN 'active' ELSE '' END AS notes, store_id AS sid
@@ -173,14 +182,25 @@ FROM renters
 """
 
 
-def film_list(films) -> DataFrame:
+def _capitalised(col):
+    """First letter upper case, the rest lower case (the whole text, not each word)."""
+    return F.concat(F.upper(F.substring(col, 1, 1)), F.lower(F.substring(col, 2, 1 << 30)))
+
+
+def film_list(films, nicer: bool = False) -> DataFrame:
     """One line per film with its cast as text, actors in ascending ``actor_id``.
 
-    Films without a category or without any actor drop out. Everything happens
-    inside the film's row (array functions), so there is no shuffle.
+    Films without a category or without any actor drop out. With ``nicer`` each
+    name is capitalised and first and last names are joined without a space, as the
+    catalogue's display list writes them. Everything happens inside the film's row
+    (array functions), so there is no shuffle.
     """
     cast_sorted = F.array_sort(F.col("actors"))
-    names = F.transform(cast_sorted, lambda a: F.concat(a["first_name"], F.lit(" "), a["last_name"]))
+    if nicer:
+        names = F.transform(cast_sorted, lambda a: F.concat(_capitalised(a["first_name"]),
+                                                            _capitalised(a["last_name"])))
+    else:
+        names = F.transform(cast_sorted, lambda a: F.concat(a["first_name"], F.lit(" "), a["last_name"]))
     return (films.where(F.col("category").isNotNull() & (F.size("actors") > 0))
                  .select(F.col("film_id").alias("fid"), "title", "description", "category",
                          F.col("rental_rate").alias("price"), "length", "rating",

@@ -38,3 +38,18 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql, ordered):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+def test_nicer_film_list_and_staff_list(spark, sf_mid):
+    from lakeshore.sources.tables import read_table
+
+    films = read_table(spark, sf_mid, "films")
+    plain = {r.fid: r.actors for r in rentals.film_list(films).collect()}
+    nicer = {r.fid: r.actors for r in rentals.film_list(films, nicer=True).collect()}
+    assert plain.keys() == nicer.keys()
+    fid = next(iter(plain))
+    first = plain[fid].split(", ")[0]
+    given, family = first.split(" ", 1)
+    assert nicer[fid].split(", ")[0] == given.capitalize() + family.capitalize()
+    staff = rentals.staff_list(read_table(spark, sf_mid, "stores")).collect()
+    assert len(staff) == 12 and all(r.id == 2 * r.sid - 1 for r in staff)
