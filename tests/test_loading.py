@@ -134,3 +134,24 @@ def test_table_function_and_parameterised_stock_query(spark):
     udfs.create_sql_function(spark, "copies_at", "fid BIGINT, sid BIGINT", "TABLE (inventory_id BIGINT)",
                              "SELECT inventory_id FROM inv_fixture WHERE film_id = fid AND store_id = sid")
     assert sorted(r.inventory_id for r in spark.sql("SELECT * FROM copies_at(10, 1)").collect()) == [1, 2]
+
+
+def test_csv_staging_columnar_copy_and_lake_registration(spark):
+    root = _tmp()
+    os.makedirs(f"{root}/raw")
+    # Made-up ticket rows in a semicolon file with one header line.
+    with open(f"{root}/raw/tickets.csv", "w") as fh:
+        fh.write("id;section;price\n1;A;10.50\n2;;NA\n3;\"B;C\";7\n")
+    schema = "id int, section string, price decimal(8,2)"
+    staged = staging.stage_csv(spark, f"{root}/raw", schema, sep=";", null_value="NA")
+    assert sorted(map(tuple, staged.collect()), key=str) == sorted(
+        [(1, "A", __import__("decimal").Decimal("10.50")), (2, None, None), (3, "B;C", __import__("decimal").Decimal("7.00"))],
+        key=str)
+    with pytest.raises(ValueError):
+        staging.stage_csv(spark, f"{root}/raw", schema, header_lines=2)
+    copy = staging.convert_to_parquet(spark, f"{root}/raw", schema, f"{root}/lake/tickets", sep=";")
+    assert copy.count() == 3
+    staged.withColumn("part", F.col("id") % 2).write.partitionBy("part").parquet(f"{root}/lake/parts")
+    tables = staging.register_lake(spark, f"{root}/lake", {"tickets": False, "parts": True})
+    assert spark.table("tickets").count() == 3 and spark.table("parts").count() == 3
+    assert set(tables) == {"tickets", "parts"}
