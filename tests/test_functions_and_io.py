@@ -124,3 +124,22 @@ def test_date_arithmetic_and_relational_helpers(spark):
     assert count_distinct_tuples(pairs, "p", "q").first()[0] == 2
     got = run_sql(spark, {"pages": a}, "SELECT count(*) AS n FROM pages WHERE page = :p", {"p": "Home"}).first().n
     assert got == 2
+
+
+def test_json_files_in_nested_folders_with_byte_order_mark(spark):
+    import os
+
+    from lakeshore.sources.files import scan_json, scan_text
+
+    root = tempfile.mkdtemp(prefix="json-")
+    os.makedirs(f"{root}/2018/11")
+    # Made-up daily log files; the first starts with a byte-order mark.
+    with open(f"{root}/2018/11/2018-11-01-events.json", "w", encoding="utf-8-sig") as fh:
+        fh.write('{"userId": "7", "ts": 1}\n{"userId": "8", "ts": 2}\n')
+    with open(f"{root}/2018/11/2018-11-02-events.json", "w") as fh:
+        fh.write('{"userId": "9", "ts": 3, "extra": true}\n')
+    df = scan_json(spark, root, "userId string, ts long", with_file_name="file_name")
+    rows = sorted((r.userId, r.ts, r.file_name.rsplit("/", 1)[1]) for r in df.collect())
+    assert rows == [("7", 1, "2018-11-01-events.json"), ("8", 2, "2018-11-01-events.json"),
+                    ("9", 3, "2018-11-02-events.json")]
+    assert scan_text(spark, f"{root}/2018/11/2018-11-02-events.json").count() == 1
