@@ -143,3 +143,12 @@ def test_json_files_in_nested_folders_with_byte_order_mark(spark):
     assert rows == [("7", 1, "2018-11-01-events.json"), ("8", 2, "2018-11-01-events.json"),
                     ("9", 3, "2018-11-02-events.json")]
     assert scan_text(spark, f"{root}/2018/11/2018-11-02-events.json").count() == 1
+
+
+def test_station_without_arrivals_drops_out_and_two_names_share_counts(spark):
+    # Made-up trips: station 1 has two names, station 3 is never an arrival point.
+    trips_df = spark.createDataFrame(
+        [(1, "Main St", 2), (1, "Main Street", 2), (2, "Oak Ave", 1), (3, "Elm Rd", 1)],
+        "from_station_id long, from_station_name string, to_station_id long")
+    out = sorted(map(tuple, trips.station_traffic(trips_df).collect()))
+    assert out == [(1, "Main St", 2, 2), (1, "Main Street", 2, 2), (2, "Oak Ave", 1, 2)]
