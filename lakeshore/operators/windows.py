@@ -49,22 +49,34 @@ def markers_at_or_after(df: DataFrame, keys: Sequence[str], ts: str, marker: Col
     """
     if frame not in ("range", "rows"):
         raise ValueError("frame must be 'range' or 'rows'")
-    tagged = time_buckets(df, keys, ts, rows_per_bucket).withColumn(
+    bucketed = time_buckets(df, keys, ts, rows_per_bucket).withColumn(
         "_mark", F.coalesce(marker.cast("int"), F.lit(0)))
-    per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.sum("_mark").alias("_bucket_marks"))
-    after = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("_bucket")).rowsBetween(
+    # NULL-safe group columns: each key (and the bucket) as a non-NULL value plus a
+    # NULL flag. The window and the join below partition on exactly these columns,
+    # so the join reuses the window's partitioning and the rows are shuffled once.
+    parts = [*keys, "_bucket"]
+    groups = {}
+    for i, c in enumerate(parts):
+        groups[f"_g{i}"] = F.coalesce(F.col(c).cast("string"), F.lit(""))
+        groups[f"_n{i}"] = F.col(c).isNull()
+    group_cols = list(groups)
+    # The explicit shuffle on every group column matters: an input already hashed by
+    # the key alone (for example by the statistics join) would satisfy the window's
+    # clustering, and a hot key would stay in one task.
+    tagged = bucketed.withColumns(groups).repartition(*group_cols)
+    key_cols = [c for c in group_cols if int(c[2:]) < len(keys)]
+    per_bucket = tagged.groupBy(*group_cols, "_bucket").agg(F.sum("_mark").alias("_bucket_marks"))
+    after = Window.partitionBy(*key_cols).orderBy(F.desc_nulls_last("_bucket")).rowsBetween(
         Window.unboundedPreceding, -1)
-    later = per_bucket.select(*[F.col(k).alias(f"_l_{k}") for k in keys], F.col("_bucket").alias("_l__bucket"),
-                              F.coalesce(F.sum("_bucket_marks").over(after), F.lit(0)).alias("_later"))
+    later = per_bucket.select(*group_cols, F.coalesce(F.sum("_bucket_marks").over(after), F.lit(0)).alias("_later"))
     # Under a range frame rows with equal ``ts`` are peers; extra order columns would
     # split them, so tie-breakers apply to the rows frame only.
     extra = tie_breakers if frame == "rows" else ()
     order = [F.desc_nulls_last(ts), *[F.desc_nulls_last(c) for c in extra]]
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    inside = Window.partitionBy(*group_cols).orderBy(*order)
     inside = (inside.rangeBetween(Window.unboundedPreceding, Window.currentRow) if frame == "range"
               else inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = tagged.withColumn("_inside", F.sum("_mark").over(inside))
-    cond = [F.col(k).eqNullSafe(F.col(f"_l_{k}")) for k in [*keys, "_bucket"]]
-    joined = counted.join(later, cond, "inner")
+    joined = counted.join(later, group_cols, "inner").drop(*group_cols)
     return joined.withColumn(out, (F.col("_inside") + F.col("_later")).cast("long")).drop(
-        "_bucket", "_mark", "_inside", "_later", "_l__bucket", *[f"_l_{k}" for k in keys])
+        "_bucket", "_mark", "_inside", "_later")

@@ -54,3 +54,22 @@ def test_bucketed_colocated_join_has_no_shuffle_before_the_join(spark, sf_small,
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     join_part = plan.split("SortMergeJoin", 1)[1]
     assert "Exchange hashpartitioning(partkey" not in join_part
+
+
+def test_marker_window_is_shuffled_by_key_and_bucket(spark, sf_small, capsys):
+    from pyspark.sql import functions as F
+
+    from lakeshore.operators.windows import markers_at_or_after
+    from lakeshore.sources.tables import read_table
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = read_table(spark, sf_small, "listen_events")
+        df = markers_at_or_after(events, ["userId"], "ts", F.col("page") == "Home", "n")
+        capsys.readouterr()
+        df.explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    window_input = plan.split("Window [sum(_mark", 1)[1].split("\n")[1:4]
+    assert any("hashpartitioning(_g0" in line and "_g1" in line for line in window_input), window_input
