@@ -31,5 +31,10 @@ def with_dense_ids(df: DataFrame, name: str, start: int = 1) -> DataFrame:
 
 
 def with_unique_ids(df: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: unique (not consecutive) integers, computed without any job."""
+    """Add ``name``: unique (not consecutive) integers, computed without any job.
+
+    The id holds the partition index in its high bits and the row's position in the
+    low bits, so ids of different tasks never meet; a retried task renumbers only its
+    own rows, within its own range.
+    """
     return df.withColumn(name, F.monotonically_increasing_id())

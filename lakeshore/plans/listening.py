@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.time import (epoch_ms_to_second, epoch_ms_to_timestamp, time_parts,
                                       weekday_monday0, weekday_sunday0)
 from lakeshore.operators.dedup import latest_per_key
-from lakeshore.operators.keys import with_dense_ids
+from lakeshore.operators.keys import with_dense_ids, with_unique_ids
 from lakeshore.operators.quality import check_expected, check_has_rows, raise_on_failure, table_counts
 from lakeshore.operators.ranking import top_with_ties
 from lakeshore.operators.relational import except_distinct
@@ -130,12 +130,14 @@ def songplays_upsert(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def songplays_warehouse(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays paired with every catalogue row of the same title and artist; distinct
-    rows over the eight fact columns; unique ids."""
+    rows over the eight fact columns; unique (not consecutive) ids."""
     catalogue = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                              "song_id", "artist_id")
     paired = plays(events).join(catalogue, ["song", "artist"], "inner")
     fact = _fact_select(paired, epoch_ms_to_timestamp("ts"), user_id_int()).distinct()
-    return with_dense_ids(fact, "songplay_id").select("songplay_id", *FACT_COLUMNS)
+    # Any distinct values will do here, so ids come from each row's partition and
+    # position: no extra job, and a retried task numbers its rows within the same range.
+    return with_unique_ids(fact, "songplay_id").select("songplay_id", *FACT_COLUMNS)
 
 
 def songplays_lake(events: DataFrame, songs: DataFrame) -> DataFrame:

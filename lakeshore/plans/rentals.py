@@ -568,10 +568,10 @@ def rental_star(payments, rentals, inventory, films, renters, stores,
     """Date, customer, movie and store dimensions and a sales fact per linked payment.
 
     Customer and store validity dates are the ``load_date`` parameter, so a rerun
-    gives the same tables. The fact's ``sales_key`` values are consecutive from 1.
+    gives the same tables. The fact's ``sales_key`` values are unique per row.
     """
     from lakeshore.functions.time import date_key, is_weekend
-    from lakeshore.operators.keys import with_dense_ids
+    from lakeshore.operators.keys import with_unique_ids
 
     day = F.to_date("payment_date")
     dim_date = (payments.select(day.alias("date")).distinct()
@@ -599,8 +599,8 @@ def rental_star(payments, rentals, inventory, films, renters, stores,
                          F.col("film_id").alias("movie_key"), F.col("store_id").alias("store_key"),
                          F.col("amount").alias("sales_amount"))
     if with_keys:
-        fact = with_dense_ids(fact, "sales_key").select("sales_key", "date_key", "customer_key", "movie_key",
-                                                        "store_key", "sales_amount")
+        fact = with_unique_ids(fact, "sales_key").select("sales_key", "date_key", "customer_key", "movie_key",
+                                                         "store_key", "sales_amount")
     return {"dim_date": dim_date, "dim_customer": dim_customer, "dim_movie": dim_movie, "dim_store": dim_store,
             "fact_sales": fact}
 
