@@ -152,3 +152,13 @@ def test_station_without_arrivals_drops_out_and_two_names_share_counts(spark):
         "from_station_id long, from_station_name string, to_station_id long")
     out = sorted(map(tuple, trips.station_traffic(trips_df).collect()))
     assert out == [(1, "Main St", 2, 2), (1, "Main Street", 2, 2), (2, "Oak Ave", 1, 2)]
+
+
+def test_date_key_iso_week_and_weekend(spark):
+    from lakeshore.functions.time import date_key, is_weekend, time_parts
+
+    df = spark.createDataFrame([(dt.datetime(2016, 1, 1, 5, 30),), (dt.datetime(2017, 12, 31, 23, 59),)],
+                               "t timestamp_ntz")
+    rows = df.select(date_key("t").alias("k"), is_weekend("t").alias("w"), *time_parts("t")).collect()
+    assert (rows[0].k, rows[0].week, rows[0].year, rows[0].weekday, rows[0].w) == (20160101, 53, 2016, 4, False)
+    assert (rows[1].k, rows[1].week, rows[1].hour, rows[1].w) == (20171231, 52, 23, True)
