@@ -77,3 +77,24 @@ def test_keyed_tables_answer_their_lookups(spark, sf_mid):
     assert [r.item_in_session for r in rows] == sorted(r.item_in_session for r in rows)
     with pytest.raises(ValueError):
         L.keyed_lookup(table, {"session_id": 1}, ["item_in_session"], {"artist": "x"})
+
+
+def test_user_activity_is_in_time_order_and_blank_user_selectable(spark, inputs):
+    events, _ = inputs
+    ts = [r.ts for r in L.user_activity(events).collect()]
+    assert ts and ts == sorted(ts)
+    blank = L.user_activity(events, "").count()
+    assert blank == events.where("userId = ''").count()
+
+
+def test_dice_with_chosen_cities_keeps_only_those(spark, sf_mid):
+    from lakeshore.plans import olap
+    from lakeshore.sources.tables import load_tables
+
+    t = load_tables(spark, sf_mid, "payments", "rentals", "inventory", "films", "renters")
+    city = t["renters"].select("city").first().city
+    rows = olap.olap_dice(t["payments"], t["rentals"], t["inventory"], t["films"], t["renters"],
+                          cities=[city]).collect()
+    assert all(r.city == city and r.rating in ("PG-13", "PG") and r.day in (1, 15, 30) for r in rows)
+    revenues = [r.revenue for r in rows]
+    assert revenues == sorted(revenues, reverse=True)
