@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 import os
 from decimal import Decimal
 from pathlib import Path
@@ -21,6 +22,7 @@ def data_root() -> Path:
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=8,
                             extra_conf={"spark.driver.memory": "6g",
+                                        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-"),
                                         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
