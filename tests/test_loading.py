@@ -155,3 +155,17 @@ def test_csv_staging_columnar_copy_and_lake_registration(spark):
     tables = staging.register_lake(spark, f"{root}/lake", {"tickets": False, "parts": True})
     assert spark.table("tickets").count() == 3 and spark.table("parts").count() == 3
     assert set(tables) == {"tickets", "parts"}
+
+
+def test_denormalize_and_replicated_dimension(spark, capsys):
+    # Made-up album, song and artist rows.
+    songs = spark.createDataFrame([(1, "Michelle", 163), (1, "In My Life", 137), (2, "Let It Be", 240)],
+                                  "album_id int, song string, length int")
+    albums = spark.createDataFrame([(1, "Rubber Soul", 10), (2, "Let It Be", 10)], "album_id int, album string, artist_id int")
+    artists = spark.createDataFrame([(10, "The Beatles")], "artist_id int, artist string")
+    wide = loading.denormalize(songs, (albums, ["album_id"]), (artists, ["artist_id"]))
+    totals = {r.album: r.total for r in wide.groupBy("album").agg(F.sum("length").alias("total")).collect()}
+    assert totals == {"Rubber Soul": 300, "Let It Be": 240}
+    capsys.readouterr()
+    songs.join(loading.replicate(albums), "album_id").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
