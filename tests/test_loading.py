@@ -169,3 +169,10 @@ def test_denormalize_and_replicated_dimension(spark, capsys):
     capsys.readouterr()
     songs.join(loading.replicate(albums), "album_id").explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_group_concat_in_a_given_order(spark):
+    df = spark.createDataFrame([(1, "b", 2), (1, "a", 3), (1, None, 1), (1, "b", 4)], "g int, v string, o int")
+    out = df.groupBy("g").agg(udfs.group_concat("v", order_by="o").alias("by_o"),
+                              udfs.group_concat("v", sep="|", distinct=True).alias("uniq")).first()
+    assert (out.by_o, out.uniq) == ("b, a, b", "a|b")
