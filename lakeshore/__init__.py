@@ -11,6 +11,7 @@ The package is a set of plain functions from DataFrames to DataFrames:
 * ``streaming``  – incremental refresh of the listening fact from newly arriving files.
 
 Every job takes its input location as an argument and leaves planning to Catalyst.
+``python -m lakeshore list`` names the jobs; ``python -m lakeshore <job> <data_dir>`` runs one.
 """
 
 __version__ = "0.1.0"
