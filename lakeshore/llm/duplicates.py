@@ -130,7 +130,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = texts.groupBy("node").agg(F.max("text").alias("text")).checkpoint()
     likes = alike(F.col("shared"), F.col("size_a"), F.col("size_b"), percent)
     links = compared(stars.select("a", "b").distinct(), texts, words).filter(likes).select("a", "b").checkpoint()
-    apart = pairs_left(stars.select("band", F.col("a").alias("node")), connected_components(links), texts, words, percent)
+    apart = pairs_left(stars.select("band", F.col("a").alias("node")).join(nodes.select("node", "bands"), "node"),
+                       connected_components(links), texts, words, percent)
     more = compared(apart, texts, words).filter(likes).select("a", "b")
     groups = connected_components(links.union(more))
     named = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn(
@@ -144,7 +145,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def pairs_left(members: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) of one band's bucket that no links connect yet but that could be alike.
 
-    ``members`` (band, node) leaves out each bucket's centre, with which all were compared.
+    ``members`` (node, band, bands) leaves out each bucket's centre, with which all were
+    compared. Nodes that meet in several bands are paired in the first of them.
     A shingle that no other of these nodes has cannot be shared, which bounds what two
     nodes can have in common and leaves few pairs even in a large group of copies.
     """
@@ -161,7 +163,9 @@ def pairs_left(members: DataFrame, groups: DataFrame, texts: DataFrame, words: i
     x, y = placed.alias("x"), placed.alias("y")
     could = (F.col("x.component") < F.col("y.component")) & alike(
         F.least("x.most", "y.most"), F.col("x.size"), F.col("y.size"), percent)
-    return x.join(y, (F.col("x.band") == F.col("y.band")) & could).select(
+    before = F.array_position("x.bands", F.col("x.band")).cast("int") - 1
+    first = ~F.arrays_overlap(F.slice("x.bands", F.lit(1), before), F.slice("y.bands", F.lit(1), before))
+    return x.join(y, (F.col("x.band") == F.col("y.band")) & could & first).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
