@@ -18,15 +18,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.llm.batches import map_slices
 from lakeshore.llm.shingles import BYTE_VALUES, mixed, powers
-from lakeshore.session import checkpoint_root
+from lakeshore.llm.sketch import key_bitmap, may_hold
+from lakeshore.llm.storage import stored
 from lakeshore.sources.tables import read_table
 
-LENGTH, GRAM = 100, 24
+LENGTH, GRAM = 100, 56
+MOST_SENT = 2_000_000  # ids that are sent to every task at most
 PLACE_BITS = np.uint64(28)
 NO_ID = -(2 ** 63)  # stands for a null id, before all others
 
@@ -43,10 +45,6 @@ class HashedText:
     def hashes(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
-    def version(self) -> int:
-        """Tells apart texts that carry the same id."""
-        return int(self.hashes(slice(0, 1), slice(len(self.raw), None))[0] & np.uint64(0xFFFFFF))
-
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """First digit, second digit, first suffix and number of suffixes of every run."""
         size = len(self.raw)
@@ -68,49 +66,78 @@ class HashedText:
         return grams[chosen], mixed(self.hashes(starts, starts + counts + LENGTH - 1) + shape), starts, counts
 
 
-def text_runs(docs: DataFrame, first_only: bool) -> DataFrame:
-    """Runs of all documents, or only their first digits with their number in a few documents."""
+def text_version(text: Column) -> Column:
+    """Tells apart texts that carry the same id."""
+    return (F.xxhash64(F.coalesce(text, F.lit(""))) % (1 << 24)).cast("int")
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """``id, version, size`` of texts that equal that of a document with a smaller id; each
+    is a repeat as a whole, so no other step needs to see it."""
+    hashed = docs.filter(F.octet_length("text") >= LENGTH).select(
+        "id", "version", F.octet_length("text").alias("size"), F.xxhash64("text").alias("h"), F.hash("text").alias("g"))
+    first = hashed.groupBy("h", "g", "size").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    return hashed.join(first, ["h", "g", "size"]).filter("id > first").select("id", "version", "size").distinct()
+
+
+def place_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of (document, first suffix) for each run."""
+    return mixed(mixed(ids.astype(np.int64).view(np.uint64)) + starts.astype(np.uint64))
+
+
+def first_digits(docs: DataFrame) -> DataFrame:
+    """First digits of all runs, with their number in each slice of documents."""
     def make():
-        def digits(batch: pa.RecordBatch) -> dict:
+        def work(batch: pa.RecordBatch) -> dict:
             found = np.concatenate([HashedText(t).runs()[0] for t in batch.column(1).to_pylist()])
             values, counts = np.unique(found, return_counts=True)
             return {"gram": values.view(np.int64), "times": counts}
+        return work
+
+    return map_slices(docs, "gram long, times int", make)
+
 
-        def runs(batch: pa.RecordBatch) -> dict:
-            texts = [HashedText(t) for t in batch.column(1).to_pylist()]
-            found = [t.runs() for t in texts]
-            grams, bodies, starts, counts = (np.concatenate(x) for x in zip(*found))
-            sizes = [len(f[0]) for f in found]
-            return {"id": np.repeat(batch.column(0).to_numpy(zero_copy_only=False), sizes),
-                    "version": np.repeat([t.version() for t in texts], sizes), "gram": grams.view(np.int64),
-                    "body": bodies.view(np.int64), "start": starts, "count": counts}
-        return digits if first_only else runs
+def text_runs(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """The runs whose first digit may be in the bitmap ``wanted``, with a key of their place."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
-    return map_slices(docs, "gram long, times int" if first_only else
-                      "id long, version int, gram long, body long, start int, count int", make)
+    def make():
+        def work(batch: pa.RecordBatch) -> dict:
+            parts = []
+            for i, text, version in zip(*(c.to_pylist() for c in batch.columns)):
+                text = HashedText(text)
+                grams, bodies, starts, counts = text.runs()
+                on = may_hold(shared.value, grams)
+                ids = np.full(int(on.sum()), i, np.int64)
+                parts.append((ids, np.full(len(ids), version), grams[on].view(np.int64), bodies[on].view(np.int64),
+                              starts[on], counts[on], place_keys(ids, starts[on]).view(np.int64)))
+            return dict(zip(("id", "version", "gram", "body", "start", "count", "key"), map(np.concatenate, zip(*parts))))
+        return work
+
+    return map_slices(docs, "id long, version int, gram long, body long, start int, count int, key long", make)
 
 
-def suffix_hashes(runs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The last digit of every suffix in ``runs`` (id, version, start, count)."""
+def suffix_hashes(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """The last digit of every suffix in the runs whose place may be in the bitmap ``wanted``.
+
+    A few other runs pass as well; what they add is as true of the texts as the rest.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
     def make():
         def work(batch: pa.RecordBatch) -> dict:
             parts = []
-            for i, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            for i, text, version in zip(*(c.to_pylist() for c in batch.columns)):
                 text = HashedText(text)
-                version = text.version()
-                at = [np.arange(r["start"], r["start"] + r["count"]) for r in runs if r["version"] == version]
-                if at:
-                    at = np.concatenate(at)
-                    parts.append((np.full(len(at), i), np.full(len(at), version), text.hashes(at, at + LENGTH), at))
-            if not parts:
-                return None
-            ids, versions, hashes, starts = (np.concatenate(x) for x in zip(*parts))
-            return {"id": ids, "version": versions, "suffix": hashes.view(np.int64), "start": starts}
+                _, _, starts, counts = text.runs()
+                on = may_hold(shared.value, place_keys(np.full(len(starts), i, np.int64), starts))
+                at = np.flatnonzero(np.repeat(on, counts))
+                parts.append((np.full(len(at), i, np.int64), np.full(len(at), version),
+                              text.hashes(at, at + LENGTH).view(np.int64), at))
+            return dict(zip(("id", "version", "suffix", "start"), map(np.concatenate, zip(*parts))))
         return work
 
-    by_id = runs.groupBy("id").agg(F.collect_list(F.struct("version", "start", "count")).alias("runs"))
-    return map_slices(docs.join(by_id, "id").select("id", "text", "runs"),
-                      "id long, version int, suffix long, start int", make)
+    return map_slices(docs, "id long, version int, suffix long, start int", make)
 
 
 def without(raw: bytes, spans: list[tuple[int, int]], characters: bool) -> tuple[bytes, list[dict]]:
@@ -147,46 +174,62 @@ def remove_repeats(docs: DataFrame, keep: list[str] | None = None, characters: b
     rows that agree in id and text are one document and lose the same bytes. Other columns
     are not read. With ``characters``, no character is cut, so ``kept`` is valid UTF-8.
     """
-    checkpoint_root(docs.sparkSession)
     keep = keep or []
     kept_columns = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     whole_rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"),
-                             F.col("text").alias("_text"), *keep)
-    docs = whole_rows.select(F.col("_id").alias("id"), F.col("_text").alias("text"))
-    grams = text_runs(docs, True).groupBy("gram").agg(F.sum("times").alias("times")).filter("times > 1").select("gram")
-    runs = text_runs(docs, False).join(grams, "gram").checkpoint()
-
-    bodies = runs.groupBy("gram", "body").agg(F.min(F.struct("id", "start"))["id"].alias("first_id"),
-                                              F.min(F.struct("id", "start"))["start"].alias("first_start")).checkpoint()
-    first = (F.col("id") == F.col("first_id")) & (F.col("start") == F.col("first_start"))
-    judged = runs.join(bodies, ["gram", "body"])
-    whole = judged.filter(~first).select("id", "version", "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))
+                             F.col("text").alias("_text"), text_version(F.col("text")).alias("_version"), *keep)
+    docs = whole_rows.select(F.col("_id").alias("id"), F.col("_text").alias("text"), F.col("_version").alias("version"))
+    copies = stored(later_copies(docs), "copies")
+    # Copies are short rows of ids; beyond this many they are moved instead.
+    docs = docs.join(F.broadcast(copies) if copies.count() <= MOST_SENT else copies, ["id", "version"], "left_anti").select(
+        "id", "text", "version")
+    grams = first_digits(docs).groupBy("gram").agg(F.sum("times").alias("times")).filter("times > 1").select("gram")
+    grams = stored(grams, "repeated-digits")
+    runs = stored(text_runs(docs, key_bitmap(grams, F.col("gram"))).join(grams, "gram"), "repeated-runs")
+
+    bodies = runs.groupBy("gram", "body").agg(F.min(F.struct("id", "start")).alias("first"))
+    judged = runs.join(bodies, ["gram", "body"]).withColumn("later", F.struct("id", "start") != F.col("first"))
+    whole = judged.filter("later").select("id", "version", "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))
 
     several = bodies.groupBy("gram").count().filter("count > 1").select("gram")
-    open_runs = judged.filter(first).join(several, "gram").select("id", "version", "start", "count")
-    suffixes = suffix_hashes(open_runs, docs).checkpoint()
-    earliest = suffixes.groupBy("suffix").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("times"))
-    later = suffixes.join(earliest.filter("times > 1"), "suffix").filter(F.struct("id", "start") != F.col("first"))
-    spans = whole.union(later.select("id", "version", "start", F.col("start") + LENGTH))
-    by_id = spans.groupBy("id").agg(F.collect_list(F.struct("version", "start", "end")).alias("spans"))
+    suffixes = suffix_hashes(docs, key_bitmap(judged.filter("NOT later").join(several, "gram"), F.col("key")))
+    first = F.min(F.struct("id", "start")).over(Window.partitionBy("suffix"))
+    later = suffixes.withColumn("first", first).filter(F.struct("id", "start") != F.col("first"))
+    all_spans = whole.union(later.select("id", "version", "start", F.col("start") + LENGTH)).union(
+        copies.select("id", "version", F.lit(0), "size"))
+    spans = stored(all_spans.groupBy("id").agg(F.collect_list(F.struct("version", "start", "end")).alias("spans")), "repeated-spans")
+
+    # Documents that lose nothing need not be moved to meet their spans.
+    touched = docs.sparkSession.sparkContext.broadcast(key_bitmap(spans, F.xxhash64("id")))
+    schema = f"doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary{kept_columns}"
 
     def make():
         def work(batch: pa.RecordBatch) -> dict:
             out = {"doc_id": [None if i == NO_ID else i for i in batch.column(0).to_pylist()],
                    "n_bytes": [], "removed": [], "kept": []}
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for text, spans, version in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                 raw, removed = (text or "").encode("utf-8"), []
                 kept = raw
                 if spans:
-                    version = HashedText(text).version()
                     kept, removed = without(raw, [(s["start"], s["end"]) for s in spans if s["version"] == version], characters)
                 for name, value in (("n_bytes", len(raw)), ("removed", removed), ("kept", kept)):
                     out[name].append(value)
-            return out | {f"kept {c}": batch.column(3 + i) for i, c in enumerate(keep)}
+            return out | {f"kept {c}": batch.column(4 + i) for i, c in enumerate(keep)}
         return work
 
-    return map_slices(whole_rows.join(by_id, F.col("_id") == F.col("id"), "left").select("_id", "_text", "spans", *keep),
-                      f"doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary{kept_columns}", make)
+    def part(moved: bool):
+        def make():
+            def work(batch: pa.RecordBatch) -> dict:
+                keys = batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64)
+                return dict(enumerate(batch.filter(pa.array(may_hold(touched.value, keys) == moved)).columns))
+            return work
+        columns = whole_rows.withColumn("_key", F.xxhash64("_id")).select("_id", "_text", "_key", "_version", *keep)
+        return map_slices(columns, f"_id long, _text string, _key long, _version int{kept_columns}", make)
+
+    moved = part(True).join(spans, F.col("_id") == F.col("id"), "left")
+    still = part(False).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    rows = moved.select("_id", "_text", "spans", "_version", *keep).union(still.select("_id", "_text", "spans", "_version", *keep))
+    return map_slices(rows, schema, make)
 
 
 def document_repeats(docs: DataFrame) -> DataFrame:
