@@ -80,9 +80,7 @@ def later_copies(docs: DataFrame) -> DataFrame:
     return hashed.join(first, ["h", "g", "size"]).filter("id > first").select("id", "version", "size").distinct()
 
 
-def place_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash of (document, first suffix) for each run."""
-    return mixed(mixed(ids.astype(np.int64).view(np.uint64)) + starts.astype(np.uint64))
+STRIDE = 0x61C88647  # sets the keys of one document's runs apart
 
 
 def first_digits(docs: DataFrame) -> DataFrame:
@@ -98,23 +96,23 @@ def first_digits(docs: DataFrame) -> DataFrame:
 
 
 def text_runs(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """The runs whose first digit may be in the bitmap ``wanted``, with a key of their place."""
+    """The runs whose first digit may be in the bitmap ``wanted``."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def make():
         def work(batch: pa.RecordBatch) -> dict:
             parts = []
-            for i, text, version in zip(*(c.to_pylist() for c in batch.columns)):
+            for i, text, version, mark in zip(*(c.to_pylist() for c in batch.columns)):
                 text = HashedText(text)
                 grams, bodies, starts, counts = text.runs()
                 on = may_hold(shared.value, grams)
                 ids = np.full(int(on.sum()), i, np.int64)
                 parts.append((ids, np.full(len(ids), version), grams[on].view(np.int64), bodies[on].view(np.int64),
-                              starts[on], counts[on], place_keys(ids, starts[on]).view(np.int64)))
-            return dict(zip(("id", "version", "gram", "body", "start", "count", "key"), map(np.concatenate, zip(*parts))))
+                              starts[on], counts[on]))
+            return dict(zip(("id", "version", "gram", "body", "start", "count"), map(np.concatenate, zip(*parts))))
         return work
 
-    return map_slices(docs, "id long, version int, gram long, body long, start int, count int, key long", make)
+    return map_slices(docs, "id long, version int, gram long, body long, start int, count int", make)
 
 
 def suffix_hashes(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -127,10 +125,10 @@ def suffix_hashes(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     def make():
         def work(batch: pa.RecordBatch) -> dict:
             parts = []
-            for i, text, version in zip(*(c.to_pylist() for c in batch.columns)):
+            for i, text, version, mark in zip(*(c.to_pylist() for c in batch.columns)):
                 text = HashedText(text)
                 _, _, starts, counts = text.runs()
-                on = may_hold(shared.value, place_keys(np.full(len(starts), i, np.int64), starts))
+                on = may_hold(shared.value, (starts * STRIDE ^ mark).view(np.uint64))
                 at = np.flatnonzero(np.repeat(on, counts))
                 parts.append((np.full(len(at), i, np.int64), np.full(len(at), version),
                               text.hashes(at, at + LENGTH).view(np.int64), at))
@@ -182,7 +180,7 @@ def remove_repeats(docs: DataFrame, keep: list[str] | None = None, characters: b
     copies = stored(later_copies(docs), "copies")
     # Copies are short rows of ids; beyond this many they are moved instead.
     docs = docs.join(F.broadcast(copies) if copies.count() <= MOST_SENT else copies, ["id", "version"], "left_anti").select(
-        "id", "text", "version")
+        "id", "text", "version", F.xxhash64("id").alias("mark"))
     grams = first_digits(docs).groupBy("gram").agg(F.sum("times").alias("times")).filter("times > 1").select("gram")
     grams = stored(grams, "repeated-digits")
     runs = stored(text_runs(docs, key_bitmap(grams, F.col("gram"))).join(grams, "gram"), "repeated-runs")
@@ -192,7 +190,8 @@ def remove_repeats(docs: DataFrame, keep: list[str] | None = None, characters: b
     whole = judged.filter("later").select("id", "version", "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))
 
     several = bodies.groupBy("gram").count().filter("count > 1").select("gram")
-    suffixes = suffix_hashes(docs, key_bitmap(judged.filter("NOT later").join(several, "gram"), F.col("key")))
+    suffixes = suffix_hashes(docs, key_bitmap(judged.filter("NOT later").join(several, "gram"),
+                                             F.xxhash64("id").bitwiseXOR(F.col("start").cast("long") * STRIDE)))
     first = F.min(F.struct("id", "start")).over(Window.partitionBy("suffix"))
     later = suffixes.withColumn("first", first).filter(F.struct("id", "start") != F.col("first"))
     all_spans = whole.union(later.select("id", "version", "start", F.col("start") + LENGTH)).union(
