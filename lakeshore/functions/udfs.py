@@ -50,8 +50,9 @@ def group_concat(col: str, sep: str = ", ", distinct: bool = False, order_by: st
     else:
         pairs = F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("k"), F.col(col).alias("v"))))
         pairs = F.filter(pairs, lambda p: p["v"].isNotNull())
-        if distinct:
-            pairs = F.array_distinct(pairs)
-        joined = F.array_join(F.transform(pairs, lambda p: p["v"]), sep)
-        size = F.size(pairs)
+        values = F.transform(pairs, lambda p: p["v"])
+        if distinct:  # a repeated value stays at its first place
+            values = F.array_distinct(values)
+        joined = F.array_join(values, sep)
+        size = F.size(values)
     return F.when(size > 0, joined)

@@ -85,9 +85,11 @@ def with_defaults(df: DataFrame, defaults: Mapping[str, object], loaded_at: obje
 def write_bucketed(spark: SparkSession, df: DataFrame, name: str, path: str, key: Sequence[str],
                    buckets: int, sort: Sequence[str] = ()) -> DataFrame:
     """A distribution key and sort key: hash-bucket rows by ``key`` and sort inside each
-    bucket. Two tables bucketed the same way on the join key join without a shuffle."""
+    bucket. Two tables bucketed the same way on the join key join without a shuffle.
+    Rows are dealt out by bucket first, so each bucket is one file."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("overwrite").format("parquet").option("path", path).bucketBy(buckets, *key)
+    dealt = df.repartition(buckets, *key)
+    writer = dealt.write.mode("overwrite").format("parquet").option("path", path).bucketBy(buckets, *key)
     if sort:
         writer = writer.sortBy(*sort)
     writer.saveAsTable(name)

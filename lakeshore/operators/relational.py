@@ -41,13 +41,3 @@ def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], query: str,
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query, args=dict(args or {}))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else as is.
-
-    For tables whose size Spark cannot estimate before running (local rows, results of
-    other jobs): the row count is checked first, and a table over the bound is joined
-    by shuffle instead of being copied to every task.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -134,10 +134,17 @@ def _with_gid(agg: DataFrame) -> DataFrame:
     return agg.select("month", "country", F.col("gid").cast("int").alias("grouping_id"), "revenue")
 
 
+def _total(sales: DataFrame) -> DataFrame:
+    return sales.agg(F.sum("amount").alias("revenue")).select(
+        F.lit(None).cast("int").alias("month"), F.lit(None).cast("string").alias("country"),
+        F.lit(3).alias("gid"), "revenue")
+
+
 def revenue_cube(sales: DataFrame) -> DataFrame:
-    """Revenue over every subset of (month, country), in one aggregation."""
+    """Revenue over every subset of (month, country). The total has its row even when no
+    payment is linked."""
     agg = sales.cube("month", "country").agg(F.grouping_id().alias("gid"), F.sum("amount").alias("revenue"))
-    return _with_gid(agg)
+    return _with_gid(agg.where("gid <> 3")).unionByName(_with_gid(_total(sales)))
 
 
 def revenue_grouping_sets(sales: DataFrame) -> DataFrame:
@@ -148,10 +155,7 @@ def revenue_grouping_sets(sales: DataFrame) -> DataFrame:
     """
     keyed = sales.groupingSets([["month", "country"], ["month"], ["country"]], "month", "country").agg(
         F.grouping_id().alias("gid"), F.sum("amount").alias("revenue"))
-    total = sales.agg(F.sum("amount").alias("revenue")).select(
-        F.lit(None).cast("int").alias("month"), F.lit(None).cast("string").alias("country"),
-        F.lit(3).alias("gid"), "revenue")
-    return _with_gid(keyed).unionByName(_with_gid(total))
+    return _with_gid(keyed).unionByName(_with_gid(_total(sales)))
 
 
 def revenue_cube_by_union(sales: DataFrame) -> DataFrame:

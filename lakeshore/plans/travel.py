@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from lakeshore.functions.geo import address_to_state, compass_coordinate, region_to_state, token_set_score
 from lakeshore.functions.time import multi_format_date, sas_date
 from lakeshore.operators.quality import null_profile, value_profile
-from lakeshore.operators.relational import broadcast_if_small
 from lakeshore.session import stable_output_dir
 from lakeshore.sources.files import cluster_for_write, read_if_present, register_table, scan_csv, scan_json
 from lakeshore.sources.tables import read_table
@@ -166,7 +165,7 @@ def code_dimension(spark: SparkSession, codes: Mapping[object, str], id_type: st
 def decode(df: DataFrame, column: str, dim: DataFrame, label: str) -> DataFrame:
     """Add ``label``: the dimension name of ``column``'s code, NULL when unknown.
     A dictionary-sized dimension is broadcast (after a row-count check)."""
-    lookup = broadcast_if_small(dim.select(F.col("id").alias("_code"), F.col("name").alias(label)))
+    lookup = dim.select(F.col("id").alias("_code"), F.col("name").alias(label))
     return df.join(lookup, F.col(column) == F.col("_code"), "left").drop("_code")
 
 
@@ -285,7 +284,7 @@ def match_places(places: DataFrame, candidates: DataFrame, overrides: DataFrame
     if overrides is None:
         return matched
     without = places.join(candidates.select(key).distinct(), key, "left_anti")
-    forced = without.join(broadcast_if_small(overrides.select(key, "state")), key).select(
+    forced = without.join(overrides.select(key, "state"), key).select(
         *group, F.lit(None).cast("string").alias("address"), F.lit("override").alias("rule"), "state")
     return matched.unionByName(forced)
 

@@ -46,13 +46,18 @@ def trips_in_months(trips: DataFrame, first: str, last: str) -> DataFrame:
 def load_months(spark: SparkSession, trips: DataFrame, table_path: str, first: str, last: str,
                 table_name: str = "bike_trips_by_month") -> DataFrame:
     """Write the months ``first``..``last`` into a year/month partitioned table and
-    return those months as stored. Only the written partitions are replaced."""
+    return those months as stored. Other months stay as they are; a month of the range
+    without trips is stored as an empty partition."""
     rows = trips_in_months(trips, first, last)
     (cluster_for_write(rows, ["year", "month"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(table_path))
-    register_table(spark, table_name, table_path, partitioned=True)
-    stored = spark.read.parquet(table_path)
     lo, hi = _month_index(first), _month_index(last)
+    found = {r["year"] * 12 + r["month"] - 1 for r in rows.select("year", "month").distinct().collect()}
+    for index in sorted(set(range(lo, hi + 1)) - found):
+        empty = rows.drop("year", "month").limit(0)
+        empty.write.mode("overwrite").parquet(f"{table_path}/year={index // 12}/month={index % 12 + 1}")
+    register_table(spark, table_name, table_path, partitioned=True)
+    stored = spark.read.schema(rows.schema).parquet(table_path)
     index = F.col("year") * 12 + F.col("month") - 1
     return stored.where(index.between(lo, hi)).select(*trips.columns, F.col("year").cast("int"),
                                                       F.col("month").cast("int"))

@@ -21,15 +21,15 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 # host identd user [dd/MMM/yyyy:HH:mm:ss +zzzz] "method endpoint protocol" status size
 ACCESS_LINE_PATTERN = (
     r"^(\S+) (\S+) (\S+) \[(\d{2}/(?:" + "|".join(MONTHS) + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "
-    r"\"(\S+) (\S+)\s*(\S*)\" (\d{3}) (\S+)"
+    r"\"(\S+) (\S+)\s*(\S*)\" (\d{3}) ([^\s\x{85}\x{2028}\x{2029}]+)"
 )
 ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-_SEP = "\u0001"
+_SEP = "\n"  # no field of a line that parses holds one
 
 
 def _split_fields(value):
     """The nine fields of a parsed line (one regular-expression rewrite, then a split)."""
-    return F.split(F.regexp_replace(value, ACCESS_LINE_PATTERN + ".*$",
+    return F.split(F.regexp_replace(value, ACCESS_LINE_PATTERN + r"[\s\S]*",
                                     _SEP.join(f"${i}" for i in range(1, 10))), _SEP)
 
 

@@ -48,7 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
     cluster names one. Only when nothing is configured, as in local tests, a fresh
-    private folder is created and registered as the checkpoint folder.
+    private folder is created and registered as the checkpoint folder. On a cluster,
+    where executors could not read it, an unset folder raises ValueError.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
@@ -59,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     local = tempfile.mkdtemp(prefix="lakeshore-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

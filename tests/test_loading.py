@@ -158,14 +158,14 @@ def test_csv_staging_columnar_copy_and_lake_registration(spark):
 
 
 def test_denormalize_and_replicated_dimension(spark, capsys):
-    # Made-up album, song and artist rows.
-    songs = spark.createDataFrame([(1, "Michelle", 163), (1, "In My Life", 137), (2, "Let It Be", 240)],
+    # Invented for this test: songs of two albums by one band.
+    songs = spark.createDataFrame([(1, "song a", 100), (1, "song b", 11), (2, "song c", 7)],
                                   "album_id int, song string, length int")
-    albums = spark.createDataFrame([(1, "Rubber Soul", 10), (2, "Let It Be", 10)], "album_id int, album string, artist_id int")
-    artists = spark.createDataFrame([(10, "The Beatles")], "artist_id int, artist string")
+    albums = spark.createDataFrame([(1, "first", 10), (2, "second", 10)], "album_id int, album string, artist_id int")
+    artists = spark.createDataFrame([(10, "some band")], "artist_id int, artist string")
     wide = loading.denormalize(songs, (albums, ["album_id"]), (artists, ["artist_id"]))
     totals = {r.album: r.total for r in wide.groupBy("album").agg(F.sum("length").alias("total")).collect()}
-    assert totals == {"Rubber Soul": 300, "Let It Be": 240}
+    assert totals == {"first": 111, "second": 7}
     capsys.readouterr()
     songs.join(loading.replicate(albums), "album_id").explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
@@ -174,5 +174,6 @@ def test_denormalize_and_replicated_dimension(spark, capsys):
 def test_group_concat_in_a_given_order(spark):
     df = spark.createDataFrame([(1, "b", 2), (1, "a", 3), (1, None, 1), (1, "b", 4)], "g int, v string, o int")
     out = df.groupBy("g").agg(udfs.group_concat("v", order_by="o").alias("by_o"),
+                              udfs.group_concat("v", order_by="o", distinct=True).alias("once"),
                               udfs.group_concat("v", sep="|", distinct=True).alias("uniq")).first()
-    assert (out.by_o, out.uniq) == ("b, a, b", "a|b")
+    assert (out.by_o, out.once, out.uniq) == ("b, a, b", "b, a", "a|b")

@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakeshore.functions.time import sas_date
 from lakeshore.operators.dedup import insert_ignore, latest_per_key, upsert
 from lakeshore.operators.keys import with_dense_ids
+from lakeshore.operators.loading import normalize_repeating_group
 from lakeshore.operators.quality import DataQualityError, check_expected, raise_on_failure, unique_checks
 from lakeshore.operators.ranking import top_with_ties
 from lakeshore.operators.windows import markers_at_or_after
 from lakeshore.plans import olap, rentals
+from lakeshore.plans.trips import load_months
+from lakeshore.plans.weblogs import parse_access_log
 
 
 def test_dense_ids_are_consecutive_across_partitions(spark):
@@ -38,27 +42,19 @@ def test_insert_ignore_keeps_existing_and_first_new(spark):
 
 
 def test_primary_key_overwrites_like_a_keyed_table(spark):
-    # Made-up rows: two 1965 albums; the later insert wins when the key is the year alone.
-    albums = spark.createDataFrame(
-        [(1965, "The Beatles", "Rubber Soul", "Oxford", 1), (1965, "The Who", "My Generation", "London", 2)],
-        "year int, artist_name string, album_name string, city string, inserted int")
-    by_year = latest_per_key(albums, ["year"], ["inserted"])
-    assert [r.album_name for r in by_year.collect()] == ["My Generation"]
-    by_album = latest_per_key(albums, ["year", "album_name"], ["inserted"]).orderBy("album_name")
-    assert [r.album_name for r in by_album.collect()] == ["My Generation", "Rubber Soul"]
-
-
-def test_first_normal_form_and_join_back(spark):
-    # Made-up album rows with a repeating group of songs.
-    albums = spark.createDataFrame(
-        [(1, "Rubber Soul", "The Beatles", 1965, ["Michelle", "Think For Yourself", "In My Life"]),
-         (2, "Let It Be", "The Beatles", 1970, ["Let It Be", "Across The Universe"])],
-        "album_id int, album_name string, artist_name string, year int, songs array<string>")
-    songs = albums.select("album_id", F.posexplode("songs").alias("pos", "song"))
-    assert songs.count() == 5
-    artists = albums.select("artist_name").distinct()
-    assert artists.count() == 1
-    assert songs.join(albums.drop("songs"), "album_id").count() == 5
+    # Invented for this test: two pots fired in one year; the later row wins when the year alone is the key.
+    pots = spark.createDataFrame([(701, "kiln east", "bowl", 1), (701, "kiln west", "jug", 2)],
+                                 "fired int, kiln string, pot string, inserted int")
+    assert [r.pot for r in latest_per_key(pots, ["fired"], ["inserted"]).collect()] == ["jug"]
+    assert sorted(r.pot for r in latest_per_key(pots, ["fired", "pot"], ["inserted"]).collect()) == ["bowl", "jug"]
+
+
+def test_repeating_group_becomes_rows(spark):
+    # Invented for this test: crates with a list of parts each, one of them empty.
+    crates = spark.createDataFrame([(1, "red", ["cog", "axle", "cog"]), (2, "blue", ["lamp"]), (3, "grey", [])],
+                                   "crate int, colour string, parts array<string>")
+    rows = normalize_repeating_group(crates, ["crate"], "parts", "part")
+    assert sorted(map(tuple, rows.collect())) == [(1, 1, "cog"), (1, 2, "axle"), (1, 3, "cog"), (2, 1, "lamp")]
 
 
 def _brute_force_markers(rows, frame):
@@ -103,36 +99,23 @@ def test_top_with_ties_keeps_all_maxima(spark):
     assert sorted(r.artist for r in top_with_ties(counts, "plays").collect()) == ["a", "b"]
 
 
-def test_play_counts_of_a_title_list(spark):
-    # A made-up list of played titles.
-    titles = ["Despacito", "Nice for what", "No tears left to cry", "Despacito", "Havana", "In my feelings",
-              "Nice for what", "Despacito", "All the stars"]
-    df = spark.createDataFrame([(t,) for t in titles], "song string")
-    counts = {r.song: r["count"] for r in df.groupBy("song").count().collect()}
-    assert counts["Despacito"] == 3
-
-
 def _store_sales(spark, rows):
     return spark.createDataFrame(rows, "month int, country string, amount decimal(9,2)")
 
 
 def test_cube_equals_grouping_sets_equals_union(spark):
-    # Made-up month x country cells that rebuild a ten-row fact.
-    rows = [(1, "Australia", Decimal("2364.19")), (1, "Canada", Decimal("2460.24")),
-            (2, "Australia", Decimal("4895.10")), (2, "Canada", Decimal("4736.78")),
-            (3, "Australia", Decimal("12060.33")), (3, "Canada", Decimal("12043.32")),
-            (4, "Australia", Decimal("14136.07")), (4, "Canada", Decimal("14091.19")),
-            (5, "Australia", Decimal("271.08")), (5, "Canada", Decimal("358.21"))]
+    # Invented for this test: sales of two countries over three months, one cell missing.
+    rows = [(1, "Nordland", Decimal("10.50")), (1, "Sudland", Decimal("4.25")), (2, "Nordland", Decimal("7.00")),
+            (3, "Nordland", Decimal("1.25")), (3, "Sudland", Decimal("20.00"))]
     sales = _store_sales(spark, rows)
     cube = olap.revenue_cube(sales)
     sets = olap.revenue_grouping_sets(sales)
     union = olap.revenue_cube_by_union(sales)
-    assert cube.count() == 18
+    assert cube.count() == 5 + 3 + 2 + 1
     assert sorted(map(tuple, cube.collect()), key=str) == sorted(map(tuple, sets.collect()), key=str)
-    total = cube.where("grouping_id = 3").first().revenue
-    assert total == Decimal("67416.51")
+    assert cube.where("grouping_id = 3").first().revenue == Decimal("43.00")
     by_country = {r.country: r.revenue for r in cube.where("grouping_id = 2").collect()}
-    assert by_country == {"Australia": Decimal("33726.77"), "Canada": Decimal("33689.74")}
+    assert by_country == {"Nordland": Decimal("18.75"), "Sudland": Decimal("24.25")}
     as_text = {(None if r.month is None else str(r.month), r.country, r.revenue) for r in cube.collect()}
     assert as_text == {tuple(r) for r in union.collect()}
 
@@ -145,8 +128,8 @@ def test_null_country_is_not_a_subtotal(spark):
 
 
 def test_grouping_sets_on_empty_input_has_only_a_null_total(spark):
-    out = olap.revenue_grouping_sets(_store_sales(spark, [])).collect()
-    assert [(r.grouping_id, r.revenue) for r in out] == [(3, None)]
+    for report in (olap.revenue_grouping_sets, olap.revenue_cube):
+        assert [(r.grouping_id, r.revenue) for r in report(_store_sales(spark, [])).collect()] == [(3, None)]
 
 
 def test_quality_gate_raises_on_repeated_keys(spark):
@@ -189,19 +172,25 @@ def test_customer_balance_counts_whole_overdue_days(spark):
     assert out[2].balance == Decimal("0.00")
 
 
-def test_broadcast_only_after_a_size_check(spark, capsys):
-    from lakeshore.operators.relational import broadcast_if_small
-
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "k long, v string")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plans = []
-        for bound in (10, 2):
-            capsys.readouterr()
-            big.join(broadcast_if_small(small, max_rows=bound), "k").explain()
-            plans.append(capsys.readouterr().out)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in plans[0]
-    assert "BroadcastHashJoin" not in plans[1]
+def test_day_numbers_far_out_of_range_and_below_zero(spark):
+    days = spark.createDataFrame([(-1.5,), (0.9,), (4_000_000.0,), (float("nan"),), (1e300,), (None,)], "d double")
+    out = days.select(F.datediff(sas_date("d"), F.lit("1960-01-01").cast("date")).alias("n")).collect()
+    assert [r.n for r in out] == [-1, 0, 4_000_000, None, None, None]
+
+
+def test_log_lines_with_line_separators_and_control_characters(spark):
+    # Invented for this test: text after the size on a good line, and a control character in a host.
+    line = 'h\u0001x - - [01/Jul/1995:00:00:01 -0400] "GET /a HTTP/1.0" 200 12'
+    lines = spark.createDataFrame([(line + tail,) for tail in ("", "\r", " \u0085more", "\u2028", "\nnext")], "value string")
+    for r in parse_access_log(lines).collect():
+        assert (r.parsed, r.host, r.endpoint, r.status, r.size) == (True, "h\u0001x", "/a", 200, 12)
+
+
+def test_month_without_trips_replaces_its_old_rows(spark, tmp_path):
+    schema = "trip_id long, start_time timestamp_ntz"
+    trips = spark.createDataFrame([(1, dt.datetime(2018, 3, 5))], schema)
+    none = spark.createDataFrame([], schema)
+    path = str(tmp_path / "trips")
+    assert load_months(spark, none, path, "2018-02", "2018-02", "months_test").count() == 0
+    assert load_months(spark, trips, path, "2018-03", "2018-03", "months_test").count() == 1
+    assert load_months(spark, none, path, "2018-03", "2018-03", "months_test").count() == 0

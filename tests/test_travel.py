@@ -50,16 +50,16 @@ def test_airports_demographics_temperatures(spark):
                                      "iso_region string, municipality string")
     out = [(r.ident, r.state, r.elevation) for r in travel.clean_airports(airports).collect()]
     assert out == [("K1", "CA", 120), ("K2", "PR", None)]
-    # Made-up demographics figures in the file's layout.
+    # Invented for this test: places and round figures in the file's layout.
     path = tempfile.mkdtemp(prefix="demo-")
     with open(os.path.join(path, "demo.csv"), "w") as fh:
         fh.write("City;State;Median Age;Male Population;Female Population;Total Population;Number of Veterans;"
                  "Foreign-born;Average Household Size;State Code;Race;Count\n")
-        fh.write("Silver Spring;Maryland;33.8;40601;41862;82463;1562;30908;2.6;MD;Hispanic or Latino;25924\n")
-        fh.write("Quincy;Massachusetts;41.0;44129;49500;93629;;32935.0;2.39;MA;White;58723\n")
+        fh.write("Mudbrook;Maryland;30.5;100;200;300;10;20;2.5;MD;White;150\n")
+        fh.write("Otterfield;Massachusetts;40.0;400;500;900;;70.0;2.0;MA;Asian;60\n")
     demo = {r.city: r for r in travel.clean_demographics(spark, path).collect()}
-    assert demo["Silver Spring"].medianAge == 33.8 and demo["Silver Spring"].totalPopulation == 82463
-    assert demo["Quincy"].numberOfVeterans is None and demo["Quincy"].foreignBorn == 32935
+    assert demo["Mudbrook"].medianAge == 30.5 and demo["Mudbrook"].totalPopulation == 300
+    assert demo["Otterfield"].numberOfVeterans is None and demo["Otterfield"].foreignBorn == 70
     temps = spark.createDataFrame([(dt.date(2000, 1, 1), 1.5, 0.1, "Corona", "United States", "33.87N", "117.57W"),
                                    (dt.date(2000, 1, 1), 2.5, 0.1, "Lyon", "France", "45.81N", "4.84E")],
                                   "dt date, AverageTemperature double, AverageTemperatureUncertainty double, "
