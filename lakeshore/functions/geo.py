@@ -68,3 +68,11 @@ def token_set_score(a, b) -> Column:
     t1 = F.trim(F.concat_ws(" ", inter, rest_a))
     t2 = F.trim(F.concat_ws(" ", inter, rest_b))
     return F.greatest(_ratio(inter, t1), _ratio(inter, t2), _ratio(t1, t2)).cast("int")
+
+
+def coordinate_pair(col) -> tuple[Column, Column]:
+    """Longitude and latitude of a text such as ``-71.5, 42.25``; both NULL for any other text."""
+    number = r"([+-]?[0-9]+(?:\.[0-9]+)?)"
+    pattern = rf"\A *{number} *, *{number} *\z"
+    part = lambda i: F.when(_c(col).rlike(pattern), F.regexp_extract(_c(col), pattern, i).try_cast("double"))
+    return part(1), part(2)

@@ -698,3 +698,18 @@ SONG_LISTENERS_SQL = """
 SELECT song, TRY_CAST(userId AS INTEGER) AS user_id, arg_max(firstName || ' ' || lastName, file_name) AS user_name
 FROM listen_events WHERE artist IS NOT NULL AND artist <> '' GROUP BY 1, 2
 """
+
+
+def level_changes(events: DataFrame) -> DataFrame:
+    """Users seen both free and paid, with the UTC time of their first paid play (NULL if
+    they played nothing while paid)."""
+    paid_play = (F.col("page") == "NextSong") & (F.col("level") == "paid")
+    seen = lambda level: F.coalesce(F.max(F.col("level") == level), F.lit(False))
+    users = events.where(F.col("userId") != "").groupBy(F.col("userId").alias("user_id")).agg(
+        seen("free").alias("free"), seen("paid").alias("paid"), F.min(F.when(paid_play, F.col("ts"))).alias("ts"))
+    return users.where("free AND paid").select("user_id", F.timestamp_millis("ts").alias("first_paid_play"))
+
+
+def level_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose level changes between free and paid."""
+    return level_changes(read_table(spark, data_dir, "listen_events"))

@@ -638,3 +638,23 @@ def star_top_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     star = rental_star(*_t(spark, data_dir, "payments", "rentals", "inventory", "films", "renters", "stores"),
                        with_keys=False)
     return star_top_titles(star["fact_sales"], star["dim_movie"])
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def late_returns(rentals: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
+    """Late rentals and their whole overdue days per store and month of return."""
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    over = micros("return_date") - micros("rental_date") - F.col("rental_duration").cast("long") * DAY_MICROS
+    late = (rentals.select("inventory_id", "rental_date", "return_date")
+            .join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+            .join(films.select("film_id", "rental_duration"), "film_id")
+            .withColumn("over", over).where("over > 0"))
+    return late.groupBy("store_id", F.year("return_date").alias("year"), F.month("return_date").alias("month")).agg(
+        F.count("*").alias("late_returns"), F.sum(F.floor(F.col("over") / DAY_MICROS)).alias("overdue_days"))
+
+
+def late_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals returned after the film's allowed days, per store and month."""
+    return late_returns(*(read_table(spark, data_dir, t) for t in ("rentals", "inventory", "films")))

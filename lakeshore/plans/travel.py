@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.functions.geo import address_to_state, compass_coordinate, region_to_state, token_set_score
+from lakeshore.functions.geo import coordinate_pair, address_to_state, compass_coordinate, region_to_state, token_set_score
 from lakeshore.functions.time import multi_format_date, sas_date
 from lakeshore.operators.quality import null_profile, value_profile
 from lakeshore.session import stable_output_dir
@@ -322,3 +322,28 @@ def geography_lists(spark: SparkSession, root: str) -> DataFrame:
                            F.col("city_name").alias("city"))
     joined = states.join(cities, ["_ckey", "state"], "left")
     return joined.select(F.regexp_replace("_cname", "_", " ").alias("country"), "state", "city")
+
+
+def busiest_airlines(arrivals: DataFrame) -> DataFrame:
+    """The airline with the most visitors of each month, every one of them on a tie."""
+    counts = arrivals.where("airline IS NOT NULL").groupBy(
+        F.col("i94yr").try_cast("int").alias("year"), F.col("i94mon").try_cast("int").alias("month"), "airline").agg(
+        F.count_distinct("cicid").alias("visitors"))
+    most = F.max("visitors").over(Window.partitionBy("year", "month"))
+    return counts.withColumn("most", most).where("visitors = most").drop("most")
+
+
+def busiest_airlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airline that brings the most visitors in each month."""
+    return busiest_airlines(read_table(spark, data_dir, "arrivals"))
+
+
+def airport_points(airports: DataFrame) -> DataFrame:
+    """Every airport with the longitude and latitude of its coordinate text."""
+    longitude, latitude = coordinate_pair("coordinates")
+    return airports.select("ident", "iso_country", "iso_region", longitude.alias("longitude"), latitude.alias("latitude"))
+
+
+def airport_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longitude and latitude of every airport."""
+    return airport_points(read_table(spark, data_dir, "airports"))
