@@ -29,14 +29,15 @@ from pyspark.sql import functions as F
 from lakeshore.functions.time import (epoch_ms_to_second, epoch_ms_to_timestamp, time_parts,
                                       weekday_monday0, weekday_sunday0)
 from lakeshore.operators.dedup import latest_per_key
+from lakeshore.operators.loading import replace_table
 from lakeshore.operators.keys import with_dense_ids, with_unique_ids
 from lakeshore.operators.quality import check_expected, check_has_rows, raise_on_failure, table_counts
 from lakeshore.operators.ranking import top_with_ties
 from lakeshore.operators.relational import except_distinct
 from lakeshore.operators.windows import markers_at_or_after
 from lakeshore.session import stable_output_dir
-from lakeshore.sources.files import (CSV_NULL, register_table, write_keyed_table, write_parquet,
-                                     write_quoted_csv, scan_csv)
+from lakeshore.sources.files import (read_quoted_csv, register_table, write_keyed_table, write_parquet,
+                                     write_quoted_csv)
 from lakeshore.sources.tables import read_table
 
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
@@ -128,13 +129,18 @@ def songplays_upsert(events: DataFrame, songs: DataFrame) -> DataFrame:
     return with_dense_ids(fact, "songplay_id").select("songplay_id", *FACT_COLUMNS)
 
 
+def played_at(events: DataFrame) -> Column:
+    """The time of each event: ``ts`` as staged, or read from epoch milliseconds."""
+    return F.col("ts") if dict(events.dtypes)["ts"] == "timestamp" else epoch_ms_to_timestamp("ts")
+
+
 def songplays_warehouse(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays paired with every catalogue row of the same title and artist; distinct
     rows over the eight fact columns; unique (not consecutive) ids."""
     catalogue = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                              "song_id", "artist_id")
     paired = plays(events).join(catalogue, ["song", "artist"], "inner")
-    fact = _fact_select(paired, epoch_ms_to_timestamp("ts"), user_id_int()).distinct()
+    fact = _fact_select(paired, played_at(events), user_id_int()).distinct()
     # Any distinct values will do here, so ids come from each row's partition and
     # position: no extra job, and a retried task numbers its rows within the same range.
     return with_unique_ids(fact, "songplay_id").select("songplay_id", *FACT_COLUMNS)
@@ -142,10 +148,9 @@ def songplays_warehouse(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def songplays_lake(events: DataFrame, songs: DataFrame) -> DataFrame:
     """One row per second in which a matched play starts; the row's columns come from
-    one matched play and one song it matches (the smallest by value)."""
-    catalogue = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
-                             "song_id", "artist_id")
-    paired = plays(events).join(catalogue, ["song", "artist"], "inner")
+    one matched play (the smallest by value) and the smallest song id it matches."""
+    lookup = first_song_match(songs, {"title": "song", "artist_name": "artist"})
+    paired = plays(events).join(lookup, ["song", "artist"], "inner")
     rows = paired.select(epoch_ms_to_second("ts").alias("start_time"), F.col("userId").alias("user_id"),
                          "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
                          F.col("userAgent").alias("user_agent"))
@@ -163,8 +168,7 @@ def songplays_hashed(events: DataFrame, songs: DataFrame, length_scale: int = 0)
                              F.round("duration", length_scale).alias("_len"), "song_id", "artist_id")
     p = plays(events).withColumn("_len", F.round("length", length_scale))
     joined = p.join(catalogue, ["song", "artist", "_len"], "left")
-    start = epoch_ms_to_second("ts")
-    fact = _fact_select(joined, start, user_id_int())
+    fact = _fact_select(joined, F.date_trunc("second", played_at(events)), user_id_int())
     songplay_id = F.md5(F.concat(F.col("session_id").cast("string"),
                                  F.date_format("start_time", "yyyy-MM-dd HH:mm:ss")))
     return fact.select(songplay_id.alias("songplay_id"), *FACT_COLUMNS)
@@ -189,6 +193,15 @@ def _write_all(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     return paths
 
 
+def stage_files(spark: SparkSession, events: DataFrame, songs: DataFrame, root: str,
+                prefix: str) -> tuple[DataFrame, DataFrame]:
+    """Drop, create and fill the catalog's staging tables ``<prefix>staging_events``, with
+    ``ts`` as a timestamp, and ``<prefix>staging_songs``."""
+    typed = events.withColumn("ts", epoch_ms_to_timestamp("ts"))
+    return (replace_table(spark, typed, f"{prefix}staging_events", f"{root}/staging_events"),
+            replace_table(spark, songs, f"{prefix}staging_songs", f"{root}/staging_songs"))
+
+
 def star_upsert(spark: SparkSession, events: DataFrame, songs: DataFrame, root: str) -> DataFrame:
     """Load songs then logs: upsert songs, artists, users and time; return songplays."""
     play_rows = plays(events, known_users_only=True)
@@ -202,9 +215,7 @@ def star_upsert(spark: SparkSession, events: DataFrame, songs: DataFrame, root:
 
 def star_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame, root: str) -> DataFrame:
     """Stage, then fill the star with set-based inserts; return songplays."""
-    staged_events = write_parquet(events, f"{root}/staging_events")
-    staged_songs = write_parquet(songs, f"{root}/staging_songs")
-    ev, so = spark.read.parquet(staged_events), spark.read.parquet(staged_songs)
+    ev, so = stage_files(spark, events, songs, root, "warehouse_")
     fact = songplays_warehouse(ev, so)
     p = plays(ev)
     users = p.select(user_id_int().alias("user_id"), F.col("firstName").alias("first_name"),
@@ -221,7 +232,7 @@ def star_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame, roo
     time_path = f"{root}/time"
     write_parquet(time_dimension(written, weekday_sunday0), time_path)
     register_table(spark, "warehouse_time", time_path)
-    loaded = {f"staging_{n}": spark.read.parquet(p) for n, p in (("events", staged_events), ("songs", staged_songs))}
+    loaded = {"staging_events": ev, "staging_songs": so}
     loaded.update({name: spark.read.parquet(p) for name, p in paths.items()})
     loaded["time"] = spark.read.parquet(time_path)
     for row in table_counts(loaded).collect():
@@ -244,9 +255,8 @@ def star_lake(spark: SparkSession, events: DataFrame, songs: DataFrame, root: st
     tables = {"songs": songs_one, "artists": artists, "users": users, "time": time_rows, "songplays": fact}
     parts = {"songs": song_partitions, "time": ("year", "month"), "songplays": ("year", "month")}
     paths = _write_all(spark, tables, root, parts, prefix="lake_")
-    return spark.read.parquet(paths["songplays"]).select(
-        "start_time", F.col("year").cast("int"), F.col("month").cast("int"), "user_id", "level", "song_id",
-        "artist_id", "session_id", "location", "user_agent")
+    # With its schema declared, a lake without a single matched play reads as empty.
+    return spark.read.schema(fact.schema).parquet(paths["songplays"]).select(fact.columns)
 
 
 # Default gates of the hourly reload: every play has a start time and a session, and
@@ -267,9 +277,7 @@ def star_hourly(spark: SparkSession, events: DataFrame, songs: DataFrame, root:
     """
     if dimension_mode not in ("overwrite", "append"):
         raise ValueError("dimension_mode must be 'overwrite' or 'append'")
-    staged_events = write_parquet(events, f"{root}/staging_events")
-    staged_songs = write_parquet(songs, f"{root}/staging_songs")
-    ev, so = spark.read.parquet(staged_events), spark.read.parquet(staged_songs)
+    ev, so = stage_files(spark, events, songs, root, "hourly_")
     fact_path = write_parquet(songplays_hashed(ev, so), f"{root}/songplays")
     fact = spark.read.parquet(fact_path)
     p = plays(ev)
@@ -282,10 +290,10 @@ def star_hourly(spark: SparkSession, events: DataFrame, songs: DataFrame, root:
                              F.col("artist_longitude").alias("longitude")).distinct(),
         "time": time_dimension(fact.where(F.col("start_time").isNotNull())),
     }
-    spark.read.parquet(fact_path).createOrReplaceTempView("hourly_songplays")
+    register_table(spark, "hourly_songplays", fact_path)
     for name, df in dims.items():
         path = write_parquet(df, f"{root}/{name}", mode=dimension_mode)
-        spark.read.parquet(path).createOrReplaceTempView(f"hourly_{name}")
+        register_table(spark, f"hourly_{name}", path)
     for name in ("songplays", *dims):
         raise_on_failure(check_has_rows(spark.table(f"hourly_{name}"), f"hourly_{name}"))
     check_expected(spark, list(checks))
@@ -333,7 +341,7 @@ def consolidate_event_files(spark: SparkSession, events: DataFrame, path: str) -
     """Events with an artist, eleven columns, as one all-quoted CSV; returns the file read back."""
     rows = events.where(F.col("artist").isNotNull() & (F.col("artist") != "")).select(*CONSOLIDATED_COLUMNS)
     write_quoted_csv(rows, path, single_file=True)
-    return scan_csv(spark, path, CONSOLIDATED_SCHEMA, null_value=CSV_NULL)
+    return read_quoted_csv(spark, path, CONSOLIDATED_SCHEMA)
 
 
 def consolidate_event_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,11 +377,14 @@ def song_listeners(events: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["song", "user_id"], ["file_name"]).drop("file_name")
 
 
-def keyed_lookup(table: DataFrame, key: dict[str, object], clustering: Sequence[str],
-                 prefix: dict[str, object] | None = None) -> DataFrame:
+def keyed_lookup(table: DataFrame, key: dict[str, object], partition_key: Sequence[str],
+                 clustering: Sequence[str], prefix: dict[str, object] | None = None) -> DataFrame:
     """Rows of one partition key, optionally narrowed by a prefix of the clustering
-    columns, in clustering order. Other filter columns are refused, as a
-    query-shaped table only answers the query it was built for."""
+    columns, in clustering order. ``key`` gives a value for each column of the table's
+    ``partition_key``. Other filter columns are refused, as a query-shaped table only
+    answers the query it was built for."""
+    if set(key) != set(partition_key):
+        raise ValueError(f"key must give exactly the columns {list(partition_key)}")
     prefix = prefix or {}
     allowed = list(clustering[:len(prefix)])
     if list(prefix) != allowed:

@@ -5,7 +5,7 @@ price, discount in whole percent and revenue. Dimensions (part, supplier, custom
 nation, region) are small next to it; Spark broadcasts them when their measured
 size allows. Filters on the order date and quantity reach the Parquet scans.
 The SSB "distribution key" comparison maps to co-locating lineorder and its join
-partner by bucketing both on the join key (``bucketed_lineorder``).
+partner by bucketing both on the join key (``ssb_colocated_bucketed_job``).
 """
 
 from __future__ import annotations
@@ -77,15 +77,6 @@ def ssb_colocated(lo: DataFrame, part: DataFrame) -> DataFrame:
     return known.groupBy("order_date").agg(F.sum(F.col("extendedprice") * F.col("discount")).alias("revenue"))
 
 
-def bucketed_lineorder(spark: SparkSession, lo: DataFrame, name: str, path: str, buckets: int = 16) -> DataFrame:
-    """Store lineorder bucketed and sorted by ``partkey`` so joins on it skip the shuffle
-    when the other side is bucketed the same way."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (lo.write.mode("overwrite").format("parquet").option("path", path)
-       .bucketBy(buckets, "partkey").sortBy("partkey").saveAsTable(name))
-    return spark.table(name)
-
-
 def reviews(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Stand-in product reviews: one per order line with a known part."""
     p = part.select(F.col("p_partkey").alias("l_partkey"), F.col("p_name").alias("product_title"))

@@ -70,7 +70,7 @@ def append_to_lake(spark: SparkSession, df: DataFrame, path: str, name: str,
     (partition pruning through a semi-join on their keys), and ``subtract`` compares
     whole rows with NULLs equal, so appending the same extract twice adds nothing.
     """
-    stored = read_if_present(spark, path)
+    stored = read_if_present(spark, path, df.schema)
     fresh = df
     if stored is not None:
         touched = df.select(*partition_by).distinct()

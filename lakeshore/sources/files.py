@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 # --- readers ----------------------------------------------------------------------
@@ -36,10 +37,15 @@ def scan_json(spark: SparkSession, path: str, schema: str, recursive: bool = Tru
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = True,
-             null_value: str | None = None, date_format: str | None = None) -> DataFrame:
-    """Delimited files with a declared schema; doubled quotes inside fields are read back."""
+             null_value: str | None = None, date_format: str | None = None,
+             multi_line: bool = False) -> DataFrame:
+    """Delimited files with a declared schema; doubled quotes inside fields are read back.
+
+    ``multi_line`` allows line breaks inside quoted fields. Each file is then read by one
+    task, while otherwise large files are split.
+    """
     reader = (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower())
-              .option("escape", '"').option("multiLine", "true").option("mode", "PERMISSIVE")
+              .option("escape", '"').option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
@@ -48,11 +54,17 @@ def scan_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", header
     return reader.csv(path)
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write."""
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write.
+
+    With the declared ``schema``, a folder that a failed first write left without files
+    reads as an empty table. Any other error is raised.
+    """
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -97,23 +109,33 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 CSV_NULL = "\\N"
 
 
-def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True, null_value: str = CSV_NULL) -> str:
+def _replace_in_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
+
+
+def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """CSV with a header line, every field quoted and inner quotes doubled.
 
-    An empty string is written ``""`` and NULL as ``null_value`` (``\\N`` by default),
-    so the two stay apart when the file is read back with the same ``null_value``.
+    An empty string is written ``""`` and NULL ``\\N``. A text that looks like the NULL mark
+    gets one more backslash, which ``read_quoted_csv`` takes off again.
 
-    ``single_file`` gives exactly one part file: the upstream stages still run in
-    parallel and one writer task streams the rows out. Set it to False to write
-    one part file per partition.
+    Each partition becomes one file. ``single_file`` gives exactly one: the upstream
+    stages still run in parallel, and one writer task streams the rows out.
     """
-    out = df.repartition(1) if single_file else df
+    out = _replace_in_texts(df.repartition(1) if single_file else df, r"\A(\\+N)\z", r"\\$1")
     (out.write.mode("overwrite").option("header", "true").option("quoteAll", "true")
-        .option("escape", '"').option("emptyValue", '""').option("nullValue", null_value)
+        .option("escape", '"').option("emptyValue", '""').option("nullValue", CSV_NULL)
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
 
+def read_quoted_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that ``write_quoted_csv`` wrote, line breaks inside texts included."""
+    stored = scan_csv(spark, path, schema, null_value=CSV_NULL, multi_line=True)
+    return _replace_in_texts(stored, r"\A\\(\\+N)\z", "$1")
+
+
 def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet",
                    partitioned: bool = False) -> DataFrame:
     """Register files under ``path`` as catalog table ``name`` (replacing an older entry)."""

@@ -5,56 +5,38 @@ handlers under ``trigger(availableNow=True)``: every new file is processed once,
 and the streaming checkpoints let a stopped refresh resume without loss or double
 counting. State lives in three stored tables under one root:
 
-* ``plays``      - one row per play key (user, session, item, ts), partitioned by
-                   event day; a batch rewrites only the days it touches, keeping for
-                   each key the row from the latest file;
-* ``song_match`` - one row per (title, artist): the smallest song id and its artist;
-* ``users``      - one row per user: the attributes of the latest play by ``ts``.
-
-Every merge is an upsert (the same batch merged twice gives the same table), so a
-batch retried after a failure cannot double count. The fact is the stored plays
-joined to the song match at read time, so plays that arrived before their song are
+* ``plays``      - the plays of each batch, one row per play key (user, session, item, ts);
+* ``song_match`` - per batch and (title, artist): the smallest song id and its artist;
+* ``users``      - per batch and user: the attributes of the latest play by ``ts``.
+
+Batches only append; which row of a key counts is settled when a table is read. So a
+write that fails cannot harm what is stored, a batch that runs again adds rows that
+change nothing, and the cost of a batch depends on its own size alone. The fact joins
+the plays to the song match at read time, so plays that arrived before their song are
 matched as soon as the song arrives, and the result always equals a full reload.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.time import epoch_ms_to_timestamp
 from lakeshore.operators.dedup import latest_per_key
-from lakeshore.sources.files import cluster_for_write, read_if_present
+from lakeshore.sources.files import read_if_present
 from lakeshore.sources.schemas import LOG_EVENT_SCHEMA, SONG_FILE_SCHEMA
 
 PLAY_KEY = ["userId", "sessionId", "itemInSession", "ts"]
+USER_ORDER = ["ts", "file_name", "sessionId", "itemInSession"]
+MATCH_SCHEMA = "title STRING, artist_name STRING, song_id STRING, artist_id STRING"
+USER_SCHEMA = ("user_id INT, first_name STRING, last_name STRING, gender STRING, level STRING, "
+               "ts BIGINT, file_name STRING, sessionId INT, itemInSession INT")
 
 
-def merge_partitions(spark: SparkSession, new_rows: DataFrame, table: str, keys: Sequence[str],
-                     order: Sequence[str], partition_col: str, staging: str) -> None:
-    """Upsert ``new_rows`` into a partitioned Parquet table, rewriting only the
-    partitions the batch touches. The merged partitions are written to ``staging``
-    first, so the table is never overwritten by a plan that reads it."""
-    new_rows = new_rows.persist()
-    touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
-    if not touched:
-        new_rows.unpersist()
-        return
-    stored = read_if_present(spark, table)
-    if stored is None:
-        # First load: nothing to merge with, so the table is written directly.
-        (cluster_for_write(latest_per_key(new_rows, keys, order), [partition_col]).write.mode("overwrite")
-            .partitionBy(partition_col).parquet(table))
-        new_rows.unpersist()
-        return
-    stored = stored.where(F.col(partition_col).isin(touched))
-    merged = latest_per_key(stored.select(*new_rows.columns).unionByName(new_rows), keys, order)
-    cluster_for_write(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (cluster_for_write(spark.read.parquet(staging), [partition_col]).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table))
-    new_rows.unpersist()
+def latest_plays(events: DataFrame) -> DataFrame:
+    """Plays of known users, one row per play key: the one from the latest file."""
+    plays = events.where((F.col("userId") != "") & (F.col("page") == "NextSong"))
+    return latest_per_key(plays, PLAY_KEY, ["file_name"])
 
 
 def song_match(songs: DataFrame) -> DataFrame:
@@ -76,12 +58,6 @@ def songplays_fact(plays: DataFrame, match: DataFrame) -> DataFrame:
         F.col("itemInSession").alias("item_in_session"))
 
 
-def replace_small_table(spark: SparkSession, merged: DataFrame, table: str, staging: str) -> None:
-    """Write a merged whole table through ``staging`` and then over ``table``."""
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table)
-
-
 class LogRefresher:
     """Incremental refresh of the listening fact from arriving log and song files."""
 
@@ -95,42 +71,23 @@ class LogRefresher:
         self.files_per_batch = files_per_batch
 
     # -- stored tables ---------------------------------------------------------------
-    @property
-    def plays_path(self) -> str:
-        return f"{self.root}/plays"
-
-    @property
-    def match_path(self) -> str:
-        return f"{self.root}/song_match"
+    def _append(self, rows: DataFrame, table: str) -> None:
+        rows.write.mode("append").parquet(f"{self.root}/{table}")
 
-    @property
-    def users_path(self) -> str:
-        return f"{self.root}/users"
+    def _stored(self, table: str, schema: str) -> DataFrame:
+        stored = read_if_present(self.spark, f"{self.root}/{table}", schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
 
     # -- batch handlers ----------------------------------------------------------------
     def _events_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        plays = batch.where((F.col("userId") != "") & (F.col("page") == "NextSong")).withColumn(
-            "day", F.to_date(epoch_ms_to_timestamp("ts")))
-        merge_partitions(spark, plays, self.plays_path, PLAY_KEY, ["file_name"], "day",
-                         f"{self.root}/_staging/plays")
+        plays = latest_plays(batch)
+        self._append(plays, "plays")
         users = plays.select(F.col("userId").try_cast("int").alias("user_id"), F.col("firstName").alias("first_name"),
-                             F.col("lastName").alias("last_name"), "gender", "level", "ts", "file_name",
-                             "sessionId", "itemInSession").where(F.col("user_id").isNotNull())
-        stored = read_if_present(spark, self.users_path)
-        if stored is not None:
-            users = stored.unionByName(users)
-        latest = latest_per_key(users, ["user_id"], ["ts", "file_name", "sessionId", "itemInSession"])
-        replace_small_table(spark, latest, self.users_path, f"{self.root}/_staging/users")
+                             F.col("lastName").alias("last_name"), "gender", "level", *USER_ORDER)
+        self._append(latest_per_key(users.where(F.col("user_id").isNotNull()), ["user_id"], USER_ORDER), "users")
 
     def _songs_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        songs = batch.select("title", "artist_name", "song_id", "artist_id")
-        stored = read_if_present(spark, self.match_path)
-        if stored is not None:
-            songs = stored.unionByName(songs)
-        match = song_match(songs)
-        replace_small_table(spark, match, self.match_path, f"{self.root}/_staging/song_match")
+        self._append(song_match(batch), "song_match")
 
     def _run(self, directory: str, schema: str, handler, name: str) -> None:
         stream = (self.spark.readStream.schema(schema).format(self.format)
@@ -148,25 +105,17 @@ class LogRefresher:
 
     # -- the fact ----------------------------------------------------------------------
     def songplays(self) -> DataFrame:
-        spark = self.spark
-        plays = read_if_present(spark, self.plays_path)
-        if plays is None:
-            plays = spark.createDataFrame([], LOG_EVENT_SCHEMA)
-        match = read_if_present(spark, self.match_path)
-        if match is None:
-            match = spark.createDataFrame([], "title string, artist_name string, song_id string, artist_id string")
-        return songplays_fact(plays, match)
+        return songplays_fact(latest_plays(self._stored("plays", LOG_EVENT_SCHEMA)),
+                              song_match(self._stored("song_match", MATCH_SCHEMA)))
 
     def users(self) -> DataFrame:
-        return self.spark.read.parquet(self.users_path).select("user_id", "first_name", "last_name", "gender",
-                                                               "level")
+        latest = latest_per_key(self._stored("users", USER_SCHEMA), ["user_id"], USER_ORDER)
+        return latest.select("user_id", "first_name", "last_name", "gender", "level")
 
 
 def full_reload(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The same fact computed in one batch from all files (what a refresh must equal)."""
-    plays = events.where((F.col("userId") != "") & (F.col("page") == "NextSong"))
-    plays = latest_per_key(plays, PLAY_KEY, ["file_name"])
-    return songplays_fact(plays, song_match(songs.select("title", "artist_name", "song_id", "artist_id")))
+    return songplays_fact(latest_plays(events), song_match(songs))
 
 
 REFRESH_NEW_LOG_FILES_SQL = """

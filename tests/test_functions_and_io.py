@@ -10,7 +10,7 @@ from lakeshore.functions.time import (epoch_ms_to_timestamp, multi_format_date,
                                       weekday_monday0, weekday_monday1, weekday_sunday0, weekday_sunday1)
 from lakeshore.plans import travel, trips, weblogs
 from lakeshore.plans.listening import CONSOLIDATED_SCHEMA, consolidate_event_files
-from lakeshore.sources.files import CSV_NULL, scan_csv, write_quoted_csv
+from lakeshore.sources.files import read_quoted_csv, write_quoted_csv
 
 
 def test_epoch_and_weekday_numberings(spark):
@@ -52,13 +52,15 @@ def test_place_matching_rules(spark):
 
 
 def test_quoted_csv_round_trip(spark):
-    # Made-up rows with quotes, commas, blanks, NULLs, edge spaces and non-Latin text.
+    # Made-up rows with quotes, commas, blanks, NULLs, texts like the NULL mark, line breaks,
+    # edge spaces and non-Latin text.
     rows = [('Say "hi", ok', "Zoë", None, 1, " Lee ", 2.5, "free", "Ré, CO", 7, "曲", "26"),
-            ("", "", "M", None, "x", None, "paid", None, 8, "  song  ", "")]
+            ("", "", "M", None, "x", None, "paid", None, 8, "  song  ", ""),
+            ("\\N", "\\\\N", "N", 2, "a\nb", 1.0, "\\N ", "\\", 9, "x\\N", None)]
     df = spark.createDataFrame(rows, CONSOLIDATED_SCHEMA)
     path = tempfile.mkdtemp(prefix="csv-")
-    write_quoted_csv(df, path)
-    back = scan_csv(spark, path, CONSOLIDATED_SCHEMA, null_value=CSV_NULL)
+    write_quoted_csv(df, path, single_file=True)
+    back = read_quoted_csv(spark, path, CONSOLIDATED_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     text = "".join(open(p, encoding="utf-8").read() for p in __import__("glob").glob(f"{path}/part-*.csv"))
     assert text.splitlines()[0].startswith('"artist","firstName"')

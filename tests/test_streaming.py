@@ -3,6 +3,10 @@ repeated plays must give the same fact as a full reload."""
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
 from lakeshore.sources.schemas import LOG_EVENT_SCHEMA, SONG_FILE_SCHEMA
 from lakeshore.streaming.refresh import LogRefresher, full_reload
 
@@ -54,3 +58,36 @@ def test_refresh_in_waves_equals_full_reload(spark):
     again = LogRefresher(spark, events_dir, songs_dir, state, files_per_batch=1).refresh()
     assert again.count() == second.count() == 3
     assert {r.user_id: r.level for r in refresher.users().collect()} == {7: "paid", 9: "free"}
+
+
+class _FailingRefresher(LogRefresher):
+    """Fails at one table: in a task of the write, or right after the write."""
+
+    def __init__(self, *args, table, in_task):
+        super().__init__(*args, files_per_batch=1)
+        self.table, self.in_task = table, in_task
+
+    def _append(self, rows, table):
+        if table == self.table and self.in_task:
+            rows = rows.where(F.assert_true(F.rand() < 0).isNull())
+        super()._append(rows, table)
+        if table == self.table:
+            raise OSError("failure made up for the test")
+
+
+@pytest.mark.parametrize("table", ["plays", "users", "song_match"])
+def test_refresh_recovers_from_failed_writes(spark, table):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    folders = f"{root}/events", f"{root}/songs", f"{root}/state"
+    for day, failures in ((1, [True, False]), (2, [True, False])):
+        _write(spark, [_event("7", day, 0, 1541030400000 + day, "Song A", "Band", "free", f"log/{day}.json")],
+               LOG_EVENT_SCHEMA, folders[0])
+        _write(spark, [_song(f"S{day}", "Song A", "Band", f"song/{day}.json")], SONG_FILE_SCHEMA, folders[1])
+        for in_task in failures:
+            with pytest.raises(StreamingQueryException):
+                _FailingRefresher(spark, *folders, table=table, in_task=in_task).refresh()
+        refresher = LogRefresher(spark, *folders)
+        got = sorted(map(tuple, refresher.refresh().collect()))
+        expected = full_reload(spark.read.parquet(folders[0]), spark.read.parquet(folders[1]))
+        assert len(got) == day and got == sorted(map(tuple, expected.collect()))
+        assert refresher.users().count() == 1
