@@ -105,8 +105,11 @@ def ssb_one_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ssb_two_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``ssb_two_dim`` over the tables under ``data_dir``."""
-    t = load_tables(spark, data_dir, "part", "supplier", "nation", "region")
-    return ssb_two_dim(_lo(spark, data_dir), t["part"], t["supplier"], t["nation"], t["region"])
+    t = load_tables(spark, data_dir, "lineitem", "orders", "part", "supplier", "nation", "region")
+    # Only lines of the category's parts need their order.
+    parts = t["part"].where(F.col("p_type") == "PROMO").select(F.col("p_partkey").alias("l_partkey"))
+    lines = t["lineitem"].join(parts, "l_partkey", "left_semi")
+    return ssb_two_dim(lineorder(lines, t["orders"]), t["part"], t["supplier"], t["nation"], t["region"], "PROMO")
 
 
 def ssb_drill_job(spark: SparkSession, data_dir: str) -> DataFrame:
