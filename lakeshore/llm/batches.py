@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 # text makes a slice of its own.
 SLICE_ROWS = 1000
 SLICE_BYTES = 4_000_000
+BATCH_BYTES, BATCH_DEFAULT = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
 
 
 def slices(batch: pa.RecordBatch, rows: int = SLICE_ROWS, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -29,10 +30,14 @@ def map_slices(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.Recor
 
     ``make`` runs once per task and returns the function, so tables it needs are built
     once. Values may be lists, numpy arrays or Arrow arrays in the order of ``schema``.
+    Each task holds several copies of the batch that Spark sends it, so the session's limit
+    on a batch's bytes is lowered from Spark's default; a limit set by the user stays.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
+    if df.sparkSession.conf.get(BATCH_BYTES) == BATCH_DEFAULT:
+        df.sparkSession.conf.set(BATCH_BYTES, str(2 * SLICE_BYTES))
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

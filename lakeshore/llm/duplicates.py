@@ -6,8 +6,8 @@ band of the signature are candidates; their full sets decide.
 
 Groups of copies can be large, so candidates are not paired each with each. Equal sets are
 one node. In every band's bucket all nodes are compared with one central node. Pairs that
-are still apart afterwards are compared only if the shingles that occur in no other
-candidate leave room for a link.
+are still apart afterwards are compared only if a small sketch of both sets leaves room
+for a link.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from lakeshore.sources.tables import read_table
 # 65 permutations give 130 values in 26 bands of 5. Sets that share four fifths of their
 # shingles agree in no band with a probability of 3 in 100,000.
 PERMUTATIONS, BAND = 65, 5
+CELLS = 1024  # bits of a parity sketch; a much longer comparison would not be compiled
 
 
 def signatures(sets: list[np.ndarray], seed: int = 99) -> np.ndarray:
@@ -91,14 +92,18 @@ def compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                       "a long, b long, shared long, size_a long, size_b long", make)
 
 
-def node_shingles(texts: DataFrame, words: int) -> DataFrame:
+def parity_sketches(texts: DataFrame, words: int) -> DataFrame:
+    """``node, size, parities``: a set's size, and one bit for each of CELLS cells of the
+    hash space that tells whether an odd number of its shingles lie there."""
     def make():
         def work(batch: pa.RecordBatch) -> dict:
             sets = shingle_sets(batch.column(1).to_pylist(), words)
-            return {"node": batch.column(0), "shingles": [s.view(np.int64) for s in sets]}
+            odd = [np.bincount((s >> np.uint64(40) & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS) & 1 for s in sets]
+            return {"node": batch.column(0), "size": [len(s) for s in sets],
+                    "parities": [np.packbits(x.astype(np.uint8)).view(np.int64) for x in odd]}
         return work
 
-    return map_slices(texts.select("node", "text"), "node long, shingles array<long>", make)
+    return map_slices(texts.select("node", "text"), "node long, size long, parities array<long>", make)
 
 
 def alike(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -147,22 +152,20 @@ def pairs_left(members: DataFrame, groups: DataFrame, texts: DataFrame, words: i
 
     ``members`` (node, band, bands) leaves out each bucket's centre, with which all were
     compared. Nodes that meet in several bands are paired in the first of them.
-    A shingle that no other of these nodes has cannot be shared, which bounds what two
-    nodes can have in common and leaves few pairs even in a large group of copies.
+    Cells in which the parities of two sets differ each hold a shingle that only one of
+    them has. Too many such cells rule a link out for certain, which leaves few pairs even
+    in a large group of copies; sets of well over a thousand shingles fill the cells, so
+    more of their pairs are compared in full.
     """
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     members = members.join(bands.filter("low <> high").select("band"), "band").checkpoint()
-    sets = node_shingles(texts.join(members.select("node").distinct(), "node"), words).checkpoint()
-    alone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
-        F.count("*").alias("times"), F.min("node").alias("node")).filter("times = 1")
-    room = sets.select("node", F.size("shingles").alias("size")).join(
-        alone.groupBy("node").agg(F.count("*").alias("alone")), "node", "left").select(
-        "node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("most"))
-    placed = members.join(room.filter(100 * F.col("most") >= percent * F.col("size")), "node")
+    placed = members.join(parity_sketches(texts.join(members.select("node").distinct(), "node"), words), "node")
     x, y = placed.alias("x"), placed.alias("y")
-    could = (F.col("x.component") < F.col("y.component")) & alike(
-        F.least("x.most", "y.most"), F.col("x.size"), F.col("y.size"), percent)
+    both = F.col("x.size") + F.col("y.size")
+    unlike = sum((F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(CELLS // 64)), F.lit(0))
+    sized = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
+    could = (F.col("x.component") < F.col("y.component")) & sized & ((100 + percent) * unlike <= (100 - percent) * both)
     before = F.array_position("x.bands", F.col("x.band")).cast("int") - 1
     first = ~F.arrays_overlap(F.slice("x.bands", F.lit(1), before), F.slice("y.bands", F.lit(1), before))
     return x.join(y, (F.col("x.band") == F.col("y.band")) & could & first).select(
