@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from lakeshore.plans import listening, olap, quality, rentals, ssb, text, travel, trips, weblogs
+from lakeshore.plans import arrival_reports, listening, olap, quality, rentals, ssb, text, travel, trips, weblogs
 
-MODULES = (listening, olap, quality, rentals, ssb, text, travel, trips, weblogs)
+MODULES = (arrival_reports, listening, olap, quality, rentals, ssb, text, travel, trips, weblogs)
 
 
 def jobs() -> dict:

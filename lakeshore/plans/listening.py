@@ -724,3 +724,32 @@ def level_changes(events: DataFrame) -> DataFrame:
 def level_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose level changes between free and paid."""
     return level_changes(read_table(spark, data_dir, "listen_events"))
+
+
+ARTIST_COLUMNS = ["artist_id", "artist_name", "artist_location", "artist_latitude", "artist_longitude"]
+
+
+def normalize_song_catalog(spark: SparkSession, songs: DataFrame, root: str) -> DataFrame:
+    """Split the catalogue into an artist and a song table under ``root`` and join them again.
+
+    Artists are one when all five artist columns agree, NULL agreeing with NULL. Repeated
+    catalogue rows become one song. Raises ValueError unless the join gives back exactly
+    the distinct catalogue rows.
+    """
+    rows = songs.distinct()
+    artists = with_unique_ids(songs.select(ARTIST_COLUMNS).distinct(), "artist_key").select("artist_key", *ARTIST_COLUMNS)
+    artists = replace_table(spark, artists, "catalog_artists", f"{root}/artists")
+    same = [rows[c].eqNullSafe(artists[c]) for c in ARTIST_COLUMNS]
+    own = [c for c in songs.columns if c not in ARTIST_COLUMNS]
+    linked = rows.join(artists, same).select("artist_key", *own)
+    linked = replace_table(spark, with_unique_ids(linked, "song_key"), "catalog_songs", f"{root}/songs")
+    joined = linked.join(artists, "artist_key").select("artist_key", "song_key", *songs.columns)
+    restored = joined.select(songs.columns)
+    if not restored.exceptAll(rows).isEmpty() or not rows.exceptAll(restored).isEmpty():
+        raise ValueError("The artist and song tables do not restore the catalogue.")
+    return joined
+
+
+def normalize_song_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The song catalogue as artist and song tables, joined again."""
+    return normalize_song_catalog(spark, _songs(spark, data_dir), stable_output_dir(spark, "song_catalog", data_dir))

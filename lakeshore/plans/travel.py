@@ -41,7 +41,7 @@ TRAVEL_MODE_CODES = {1: "Air", 2: "Sea", 3: "Land", 9: "Not reported"}
 VISA_CATEGORY_CODES = {1: "Business", 2: "Pleasure", 3: "Student"}
 
 
-def _whole(col: str) -> Column:
+def whole_number(col: str) -> Column:
     """A double code as an integer, fraction dropped; NULL, NaN or out of range give NULL."""
     value = F.col(col)
     return F.when(~F.isnan(value), value.try_cast("int"))
@@ -50,7 +50,7 @@ def _whole(col: str) -> Column:
 def clean_arrivals(raw: DataFrame, drop: Sequence[str] = DROPPED_COLUMNS) -> DataFrame:
     """Typed arrival rows: integer codes, four parsed dates, dropped columns, one row
     per distinct result. No value can fail the job."""
-    typed = {c: _whole(c) for c in INTEGER_CODES}
+    typed = {c: whole_number(c) for c in INTEGER_CODES}
     typed["admnum"] = F.when(~F.isnan("admnum"), F.col("admnum").try_cast("long"))
     typed["arrdate"] = sas_date("arrdate")
     typed["depdate"] = sas_date("depdate")
@@ -171,7 +171,7 @@ def decode(df: DataFrame, column: str, dim: DataFrame, label: str) -> DataFrame:
 
 def code_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per travel mode, decoded against the mode dictionary."""
-    arrivals = read_table(spark, data_dir, "arrivals").select(_whole("i94mode").alias("i94mode"))
+    arrivals = read_table(spark, data_dir, "arrivals").select(whole_number("i94mode").alias("i94mode"))
     counts = arrivals.groupBy("i94mode").agg(F.count(F.lit(1)).alias("arrivals"))
     return decode(counts, "i94mode", code_dimension(spark, TRAVEL_MODE_CODES), "mode_name").select(
         "i94mode", "mode_name", "arrivals")

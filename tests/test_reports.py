@@ -4,7 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lakeshore.plans import listening, rentals, travel
+from lakeshore.plans import arrival_reports, listening, rentals, travel
+from lakeshore.session import new_output_dir
+from lakeshore.sources.schemas import SONG_FILE_SCHEMA
+from tests.conftest import assert_same_rows
 
 
 def test_level_changes(spark):
@@ -36,3 +39,44 @@ def test_airport_points(spark):
                                      "ident string, iso_country string, iso_region string, coordinates string")
     out = {r.ident: (r.longitude, r.latitude) for r in travel.airport_points(airports).collect()}
     assert out == {"0": (-71.5, 42.25), "1": (10.0, 200.5), **{str(i): (None, None) for i in range(2, 7)}}
+
+
+ARRIVALS = ("cicid double, i94cit double, i94res double, i94port string, i94addr string, i94mode double, i94visa double, "
+            "arrdate double, depdate double, visatype string, gender string, biryear double")
+
+
+def test_decoded_arrivals_keep_every_row(spark):
+    nan = float("nan")
+    # Codes and labels are invented for this test.
+    codes = spark.createDataFrame([(1, "country", "7", "OLD"), (2, "country", "7", " NEW"), (3, "port", "AAA", "A, B"), (4, "state", "AAA", "no")],
+                                  "code_id long, dictionary string, code string, label string")
+    rows = [(1.0, 7.9, nan, "AAA", "AAA", 9.0, 2.0), (1.0, 7.9, nan, "AAA", "AAA", 9.0, 2.0), (2.0, None, 7.0, "aaa", None, 5.0, nan)]
+    arrivals = spark.createDataFrame([(*r, 0.0, None, "B1", None, None) for r in rows], ARRIVALS)
+    out = arrival_reports.decode_arrivals(arrivals, codes).select("citizenship", "residence", "port", "state", "mode", "visa_category")
+    first = (" NEW", None, "A, B", "no", "Not reported", "Pleasure")
+    assert sorted(map(tuple, out.collect()), key=str) == [first, first, (None, " NEW", None, None, None, None)]
+
+
+def test_arrival_statistics_by_hand(spark):
+    # Days 0, 1 and 31 after 1960-01-01 hold 1, 2 and 3 people; person 6 is listed twice.
+    rows = [(float(i), day, 1.0 if i < 4 else 3.0) for i, day in enumerate((0.5, 1.0, 1.0, 31.0, 31.0, 31.0), 1)]
+    arrivals = spark.createDataFrame([(i, None, None, "P", None, mode, 1.0, day, None, "B1", None, float("nan")) for i, day, mode in rows + rows[-1:]],
+                                     ARRIVALS)
+    out = {(r.dimension, r.value): tuple(r)[2:] for r in arrival_reports.arrival_statistics(arrivals).collect()}
+    assert set(out) == {("port", "P"), ("airport", "P"), ("visa_type", "B1")}
+    assert out["port", "P"] == (2.0, 2.0, 1.0, 1, 3, 3, 3, 6, 6)
+    assert out["airport", "P"][:2] == (1.5, 1.5)
+
+
+def test_migration_matches_sql(spark, sf_mid):
+    assert_same_rows(arrival_reports.migration_by_country_job(spark, sf_mid), sf_mid, arrival_reports.MIGRATION_BY_COUNTRY_SQL)
+
+
+def test_catalogue_splits_and_joins_again(spark):
+    # Invented songs: one artist id with two places, and one row twice.
+    rows = [("s1", 1, "a", None, None, "X", "n", "t", 1.0, 0, "f"), ("s2", 1, "a", None, None, "X", "n", "t", 1.0, 0, "g"),
+            ("s3", 1, "a", None, None, "Y", "n", None, 1.0, 0, "h"), ("s3", 1, "a", None, None, "Y", "n", None, 1.0, 0, "h")]
+    songs = spark.createDataFrame(rows, SONG_FILE_SCHEMA)
+    out = {r.song_id: r for r in listening.normalize_song_catalog(spark, songs, new_output_dir(spark, "catalogue")).collect()}
+    assert len(out) == 3 and len({r.song_key for r in out.values()}) == 3
+    assert out["s1"].artist_key == out["s2"].artist_key != out["s3"].artist_key
