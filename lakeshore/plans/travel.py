@@ -250,13 +250,17 @@ def expand_abbreviations(col: Column, table: Mapping[str, str] = ADDRESS_ABBREVI
 
 
 def geocode_candidates(spark: SparkSession, path: str, key_name: str = "City") -> DataFrame:
-    """Saved geocoder responses, one JSON document per place named ``<place>.json``:
-    one row per candidate address with its position in the response."""
+    """Candidate addresses of saved geocoder responses, one JSON document per place named
+    ``<place>.json``."""
     docs = scan_json(spark, path, "results ARRAY<STRUCT<formatted_address: STRING>>, status STRING",
                      multi_line=True, with_file_name="_file")
-    name = F.regexp_extract(F.url_decode(F.regexp_extract("_file", r"([^/]+)\.json$", 1)), r"^(.*)$", 1)
-    return docs.select(F.regexp_replace(name, "_", " ").alias(key_name),
-                       F.posexplode("results").alias("position", "r")).select(
+    name = F.url_decode(F.regexp_extract("_file", r"([^/]+)\.json$", 1))
+    return candidate_addresses(docs.withColumn(key_name, F.regexp_replace(name, "_", " ")), key_name)
+
+
+def candidate_addresses(responses: DataFrame, key_name: str = "City") -> DataFrame:
+    """One row per address in ``results``, with its position in the response."""
+    return responses.select(key_name, F.posexplode("results").alias("position", "r")).select(
         key_name, "position", F.col("r.formatted_address").alias("address"))
 
 
@@ -308,17 +312,22 @@ def enrich_temperatures(readings: DataFrame, matched: DataFrame) -> DataFrame:
 
 def geography_lists(spark: SparkSession, root: str) -> DataFrame:
     """Flatten ``<Country>_states.json`` (arrays of ``state_name``) and
-    ``<Country>/<State>_cities.json`` (arrays of ``city_name``) into
-    (country, state, city). States without a city file keep a NULL city."""
+    ``<Country>/<State>_cities.json`` (arrays of ``city_name``) under ``root``."""
     states = scan_json(spark, f"{root}/*_states.json", "state_name STRING", recursive=False,
-                       multi_line=True, with_file_name="_file")
-    country = F.regexp_extract("_file", r"([^/]+)_states\.json$", 1)
-    states = states.select(F.regexp_replace(F.url_decode(country), r"_\(.*\)$", "").alias("_ckey"),
-                           F.url_decode(country).alias("_cname"), F.col("state_name").alias("state"))
+                       multi_line=True, with_file_name="file")
     cities = scan_json(spark, f"{root}/*/*_cities.json", "city_name STRING", recursive=False,
-                       multi_line=True, with_file_name="_file")
-    cities = cities.select(F.url_decode(F.regexp_extract("_file", r"([^/]+)/[^/]+_cities\.json$", 1)).alias("_ckey"),
-                           F.url_decode(F.regexp_extract("_file", r"([^/]+)_cities\.json$", 1)).alias("state"),
+                       multi_line=True, with_file_name="file")
+    return flatten_geography(states, cities)
+
+
+def flatten_geography(states: DataFrame, cities: DataFrame) -> DataFrame:
+    """(country, state, city) from the entries of the list files, each with the path of its
+    ``file``. States without a city file keep a NULL city."""
+    country = F.url_decode(F.regexp_extract("file", r"([^/]+)_states\.json$", 1))
+    states = states.select(F.regexp_replace(country, r"_\(.*\)$", "").alias("_ckey"), country.alias("_cname"),
+                           F.col("state_name").alias("state"))
+    cities = cities.select(F.url_decode(F.regexp_extract("file", r"([^/]+)/[^/]+_cities\.json$", 1)).alias("_ckey"),
+                           F.url_decode(F.regexp_extract("file", r"([^/]+)_cities\.json$", 1)).alias("state"),
                            F.col("city_name").alias("city"))
     joined = states.join(cities, ["_ckey", "state"], "left")
     return joined.select(F.regexp_replace("_cname", "_", " ").alias("country"), "state", "city")
