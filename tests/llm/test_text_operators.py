@@ -1,6 +1,7 @@
 """Text operators on small rows, against brute force, a library's answer or an exact round trip."""
 
 import hashlib
+from pathlib import Path
 import random
 import re
 from itertools import chain
@@ -110,6 +111,20 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.line, r.licence) for r in found) == [(0, 1, "MIT"), (1, 0, "CC-BY-NC-4.0")]
 
 
+def test_licence_texts_and_notices_inside_lines(spark):
+    full = {k: (Path(licences.__file__).parent / "licence_texts" / f"{k}.txt").read_text() for k in ("MIT", "BSD-2-Clause", "GPL-3.0")}
+    mit = full["MIT"].replace("AUTHORS", "WRITERS")
+    texts = ["Copyright 2024 Acme Inc. All rights reserved.", "Some words on the matter.\nIt works. Released under the MIT\nLicense.",
+             f"A title\n{mit}\n{mit}", full["BSD-2-Clause"], "Intro " + " ".join(full["GPL-3.0"].split()) + " and more",
+             "All rights reserved.\nAll rights reserved."]
+    found = licences.scan_licences(documents(spark, texts)).collect()
+    second = 2 + mit.count("\n")
+    assert sorted((r.doc_id, r.line, r.licence) for r in found) == [
+        (0, 0, "All rights reserved"), (1, 1, "MIT"), (2, 1, "MIT"), (2, second, "MIT"), (3, 0, "BSD-2-Clause"), (4, 0, "GPL-3.0"),
+        (5, 0, "All rights reserved"), (5, 1, "All rights reserved")]
+    assert next(r.notice for r in found if r.doc_id == 1) == "It works. Released under the MIT\nLicense."
+
+
 def test_main_text_of_pages(spark):
     # Invented for this test: a page with everything that does not belong to the article.
     html = ("<html><head><title>t</title><script>if (a < b) c()</script></head><body><nav><a>Home</a></nav>"
