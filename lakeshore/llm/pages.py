@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,27 +29,40 @@ BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|
                     r"breadcrumbs?|sidebar|complementary|header|masthead|footer|contentinfo|cookies?|consent|gdpr|notice|"
                     r"alert|popup|modal|overlay|comments?|respond|replies|disqus|share|sharing|social|related|"
                     r"recommended|newsletter|subscribe|signup|login|search|pagination|pager)(?:$|[\s_-])", re.I)
+# Classes that tell how an element is laid out or what it allows, not what it is.
+STATE = re.compile(r"(?<!\S)(?:has|no|not|with|without|hide|show)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled|allowed|on|off)(?!\S)", re.I)
+ARTICLES = frozenset(("main", "article"))
 HOLDERS = frozenset("body main article section div td".split())
 BLOCKS = HOLDERS | frozenset("html p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption pre "
                              "blockquote figure figcaption address center hr br details summary fieldset".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
+class Line(NamedTuple):
+    text: str
+    tags: int
+    holders: tuple[int, ...]  # numbers of the open holders
+    beside: tuple[int, ...]  # numbers of the open elements that a class, id or role marks as side matter
+    in_article: bool
+
+
 class LineParser(HTMLParser):
-    """Collects (text, number of tags, open holders) of every line outside side matter."""
+    """Collects every line outside the elements that never hold an article's text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[Line] = []
         self.text: list[str] = []
         self.tags = self.opened = 0
         self.stack: list[str] = []
         self.holders: list[tuple[int, int]] = []  # stack depth and number of each open holder
+        self.beside: list[tuple[int, int]] = []  # the same of each open element marked as side matter
         self.skipped = 0  # stack depth at which side matter began, or 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, tuple(n for _, n in self.holders)))
+            self.lines.append(Line(text, self.tags, tuple(n for _, n in self.holders), tuple(n for _, n in self.beside),
+                                   not ARTICLES.isdisjoint(self.stack)))
             self.tags = 0
         self.text = []
 
@@ -61,12 +75,18 @@ class LineParser(HTMLParser):
         self.stack.append(tag)
         if self.skipped:
             return
-        if tag in OUTSIDE or attrs and tag not in ("html", "body") and any(
-                v and (k == "hidden" or k in ("class", "id", "role") and BESIDE.search(v)) for k, v in attrs):
+        if tag in OUTSIDE or tag not in ("html", "body") and any(v and k == "hidden" for k, v in attrs):
             self.end_line()
             self.skipped = len(self.stack)
-        elif tag in HOLDERS:
+            return
+        marked = attrs and tag not in ARTICLES and tag not in ("html", "body") and any(
+            v and k in ("class", "id", "role") and BESIDE.search(STATE.sub(" ", v)) for k, v in attrs)
+        if marked or tag in HOLDERS:
             self.opened += 1
+        if marked:
+            self.end_line()
+            self.beside.append((len(self.stack), self.opened))
+        if tag in HOLDERS:
             self.holders.append((len(self.stack), self.opened))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -79,28 +99,50 @@ class LineParser(HTMLParser):
         depth = next((i for i in range(len(self.stack), 0, -1) if self.stack[i - 1] == tag), 0)
         if not depth:
             return
-        if tag in BLOCKS and not self.skipped:
+        if not self.skipped and (tag in BLOCKS or self.beside and self.beside[-1][0] >= depth):
             self.end_line()
         if self.skipped and depth <= self.skipped:
             self.text, self.skipped = [], 0
         del self.stack[depth - 1:]
         while self.holders and self.holders[-1][0] >= depth:
             self.holders.pop()
+        while self.beside and self.beside[-1][0] >= depth:
+            self.beside.pop()
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.text.append(data)
 
 
-def content_lines(lines: list[tuple[str, int, tuple[int, ...]]], width: float = 1.0) -> np.ndarray:
+def content_lines(lines: list[Line], width: float = 1.0) -> np.ndarray:
     """Which lines are running text by their smoothed ratio of text to tags."""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    ratio = np.array([len(line.text) / max(1, line.tags) for line in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-0.5 * (reach / width) ** 2)
     smooth = np.convolve(ratio, kernel, "full")[3:-3] / np.convolve(np.ones(len(ratio)), kernel, "full")[3:-3]
     return smooth >= min(smooth.std(), smooth.mean())
 
 
+def without_side_matter(lines: list[Line]) -> list[Line]:
+    """Lines outside the elements marked as side matter.
+
+    A mark does not count on an element that holds most of the running text, unless an
+    article has running text outside all marked elements, as one with long comments has.
+    """
+    if not any(line.beside for line in lines):
+        return lines
+    running = [line for line, content in zip(lines, content_lines(lines), strict=True) if content]
+    spared: set[int] = set()
+    if not any(line.in_article and not line.beside for line in running):
+        held: dict[int, int] = {}
+        for line in running:
+            for n in line.beside:
+                held[n] = held.get(n, 0) + len(line.text)
+        total = sum(len(line.text) for line in running)
+        spared = {n for n, size in held.items() if 2 * size > total}
+    return [line for line in lines if spared.issuperset(line.beside)]
+
+
 def main_text(html: str | None, share: float = 0.9) -> str:
     """The article's text: its lines in page order, joined by one space.
 
@@ -112,15 +154,16 @@ def main_text(html: str | None, share: float = 0.9) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    lines = without_side_matter(parser.lines)
+    if not lines:
         return ""
     held: dict[int, int] = {0: 0}
-    for (text, _, holders), content in zip(parser.lines, content_lines(parser.lines), strict=True):
+    for line, content in zip(lines, content_lines(lines), strict=True):
         if content:
-            for n in (0, *holders):
-                held[n] = held.get(n, 0) + len(text)
+            for n in (0, *line.holders):
+                held[n] = held.get(n, 0) + len(line.text)
     article = max(n for n, size in held.items() if size >= share * held[0])  # the innermost opened last
-    return " ".join(text for text, _, holders in parser.lines if not article or article in holders)
+    return " ".join(line.text for line in lines if not article or article in line.holders)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

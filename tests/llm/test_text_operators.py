@@ -136,6 +136,20 @@ def test_main_text_of_pages(spark):
         "A & B Long text é of some length here. Short.", "", "", "plain"]
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content has-sidebar">', "</div>"), ('<main class="no-sidebar">', "</main>"), ('<div id="page-sidebar-right">', "</div>"),
+    ('<article class="post comments-open">', "</article>"), ('<article class="share">', "</article>")])
+def test_wrappers_named_after_side_matter_keep_their_article(start, end):
+    text = "A sentence of the article that is long enough to count as running text."
+    page = f"<body><div class='menu'><a>Home</a></div>{start}<p>{text}</p><p>{text}</p><div class='ad'>Buy</div>{end}</body>"
+    assert pages.main_text(page) == f"{text} {text}"
+
+
+def test_long_comments_are_not_the_article():
+    page = f"<body><article><p>A short article, all in one line.</p><div id='comments'><p>{'So many words. ' * 50}</p></div></article></body>"
+    assert pages.main_text(page) == "A short article, all in one line."
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(4)
     points = rng.standard_normal((600, 32)).astype(np.float32)
