@@ -3,8 +3,9 @@
 A streaming parser cuts a page into lines at block elements and counts the tags in each.
 The ratio of text to tags, smoothed over neighbouring lines by a Gaussian, is high in
 running text and low in menus and lists of links; a threshold splits the lines into
-content and the rest. The innermost element that holds nearly all content lines is the
-article, and its text is returned whole, short lines included.
+content and the rest. The innermost element that holds nearly all content lines lies in the
+article. The article or main element around it is returned whole, short lines included; in
+a page without one, the outermost element that adds no lists of links.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ class Line(NamedTuple):
     tags: int
     holders: tuple[int, ...]  # numbers of the open holders
     beside: tuple[int, ...]  # numbers of the open elements that a class, id or role marks as side matter
-    in_article: bool
+    articles: tuple[int, ...]  # numbers of the open main and article elements
+    linked: int  # characters inside links
 
 
 class LineParser(HTMLParser):
@@ -53,8 +55,9 @@ class LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.text: list[str] = []
-        self.tags = self.opened = 0
+        self.tags = self.opened = self.linked = 0
         self.stack: list[str] = []
+        self.articles: list[tuple[int, int]] = []  # stack depth and number of each open main or article
         self.holders: list[tuple[int, int]] = []  # stack depth and number of each open holder
         self.beside: list[tuple[int, int]] = []  # the same of each open element marked as side matter
         self.skipped = 0  # stack depth at which side matter began, or 0
@@ -62,9 +65,9 @@ class LineParser(HTMLParser):
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.lines.append(Line(text, self.tags, tuple(n for _, n in self.holders), tuple(n for _, n in self.beside),
-                                   not ARTICLES.isdisjoint(self.stack)))
+                                   tuple(n for _, n in self.articles), self.linked))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -88,6 +91,8 @@ class LineParser(HTMLParser):
             self.beside.append((len(self.stack), self.opened))
         if tag in HOLDERS:
             self.holders.append((len(self.stack), self.opened))
+        if tag in ARTICLES:
+            self.articles.append((len(self.stack), self.opened))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an element of HTML
@@ -104,14 +109,15 @@ class LineParser(HTMLParser):
         if self.skipped and depth <= self.skipped:
             self.text, self.skipped = [], 0
         del self.stack[depth - 1:]
-        while self.holders and self.holders[-1][0] >= depth:
-            self.holders.pop()
-        while self.beside and self.beside[-1][0] >= depth:
-            self.beside.pop()
+        for opened in (self.holders, self.articles, self.beside):
+            while opened and opened[-1][0] >= depth:
+                opened.pop()
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.text.append(data)
+            if "a" in self.stack:
+                self.linked += len(data.strip())
 
 
 def content_lines(lines: list[Line], width: float = 1.0) -> np.ndarray:
@@ -133,7 +139,7 @@ def without_side_matter(lines: list[Line]) -> list[Line]:
         return lines
     running = [line for line, content in zip(lines, content_lines(lines), strict=True) if content]
     spared: set[int] = set()
-    if not any(line.in_article and not line.beside for line in running):
+    if not any(line.articles and not line.beside for line in running):
         held: dict[int, int] = {}
         for line in running:
             for n in line.beside:
@@ -143,6 +149,18 @@ def without_side_matter(lines: list[Line]) -> list[Line]:
     return [line for line in lines if spared.issuperset(line.beside)]
 
 
+def whole_article(lines: list[Line], found: int) -> int:
+    """The number of the element to return for the one that holds the running text; 0 is the page."""
+    inside = next(line for line in lines if found in line.holders)
+    around = inside.holders[:inside.holders.index(found) + 1]
+    if articles := [n for n in inside.articles if n in around]:
+        return articles[-1]
+    for n in (0, *around):  # from the outermost
+        if not any(2 * line.linked > len(line.text) for line in lines if found not in line.holders and (not n or n in line.holders)):
+            return n
+    return found
+
+
 def main_text(html: str | None, share: float = 0.9) -> str:
     """The article's text: its lines in page order, joined by one space.
 
@@ -163,6 +181,7 @@ def main_text(html: str | None, share: float = 0.9) -> str:
             for n in (0, *line.holders):
                 held[n] = held.get(n, 0) + len(line.text)
     article = max(n for n, size in held.items() if size >= share * held[0])  # the innermost opened last
+    article = article and whole_article(lines, article)
     return " ".join(line.text for line in lines if not article or article in line.holders)
 
 

@@ -145,6 +145,18 @@ def test_wrappers_named_after_side_matter_keep_their_article(start, end):
     assert pages.main_text(page) == f"{text} {text}"
 
 
+def test_short_parts_of_an_article_stay():
+    text = "A sentence of the article that is long enough to count as running text. " * 9
+    title, menu = "<h1>Title</h1>", "<div><a href='/'>Home</a><br><a href='/b'>All the other pages</a></div>"
+    entry = f"{title}<div class='entry-content'><p>{text}</p><p>{text}</p></div><p>Closing words</p>"
+    want = f"Title {text}{text}Closing words"
+    assert pages.main_text(f"<body>{menu}<article>{entry}</article>{menu}</body>") == want
+    assert pages.main_text(f"<body>{menu}<main><div>{entry}</div></main></body>") == want
+    assert pages.main_text(f"<body>{menu}<div>{entry}</div></body>") == want
+    sections = f"<section><p>{text}</p><p>{text}</p></section><section><p>The second section.</p></section>"
+    assert pages.main_text(f"<body>{sections}</body>") == f"{text}{text}The second section."
+
+
 def test_long_comments_are_not_the_article():
     page = f"<body><article><p>A short article, all in one line.</p><div id='comments'><p>{'So many words. ' * 50}</p></div></article></body>"
     assert pages.main_text(page) == "A short article, all in one line."
