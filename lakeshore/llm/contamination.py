@@ -18,20 +18,24 @@ from lakeshore.sources.tables import read_table
 # span at least one mask passes over it.
 MASKS = ((0, 1, 2, 5, 6), (0, 3, 4, 5, 7), (1, 2, 3, 4, 6))
 SPAN = 8
-STEP = 4  # a document's spans begin at every fourth word, an item's at every word
 REACH = 60  # words compared to either side of a shared hash
 MOST_SEEDS = 4_000_000  # hashes of all items up to which they are sent to every task
 
 
-def seeds(at: Column) -> Column:
+def seeds(at: Column) -> list[Column]:
     """Hashes of the span of ``words`` that begins at place ``at``, one per mask."""
-    return F.array(*(F.xxhash64(F.lit(i), *(F.get("words", at + p) for p in mask)) for i, mask in enumerate(MASKS)))
+    return [F.xxhash64(F.lit(i), *(F.get("words", at + p) for p in mask)) for i, mask in enumerate(MASKS)]
 
 
-def spans(rows: DataFrame, step: int) -> DataFrame:
-    """A row for each span of ``words``; texts shorter than a span give none."""
-    last = F.size("words") - SPAN
-    return rows.filter(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
+def run_seed(at: Column, length: int) -> Column:
+    """Hash of ``length`` neighbouring ``words`` from place ``at`` on."""
+    return F.xxhash64(F.lit(-length), *(F.get("words", at + p) for p in range(length)))
+
+
+def spans(rows: DataFrame, length: Column) -> DataFrame:
+    """A row for each run of ``length`` words; shorter texts give none."""
+    last = F.size("words") - length
+    return rows.filter(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
 
 
 def best_run(same: Column) -> Column:
@@ -50,20 +54,27 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: int = 11) -
 
     ``overlap`` is the number of agreeing words less that of differing ones in the best
     common run. It must reach ``least``, or four fifths of a shorter item. A run of at
-    least ``SPAN + STEP - 1`` words in which no two substitutions are closer than a span
-    is always found. Null and short texts (under ``SPAN`` words) overlap with nothing;
-    repeated rows and repeated ids give one row per pair of ids. Only documents that
+    least ``SPAN`` words in which no two substitutions are closer than a span is always
+    found, and so is an item of fewer words. Null and empty texts overlap with nothing; repeated rows and repeated ids give one row per pair of ids. Only documents that
     overlap are returned.
     """
-    items = benchmark.select("item_id", word_list(F.col("text")).alias("words")).filter(F.size("words") >= SPAN)
-    seeded = spans(items, 1).select("item_id", F.col("words").alias("item"), F.col("at").alias("item_at"),
-                                    F.explode(seeds(F.col("at"))).alias("seed"))
+    items = benchmark.select("item_id", word_list(F.col("text")).alias("words")).filter(F.size("words") > 0)
+    # An item shorter than a span can only reach its four fifths by that many neighbouring words.
+    enough = F.least(F.lit(least), F.ceil(F.size("words") * 0.8)).cast("int")
+    short = F.size("words") < SPAN
+    words, lengths = items.agg(F.sum(F.size("words")), F.collect_set(F.when(short, F.greatest(enough, F.lit(1))))).first()
+    at = F.col("at")
+    seeded = spans(items.filter(~short), F.lit(SPAN)).withColumn("seed", F.explode(F.array(*seeds(at))))
+    for n in lengths:
+        seeded = seeded.unionByName(spans(items.filter(short & (F.greatest(enough, F.lit(1)) == n)), F.lit(n)).withColumn("seed", run_seed(at, n)))
+    seeded = seeded.select("item_id", F.col("words").alias("item"), at.alias("item_at"), "seed")
     # Items can be many; they are sent to all tasks only when counted to be few.
-    words = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    if words * len(MASKS) <= MOST_SEEDS:
+    if (words or 0) * len(MASKS) <= MOST_SEEDS:
         seeded = F.broadcast(seeded)
-    texts = spans(computed_once(docs, "words", word_list(F.col("text"))).select("doc_id", "words"), STEP)
-    hits = texts.select("doc_id", "words", "at", F.explode(seeds(F.col("at"))).alias("seed")).join(seeded, "seed")
+    texts = spans(computed_once(docs, "words", word_list(F.col("text"))).select("doc_id", "words"),
+                  F.lit(min(lengths, default=SPAN)))
+    hashes = F.array(*seeds(at), *(run_seed(at, n) for n in lengths))
+    hits = texts.select("doc_id", "words", "at", F.explode(hashes).alias("seed")).join(seeded, "seed")
     # The stretch of both sides around the hit, from the same distance before it.
     back = F.least("at", "item_at", F.lit(REACH))
     length = F.lit(2 * REACH)

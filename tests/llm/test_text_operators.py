@@ -105,6 +105,17 @@ def test_benchmark_passages_with_a_substituted_word(spark):
     assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [(0, 7, 24), (1, 7, 22)]
 
 
+def test_short_benchmark_items_at_every_place(spark):
+    words = [f"w{i}" for i in range(40)]
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in (3, 6, 7, 8, 9, 10)}
+    bench = spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()], "item_id long, text string")
+    texts = [" ".join(words[:before] + x + words[20:]) for x in items.values() for before in range(4)]
+    texts += [" ".join(items[3]), " ".join(items[7][1:]), " ".join(items[7][2:])]
+    found = contamination.find_contamination(documents(spark, texts), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [
+        (4 * i + before, n, n) for i, n in enumerate(items) for before in range(4)] + [(24, 3, 3), (25, 7, 6)]
+
+
 def test_licence_notices(spark):
     texts = ["words here\nReleased under the MIT license", "licensed under CC BY-NC 4.0!", "the license to write at length", None, ""]
     found = licences.scan_licences(documents(spark, texts)).collect()
