@@ -18,7 +18,6 @@ from lakeshore.sources.tables import read_table
 # span at least one mask passes over it.
 MASKS = ((0, 1, 2, 5, 6), (0, 3, 4, 5, 7), (1, 2, 3, 4, 6))
 SPAN = 8
-REACH = 60  # words compared to either side of a shared hash
 MOST_SEEDS = 4_000_000  # hashes of all items up to which they are sent to every task
 
 
@@ -75,9 +74,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: int = 11) -
                   F.lit(min(lengths, default=SPAN)))
     hashes = F.array(*seeds(at), *(run_seed(at, n) for n in lengths))
     hits = texts.select("doc_id", "words", "at", F.explode(hashes).alias("seed")).join(seeded, "seed")
-    # The stretch of both sides around the hit, from the same distance before it.
-    back = F.least("at", "item_at", F.lit(REACH))
-    length = F.lit(2 * REACH)
+    # The whole item and the words it lies over; hits of one alignment give equal rows.
+    back = F.least("at", "item_at")
+    length = F.size("item")
     pairs = hits.select("doc_id", "item_id", F.size("item").alias("item_words"),
                         F.slice("words", F.col("at") - back + 1, length).alias("own"),
                         F.slice("item", F.col("item_at") - back + 1, length).alias("theirs")).distinct()

@@ -116,6 +116,12 @@ def test_short_benchmark_items_at_every_place(spark):
         (4 * i + before, n, n) for i, n in enumerate(items) for before in range(4)] + [(24, 3, 3), (25, 7, 6)]
 
 
+def test_long_benchmark_item_is_compared_whole(spark):
+    item = " ".join(f"w{i}" for i in range(300))
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.overlap for r in contamination.find_contamination(documents(spark, [f"before {item} after"]), bench).collect()] == [300]
+
+
 def test_licence_notices(spark):
     texts = ["words here\nReleased under the MIT license", "licensed under CC BY-NC 4.0!", "the license to write at length", None, ""]
     found = licences.scan_licences(documents(spark, texts)).collect()
