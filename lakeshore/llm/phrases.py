@@ -4,11 +4,12 @@ The corpus is a weighted de Bruijn graph. Its nodes are short phrases; its edges
 longest ones, up to ``LONGEST`` words, one for the phrase that begins at each word. An edge
 is shorter only where a piece of text ends. So the count of any shorter phrase follows from
 the graph: it is the flow through its node, the weights of all edges that begin with it,
-and the edges cut short by a piece's end are the correction for its last words.
+and the edges cut short by a piece's end are the correction for its last words. The flow
+through the empty phrase is the number of all words.
 
-Two steps keep the graph small and its counts exact. Words and pairs of neighbours that are
-themselves too rare to be part of a result end an edge as well. And a path without branches
-is one phrase: a phrase that is always part of the same longer one gives way to it.
+Two steps keep the graph small and its counts exact. Pairs and triples of neighbours that
+are themselves too rare to be part of a result end an edge as well. And a path without
+branches is one phrase: one that is always part of the same longer phrase gives way to it.
 """
 
 from __future__ import annotations
@@ -52,12 +53,11 @@ class Words:
         salts = np.array([hash_of(x) for x in self.langs], np.uint64)
         self.hashes = mixed(mixed((sums[self.stops] - sums[self.starts]) * down[self.starts]) + salts[self.lang])
 
-    def pairs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word but the last: a hash of it and the next, and whether both may be in
-        the bitmap ``words`` and belong to one piece."""
-        known = may_hold(words, self.hashes)
-        together = known[:-1] & known[1:] & (self.piece[:-1] == self.piece[1:])
-        return mixed(self.hashes[:-1] * PLACE[0] + self.hashes[1:] * PLACE[1]), together
+    def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each ``size`` neighbours: their hash, and whether they belong to one piece."""
+        count = max(0, len(self.hashes) - size + 1)
+        total = sum((self.hashes[i:i + count] * PLACE[i] for i in range(size)), np.zeros(count, np.uint64))
+        return mixed(total), self.piece[:count] == self.piece[len(self.piece) - count:]
 
 
 def hash_of(name: str) -> int:
@@ -67,79 +67,73 @@ def hash_of(name: str) -> int:
     return value
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``lang, word, times`` of all words, each named by its hash."""
-    def make():
-        def work(batch: pa.RecordBatch) -> dict:
-            words = Words(batch)
-            values, first, times = np.unique(words.hashes, return_index=True, return_counts=True)
-            return {"lang": words.langs[words.lang[first]], "word": values.view(np.int64), "times": times}
-        return work
-
-    counted = map_slices(texts, "lang string, word long, times long", make)
-    return counted.groupBy("lang", "word").agg(F.sum("times").alias("times"))
+def frequent_grams(texts: DataFrame, size: int, least: int, shorter: np.ndarray | None = None) -> np.ndarray:
+    """A bitmap of the ``size`` neighbours that occur at least ``least`` times.
 
-
-def frequent_pairs(texts: DataFrame, words: np.ndarray, least: int) -> np.ndarray:
-    """A bitmap of the pairs of neighbours that occur at least ``least`` times."""
-    known = texts.sparkSession.sparkContext.broadcast(words)
+    Only those are counted whose beginning and end may be in the bitmap ``shorter``.
+    """
+    known = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def make():
         def work(batch: pa.RecordBatch) -> dict:
-            pairs, together = Words(batch).pairs(known.value)
-            values, times = np.unique(pairs[together], return_counts=True)
-            return {"pair": values.view(np.int64), "times": times}
+            words = Words(batch)
+            values, together = words.grams(size)
+            if known.value is not None and len(values):
+                parts = may_hold(known.value, words.grams(size - 1)[0])
+                together = together & parts[:-1] & parts[1:]
+            values, times = np.unique(values[together], return_counts=True)
+            return {"gram": values.view(np.int64), "times": times}
         return work
 
-    counted = map_slices(texts, "pair long, times long", make).groupBy("pair").agg(F.sum("times").alias("times"))
-    return key_bitmap(counted.filter(F.col("times") >= least), F.col("pair"))
+    counted = map_slices(texts, "gram long, times long", make).groupBy("gram").agg(F.sum("times").alias("times"))
+    return key_bitmap(counted.filter(F.col("times") >= least), F.col("gram"))
 
 
-def longest_edges(texts: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
-    """``lang, edge, times``: the phrase that begins at each word, as long as the graph has it."""
-    known = texts.sparkSession.sparkContext.broadcast((words, pairs))
+def longest_edges(texts: DataFrame, pairs: np.ndarray, triples: np.ndarray) -> DataFrame:
+    """``lang, edge, times``: the phrase that begins at each word, as long as the graph has it.
+
+    Equal edges of one slice of texts are one row.
+    """
+    known = texts.sparkSession.sparkContext.broadcast((pairs, triples))
 
     def make():
         def work(batch: pa.RecordBatch) -> dict | None:
             at = Words(batch)
-            if not len(at.hashes):
+            count = len(at.hashes)
+            if not count:
                 return None
-            common, common_pairs = known.value
-            values, together = at.pairs(common)
-            onward = np.concatenate([together & may_hold(common_pairs, values), np.zeros(LONGEST, bool)])
-            size, whole = np.ones(len(at.hashes), np.int64), np.ones(len(at.hashes), bool)
-            total, padded = at.hashes * PLACE[0], np.concatenate([at.hashes, np.zeros(LONGEST, np.uint64)])
+            onward = []  # whether the phrase of 2, 3 ... words from a place goes on from the one before
+            for size, bitmap in zip((2, 3), known.value):
+                values, together = at.grams(size)
+                onward.append(np.concatenate([together & may_hold(bitmap, values), np.zeros(LONGEST, bool)]))
+            whole, size, total = np.ones(count, bool), np.ones(count, np.int64), at.hashes * PLACE[0]
+            padded = np.concatenate([at.hashes, np.zeros(LONGEST, np.uint64)])
             for i in range(1, LONGEST):
-                whole = whole & onward[i - 1:i - 1 + len(whole)]
+                whole = whole & (onward[0][:count] if i == 1 else onward[1][i - 2:i - 2 + count])
                 size += whole
-                total += np.where(whole, padded[i:i + len(whole)] * PLACE[i], np.uint64(0))
-            begins = np.flatnonzero(may_hold(common, at.hashes))
-            _, first, times = np.unique(mixed(total[begins]), return_index=True, return_counts=True)
-            first = begins[first]
-            phrases = [b" ".join(at.text[a:b].replace(b"\t", b" ").split(b" ")) if s > 1 else at.text[a:b]
-                       for a, b, s in zip(at.starts[first], at.stops[first + size[first] - 1], size[first])]
-            phrases = [b" ".join(filter(None, p.split(b" "))) if b"  " in p else p for p in phrases]
+                total += np.where(whole, padded[i:i + count] * PLACE[i], np.uint64(0))
+            _, first, times = np.unique(mixed(total), return_index=True, return_counts=True)
+            phrases = [at.text[a:b] for a, b in zip(at.starts[first], at.stops[first + size[first] - 1])]
+            phrases = [b" ".join(p.replace(b"\t", b" ").split()) if s > 1 else p for p, s in zip(phrases, size[first])]
             return {"lang": at.langs[at.lang[first]], "edge": pa.array(phrases, pa.binary()).cast(pa.string()), "times": times}
         return work
 
-    edges = map_slices(texts, "lang string, edge string, times long", make)
-    return edges.groupBy("lang", "edge").agg(F.sum("times").alias("times"))
+    return map_slices(texts, "lang string, edge string, times long", make)
 
 
 def joined(words: Column, start: Column | int, size: Column) -> Column:
     return F.array_join(F.slice(words, start, size), " ")
 
 
-def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, size, times`` of all phrases of 1 to ``LONGEST`` words that occur at
-    least ``least`` times, and ``lang, n`` with each language's number of words."""
+    least ``least`` times; the empty phrase, of size 0, has each language's number of words."""
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    words = stored(word_counts(texts), "word-counts")
-    known = key_bitmap(words.filter(F.col("times") >= least), F.col("word"))
-    edges = longest_edges(texts, known, frequent_pairs(texts, known, least)).withColumn("words", F.split("edge", " "))
-    flow = edges.select("lang", "words", "times", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("size"))
+    pairs = frequent_grams(texts, 2, least)
+    edges = longest_edges(texts, pairs, frequent_grams(texts, 3, least, pairs)).withColumn("words", F.split("edge", " "))
+    flow = edges.select("lang", "words", "times", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("size"))
     nodes = flow.groupBy("lang", joined(F.col("words"), 1, F.col("size")).alias("phrase"), "size").agg(F.sum("times").alias("times"))
-    return stored(nodes.filter(F.col("times") >= least), "phrase-counts"), words.groupBy("lang").agg(F.sum("times").alias("n"))
+    return stored(nodes.filter((F.col("times") >= least) | (F.col("size") == 0)), "phrase-counts")
 
 
 def without_parts(counts: DataFrame) -> DataFrame:
@@ -177,7 +171,8 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     Null texts are empty, a null language is ``und``, repeated rows count each time, and
     other columns are not read. Languages without such phrases, and empty tables, give no rows.
     """
-    counts, totals = phrase_counts(docs, least)
+    counts = phrase_counts(docs, least)
+    totals = counts.filter("size = 0").select("lang", F.col("times").alias("n"))
     words = F.split("phrase", " ")
     cuts = without_parts(counts).withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select(
         "lang", "phrase", F.col("times").alias("a"), "k", joined(words, 1, F.col("k")).alias("head"),
