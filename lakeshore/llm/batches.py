@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 # Rows and text bytes that one call of the function gets at most; a single longer
 # text makes a slice of its own.
 SLICE_ROWS = 1000
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 BATCH_BYTES, BATCH_DEFAULT = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
 
 

@@ -26,7 +26,7 @@ from lakeshore.sources.tables import read_table
 
 END = "\0"  # stands for the end-of-word mark inside the automaton
 NO_RANK = 1 << 60
-CACHED_WORDS = 300_000  # words whose encoding a task remembers, twice over
+CACHED_WORDS = 100_000  # words whose encoding a task remembers, twice over
 
 # White space as the tokenizer's patterns see it, and the characters Python's
 # str.split() takes for white space besides.
