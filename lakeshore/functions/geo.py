@@ -49,17 +49,33 @@ def address_to_state(col) -> Column:
     return F.when(second_last == "Washington", F.lit("DC")).otherwise(code)
 
 
+def common_subsequence(a: Column, b: Column) -> Column:
+    """Length of the longest sequence of characters that both texts hold in order.
+
+    The work is the product of their lengths, so this is for names, not for long texts.
+    """
+    letters = lambda x: F.filter(F.split(x, ""), lambda c: c != "")
+
+    def next_row(row: Column, letter: Column) -> Column:
+        def extend(so_far: Column, other: Column) -> Column:
+            at = F.size(so_far)  # row[at] stands above the new cell, row[at - 1] above its left neighbour
+            return F.concat(so_far, F.array(F.when(letter == other, F.get(row, at - 1) + 1).otherwise(
+                F.greatest(F.get(row, at), F.get(so_far, at - 1)))))
+        return F.aggregate(letters(b), F.array(F.lit(0)), extend)
+    return F.array_max(F.aggregate(letters(a), F.array_repeat(F.lit(0), F.length(b) + 1), next_row))
+
+
 def _ratio(a: Column, b: Column) -> Column:
     total = F.length(a) + F.length(b)
-    return F.when(total == 0, F.lit(100)).otherwise(
-        F.round((total - F.levenshtein(a, b)) * 100 / total))
+    return F.when(total == 0, F.lit(100)).otherwise(F.round(200 * common_subsequence(a, b) / total))
 
 
 def token_set_score(a, b) -> Column:
     """Token-overlap similarity 0-100 of two names, in the manner of a token-set ratio:
     the sorted shared tokens are compared with each side's full sorted token list,
-    and the best of the three pairings counts. Edit distances are Spark's Levenshtein
-    distance, so scores approximate (not reproduce) other fuzzy-matching libraries."""
+    and the best of the three pairings counts. A pairing scores the characters that both
+    have in common, in order, out of all their characters, so a changed letter counts on
+    both sides: Arlington and Irlington score 89."""
     ta = F.array_distinct(F.split(F.lower(F.trim(_c(a))), r"\s+"))
     tb = F.array_distinct(F.split(F.lower(F.trim(_c(b))), r"\s+"))
     inter = F.array_join(F.array_sort(F.array_intersect(ta, tb)), " ")

@@ -13,6 +13,8 @@ keeps the first qualifying candidate per place - all as joins and aggregations.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,7 +76,8 @@ def append_to_lake(spark: SparkSession, df: DataFrame, path: str, name: str,
     fresh = df
     if stored is not None:
         touched = df.select(*partition_by).distinct()
-        existing = stored.join(touched, list(partition_by), "left_semi").select(*df.columns)
+        same = reduce(and_, (stored[c].eqNullSafe(touched[c]) for c in partition_by))
+        existing = stored.join(touched, same, "left_semi").select(*df.columns)
         fresh = df.subtract(existing)
     cluster_for_write(fresh, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     return register_table(spark, name, path, partitioned=True)

@@ -19,8 +19,9 @@ from pyspark.sql.types import StringType, StructType
 
 def scan_json(spark: SparkSession, path: str, schema: str, recursive: bool = True,
               glob: str | None = None, with_file_name: str | None = None,
-              multi_line: bool = False) -> DataFrame:
-    """JSON files under ``path`` with a declared schema.
+              multi_line: bool = False, strict: bool = False) -> DataFrame:
+    """JSON files under ``path`` with a declared schema. With ``strict`` a document that does
+    not fit it stops the job; otherwise what does not fit is NULL.
 
     ``with_file_name`` adds the source file's path (from the hidden ``_metadata``
     column), which keeps lineage for "latest file wins" rules.
@@ -30,6 +31,8 @@ def scan_json(spark: SparkSession, path: str, schema: str, recursive: bool = Tru
         reader = reader.option("pathGlobFilter", glob)
     if multi_line:
         reader = reader.option("multiLine", "true")
+    if strict:
+        reader = reader.option("mode", "FAILFAST")
     df = reader.json(path)
     if with_file_name:
         df = df.withColumn(with_file_name, F.col("_metadata.file_path"))
@@ -114,6 +117,11 @@ def _replace_in_texts(df: DataFrame, pattern: str, replacement: str) -> DataFram
     return df.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
 
 
+def csv_texts(df: DataFrame) -> DataFrame:
+    """Mark texts that look like the NULL mark with one more backslash, before they are written."""
+    return _replace_in_texts(df, r"\A(\\+N)\z", r"\\$1")
+
+
 def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """CSV with a header line, every field quoted and inner quotes doubled.
 
@@ -123,16 +131,18 @@ def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False) -> str
     Each partition becomes one file. ``single_file`` gives exactly one: the upstream
     stages still run in parallel, and one writer task streams the rows out.
     """
-    out = _replace_in_texts(df.repartition(1) if single_file else df, r"\A(\\+N)\z", r"\\$1")
+    out = csv_texts(df)
+    if single_file:
+        out = out.repartition(1)
     (out.write.mode("overwrite").option("header", "true").option("quoteAll", "true")
         .option("escape", '"').option("emptyValue", '""').option("nullValue", CSV_NULL)
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
 
-def read_quoted_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_quoted_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = True) -> DataFrame:
     """The rows that ``write_quoted_csv`` wrote, line breaks inside texts included."""
-    stored = scan_csv(spark, path, schema, null_value=CSV_NULL, multi_line=True)
+    stored = scan_csv(spark, path, schema, sep=sep, header=header, null_value=CSV_NULL, multi_line=True)
     return _replace_in_texts(stored, r"\A\\(\\+N)\z", "$1")
 
 

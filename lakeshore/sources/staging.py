@@ -14,8 +14,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeshore.sources.files import register_table, scan_csv
+from lakeshore.functions.values import strict_cast
+from lakeshore.sources.files import CSV_NULL, read_quoted_csv, register_table, scan_csv
 
 
 def stage_json_by_name(spark: SparkSession, path: str, schema: str,
@@ -50,12 +52,26 @@ def cleanse_strings(df: DataFrame, widths: Mapping[str, int] | None = None,
 
 
 def stage_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", header_lines: int = 1,
-              null_value: str | None = None) -> DataFrame:
-    """Delimited files loaded by position into a typed table, skipping one header line
-    (or none)."""
-    if header_lines not in (0, 1):
-        raise ValueError("header_lines must be 0 or 1")
-    return scan_csv(spark, path, schema, sep=sep, header=header_lines == 1, null_value=null_value)
+              null_value: str = CSV_NULL) -> DataFrame:
+    """Delimited text files, plain or compressed, loaded by position into typed columns.
+
+    The first ``header_lines`` lines of every file are skipped. ``null_value`` stands for NULL
+    and an empty quoted field is empty text; quoted fields may hold the delimiter, doubled
+    quotes and line breaks. A value that does not fit its column's type stops the job. Each
+    file is read by one task.
+    """
+    fields = StructType.fromDDL(schema).fields
+    texts = ", ".join(f"`{f.name}` STRING" for f in fields)
+    if null_value == CSV_NULL:
+        rows = read_quoted_csv(spark, path, texts, sep=sep, header=False)
+    else:
+        rows = scan_csv(spark, path, texts, sep=sep, header=False, null_value=null_value, multi_line=True)
+    if header_lines:
+        # A file's rows are numbered in order within one task; there is one first row per file.
+        rows = rows.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.monotonically_increasing_id()})
+        first = rows.groupBy("_file").agg(F.min("_row").alias("_first"))
+        rows = rows.join(first, "_file").filter(F.col("_row") >= F.col("_first") + header_lines)
+    return rows.select(*[strict_cast(F.col(f"`{f.name}`"), f.dataType.simpleString(), f.name).alias(f.name) for f in fields])
 
 
 def stage_compressed_parts(spark: SparkSession, prefix: str, schema: str, sep: str = ";",

@@ -147,8 +147,7 @@ def test_csv_staging_columnar_copy_and_lake_registration(spark):
     assert sorted(map(tuple, staged.collect()), key=str) == sorted(
         [(1, "A", __import__("decimal").Decimal("10.50")), (2, None, None), (3, "B;C", __import__("decimal").Decimal("7.00"))],
         key=str)
-    with pytest.raises(ValueError):
-        staging.stage_csv(spark, f"{root}/raw", schema, header_lines=2)
+    assert staging.stage_csv(spark, f"{root}/raw", schema, sep=";", header_lines=3, null_value="NA").count() == 1
     copy = staging.convert_to_parquet(spark, f"{root}/raw", schema, f"{root}/lake/tickets", sep=";")
     assert copy.count() == 3
     staged.withColumn("part", F.col("id") % 2).write.partitionBy("part").parquet(f"{root}/lake/parts")
