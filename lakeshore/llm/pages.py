@@ -23,19 +23,33 @@ from lakeshore.llm.batches import map_slices
 from lakeshore.sources.tables import read_table
 
 # Elements that never hold an article's own text.
-OUTSIDE = frozenset("head script style noscript template nav header footer aside form button select textarea "
+OUTSIDE = frozenset("head script style noscript template nav header footer aside button select textarea "
                     "iframe object svg canvas audio video dialog menu".split())
 # Words in an element's class, id or role that mark it as something beside the article.
-BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navbar|navigation|menu|"
-                    r"breadcrumbs?|sidebar|complementary|header|masthead|footer|contentinfo|cookies?|consent|gdpr|notice|"
-                    r"alert|popup|modal|overlay|comments?|respond|replies|disqus|share|sharing|social|related|"
-                    r"recommended|newsletter|subscribe|signup|login|search|pagination|pager)(?:$|[\s_-])", re.I)
+BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?(?:bygoogle|slot|box|unit|banner)?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|"
+                    r"nav(?:bar|menu|igation)?|menu|breadcrumbs?|sidebar|complementary|header|masthead|footer|contentinfo|"
+                    r"cookies?(?:bar|banner|box|consent|law|message|notice|popup)?|consent|gdpr|notice|alert|popup|modal|overlay|"
+                    r"comments?(?:area|box|form|list|section|thread)?|respond|replies|disqus|share(?:bar|box|buttons)?|sharing|social|"
+                    r"related(?:articles|links|posts)?|recommended|newsletter(?:box|form)?|subscribe|signup|login|search|"
+                    r"pagination|pager)(?:$|[\s_-])", re.I)
 # Classes that tell how an element is laid out or what it allows, not what it is.
 STATE = re.compile(r"(?<!\S)(?:has|no|not|with|without|hide|show)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled|allowed|on|off)(?!\S)", re.I)
 ARTICLES = frozenset(("main", "article"))
 HOLDERS = frozenset("body main article section div td".split())
 BLOCKS = HOLDERS | frozenset("html p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption pre "
                              "blockquote figure figcaption address center hr br details summary fieldset".split())
+# HTML lets authors leave out end tags: each of these start tags ends the nearest open element
+# of the second group, unless one of the third lies between.
+CELL = ("table", "td", "th", "caption", "button", "object", "template")
+LEFT_OPEN = (
+    (frozenset("address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
+               "h6 header hr li main menu nav ol p pre section summary table ul".split()), ("p",), CELL),
+    (frozenset(("li",)), ("li",), ("ul", "ol", "menu", *CELL)),
+    (frozenset(("dt", "dd")), ("dt", "dd"), ("dl", *CELL)),
+    (frozenset(("td", "th", "tr", "tbody", "tfoot")), ("td", "th"), ("table",)),
+    (frozenset(("tr", "tbody", "tfoot")), ("tr",), ("table",)),
+)
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -69,8 +83,22 @@ class LineParser(HTMLParser):
             self.tags = 0
         self.text, self.linked = [], 0
 
+    def end_left_open(self, tag: str) -> None:
+        """Close the elements that the start of ``tag`` ends."""
+        if "head" in self.stack and tag not in IN_HEAD and self.stack[-1] not in ("noscript", "template"):
+            self.close_element(self.stack.index("head") + 1)
+        for starts, ended, borders in LEFT_OPEN:
+            if tag in starts:
+                for depth in range(len(self.stack), 0, -1):
+                    if self.stack[depth - 1] in ended:
+                        self.close_element(depth)
+                        break
+                    if self.stack[depth - 1] in borders:
+                        break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        self.end_left_open(tag)
         if tag in BLOCKS and not self.skipped:
             self.end_line()
         if tag in VOID:
@@ -78,11 +106,12 @@ class LineParser(HTMLParser):
         self.stack.append(tag)
         if self.skipped:
             return
-        if tag in OUTSIDE or tag not in ("html", "body") and any(v and k == "hidden" for k, v in attrs):
+        if tag in OUTSIDE or tag not in ("html", "body") and any(k == "hidden" for k, _ in attrs):
             self.end_line()
             self.skipped = len(self.stack)
             return
-        marked = attrs and tag not in ARTICLES and tag not in ("html", "body") and any(
+        # A form can be wrapped around a whole page, so it is judged by what it holds.
+        marked = tag == "form" or attrs and tag not in ARTICLES and tag not in ("html", "body") and any(
             v and k in ("class", "id", "role") and BESIDE.search(STATE.sub(" ", v)) for k, v in attrs)
         if marked or tag in HOLDERS:
             self.opened += 1
@@ -102,9 +131,12 @@ class LineParser(HTMLParser):
         # A tag left open inside ends with the element around it; side matter ends only
         # with its own tag or that of an element outside it.
         depth = next((i for i in range(len(self.stack), 0, -1) if self.stack[i - 1] == tag), 0)
-        if not depth:
-            return
-        if not self.skipped and (tag in BLOCKS or self.beside and self.beside[-1][0] >= depth):
+        if depth:
+            self.close_element(depth)
+
+    def close_element(self, depth: int) -> None:
+        """End the open element at ``depth`` of the stack and all inside it."""
+        if not self.skipped and (self.stack[depth - 1] in BLOCKS or self.beside and self.beside[-1][0] >= depth):
             self.end_line()
         if self.skipped and depth <= self.skipped:
             self.text, self.skipped = [], 0

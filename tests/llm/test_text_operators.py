@@ -174,6 +174,33 @@ def test_short_parts_of_an_article_stay():
     assert pages.main_text(f"<body>{sections}</body>") == f"{text}{text}The second section."
 
 
+ARTICLE = "A sentence of the article that is long enough to count as running text."
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><body><nav><a>Home</a></nav><article><p>{0}</p><p>{0}</p></article></body></html>",
+    "<head><title>t</title><article><p>{0}<p>{0}</article>",
+    "<body><form action='/'><div class='menu'><a>Home</a></div><div><p>{0}</p><p>{0}</p></div><input></form></body>",
+    "<body><article><p class=share>Tell all<p>{0}<p>{0}</article></body>",
+    "<body><article><ul><li class=share>Tell all<li>{0}<li>{0}</ul></article></body>",
+    "<body><table><tr><td class=ads>Buy<td>{0}<tr><td>{0}</table></body>",
+    "<body><article><p>{0}</p><p>{0}</p><div hidden>Secret</div><ol class=commentlist><li>First</ol></article></body>",
+    "<body><div class=cookiebar>Accept</div><div><p>{0}</p><ins class=adsbygoogle>Buy</ins><p>{0}</p></div></body>"])
+def test_pages_with_tags_left_out_keep_their_article(page):
+    assert pages.main_text(page.format(ARTICLE)) == f"{ARTICLE} {ARTICLE}"
+
+
+def test_articles_do_not_depend_on_optional_end_tags():
+    # Made-up pages in which each end tag that HTML allows to omit is left out at random.
+    rng = random.Random(3)
+    for _ in range(200):
+        end = lambda tag: f"</{tag}>" if rng.random() < 0.5 else ""
+        rows = "".join(f"<p>{ARTICLE}{end('p')}" for _ in range(3)) + f"<ul><li>One{end('li')}<li>Two{end('li')}</ul>"
+        page = (f"<html><head><title>t</title>{end('head')}<body><ul class='menu'><li><a>Home</a>{end('li')}<li><a>All</a>{end('li')}</ul>"
+                f"<article><p class='share'>Tell all{end('p')}{rows}</article><footer><p>End{end('p')}</footer>{end('body')}{end('html')}")
+        assert pages.main_text(page) == " ".join([ARTICLE] * 3 + ["One Two"])
+
+
 def test_long_comments_are_not_the_article():
     page = f"<body><article><p>A short article, all in one line.</p><div id='comments'><p>{'So many words. ' * 50}</p></div></article></body>"
     assert pages.main_text(page) == "A short article, all in one line."
