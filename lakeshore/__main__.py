@@ -14,9 +14,11 @@ import argparse
 import inspect
 import sys
 
-from lakeshore.plans import arrival_reports, listening, olap, quality, rentals, ssb, text, travel, trips, weblogs
+from lakeshore.plans import (arrival_reports, arrival_star, host_visits, listening, listening_history, olap, quality, rentals, ssb,
+                             text, travel, travel_places, trips, weblogs)
 
-MODULES = (arrival_reports, listening, olap, quality, rentals, ssb, text, travel, trips, weblogs)
+MODULES = (arrival_reports, arrival_star, host_visits, listening, listening_history, olap, quality, rentals, ssb, text, travel,
+           travel_places, trips, weblogs)
 
 
 def jobs() -> dict:

@@ -35,7 +35,7 @@ def staged_events(events: DataFrame, strict: bool = False) -> DataFrame:
     return texts_staged(typed)
 
 
-def stage_listening_sources(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def stage_listening_sources_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Replace both staging tables, ``staging_events`` and ``staging_songs``; return the events."""
     events = staged_events(read_table(spark, data_dir, "listen_events"), strict)
     songs = texts_staged(read_table(spark, data_dir, "song_catalog").drop("file_name"))

@@ -11,7 +11,7 @@ CASES = {
     "geography_dimension": (travel_places.geography_dimension_job, travel_places.GEOGRAPHY_DIMENSION_SQL),
     "host_visits": (host_visits.host_visits_job, host_visits.HOST_VISITS_SQL),
     "song_reactions": (listening_history.song_reactions_job, listening_history.SONG_REACTIONS_SQL),
-    "stage_listening_sources": (listening_history.stage_listening_sources, listening_history.STAGE_LISTENING_SOURCES_SQL),
+    "stage_listening_sources": (listening_history.stage_listening_sources_job, listening_history.STAGE_LISTENING_SOURCES_SQL),
     "user_history": (listening_history.user_history_dimension_job, listening_history.USER_HISTORY_SQL),
     "arrivals_star": (lambda s, d: arrival_star.arrivals_star_load_job(s, d).drop("person_key"), arrival_star.ARRIVALS_STAR_FACT_SQL),
 }
