@@ -91,3 +91,43 @@ def test_refresh_recovers_from_failed_writes(spark, table):
         expected = full_reload(spark.read.parquet(folders[0]), spark.read.parquet(folders[1]))
         assert len(got) == day and got == sorted(map(tuple, expected.collect()))
         assert refresher.users().count() == 1
+
+
+class _StoppedBeforeTheSwitch(LogRefresher):
+    def _name_current(self, number, folder):
+        raise OSError("failure made up for the test")
+
+
+def _settled_wave(spark, folders, day):
+    """Each day repeats a play of the first one from a later file, and brings a smaller song id."""
+    _write(spark, [_event("7", 1, 0, 1541030400000, "Song A", "Band", "paid" if day % 2 else "free", f"log/{day}.json"),
+                   _event(str(day), day, 1, 1541030400000 + day, None, None, "free", f"log/{day}.json")],
+           LOG_EVENT_SCHEMA, folders[0])
+    _write(spark, [_song(f"S{9 - day}", "Song A", "Band", f"song/{day}.json"), _song(f"N{9 - day}", None, None, "song/n.json")],
+           SONG_FILE_SCHEMA, folders[1])
+
+
+def test_compacted_state_equals_full_reload(spark):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    folders = f"{root}/events", f"{root}/songs", f"{root}/state"
+    expected = lambda: sorted(map(tuple, full_reload(spark.read.parquet(folders[0]), spark.read.parquet(folders[1])).collect()), key=str)
+    for day in (1, 2, 3):
+        _settled_wave(spark, folders, day)
+        refresher = LogRefresher(spark, *folders, files_before_compaction=0)
+        assert sorted(map(tuple, refresher.refresh().collect()), key=str) == expected()
+    assert refresher.number >= 2
+    # The state holds one row per key, however many batches there were.
+    assert refresher.stored("song_match").count() == 2 and refresher.stored("plays").count() == 4
+
+    # A stop between writing the new folder and naming it leaves the old one in force.
+    _settled_wave(spark, folders, 4)
+    stopped = _StoppedBeforeTheSwitch(spark, *folders, files_before_compaction=10 ** 6)
+    stopped.refresh()
+    with pytest.raises(OSError):
+        stopped.compact()
+    later = LogRefresher(spark, *folders)
+    assert later.folder == refresher.folder
+    assert sorted(map(tuple, later.refresh().collect()), key=str) == expected()
+    later.compact()
+    assert sorted(map(tuple, LogRefresher(spark, *folders).songplays().collect()), key=str) == expected()
+    assert {r.user_id: r.level for r in later.users().collect()}[4] == "free"
