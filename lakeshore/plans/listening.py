@@ -36,8 +36,8 @@ from lakeshore.operators.ranking import top_with_ties
 from lakeshore.operators.relational import except_distinct
 from lakeshore.operators.windows import markers_at_or_after
 from lakeshore.session import stable_output_dir
-from lakeshore.sources.files import (read_quoted_csv, register_table, write_keyed_table, write_parquet,
-                                     write_quoted_csv)
+from lakeshore.sources.files import read_quoted_csv, register_table, write_parquet, write_quoted_csv
+from lakeshore.sources.keyed import KeyedTable
 from lakeshore.sources.tables import read_table
 
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
@@ -377,44 +377,44 @@ def song_listeners(events: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["song", "user_id"], ["file_name"]).drop("file_name")
 
 
-def keyed_lookup(table: DataFrame, key: dict[str, object], partition_key: Sequence[str],
-                 clustering: Sequence[str], prefix: dict[str, object] | None = None) -> DataFrame:
-    """Rows of one partition key, optionally narrowed by a prefix of the clustering
-    columns, in clustering order. ``key`` gives a value for each column of the table's
-    ``partition_key``. Other filter columns are refused, as a query-shaped table only
-    answers the query it was built for."""
-    if set(key) != set(partition_key):
-        raise ValueError(f"key must give exactly the columns {list(partition_key)}")
-    prefix = prefix or {}
-    allowed = list(clustering[:len(prefix)])
-    if list(prefix) != allowed:
-        raise ValueError(f"clustering filters must be a prefix of {list(clustering)}")
-    cond = F.lit(True)
-    for c, v in {**key, **prefix}.items():
-        cond = cond & (F.col(c) == F.lit(v))
-    return table.where(cond).orderBy(*clustering)
-
-
-def _keyed_job(spark, data_dir, name, build, pk, ck):
-    """Build a query-shaped table from the log and store it bucketed by its key."""
-    df = build(_events(spark, data_dir))
-    return write_keyed_table(spark, df, name, stable_output_dir(spark, name, data_dir), pk, ck)
+# Each table is stored for one question: a session's items, a user's session, a song's listeners.
+SESSION_HISTORY = KeyedTable("session_history", ("session_id",), ("item_in_session",))
+SESSION_PLAYLIST = KeyedTable("song_playlist_session", ("user_id", "session_id"), ("item_in_session",))
+SONG_LISTENERS = KeyedTable("user_song_history", ("song",), ("user_id",))
 
 
 def session_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist, song and length per (session, item), stored for lookups by session."""
-    return _keyed_job(spark, data_dir, "session_history", session_history, ["session_id"], ["item_in_session"])
+    return SESSION_HISTORY.write(session_history(_events(spark, data_dir)),
+                                 stable_output_dir(spark, "session_history", data_dir))
 
 
 def session_playlist_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs per (user, session) in play order with the user's name, stored for lookups."""
-    return _keyed_job(spark, data_dir, "song_playlist_session", session_playlist, ["user_id", "session_id"],
-                      ["item_in_session"])
+    return SESSION_PLAYLIST.write(session_playlist(_events(spark, data_dir)),
+                                  stable_output_dir(spark, "song_playlist_session", data_dir))
 
 
 def song_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners of each song, stored for lookups by song."""
-    return _keyed_job(spark, data_dir, "user_song_history", song_listeners, ["song"], ["user_id"])
+    return SONG_LISTENERS.write(song_listeners(_events(spark, data_dir)),
+                                stable_output_dir(spark, "user_song_history", data_dir))
+
+
+def largest_audience_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners of the song with most of them, looked up in the table stored by song."""
+    table = song_listeners_job(spark, data_dir)
+    most = table.where("song IS NOT NULL").groupBy("song").count().orderBy(F.desc("count"), "song").first()
+    return SONG_LISTENERS.look_up(spark, {"song": most["song"]}) if most else table.limit(0)
+
+
+LARGEST_AUDIENCE_SQL = """
+WITH l AS (
+  SELECT song, TRY_CAST(userId AS INTEGER) AS user_id, arg_max_null(firstName || ' ' || lastName, file_name) AS user_name
+  FROM listen_events WHERE artist IS NOT NULL AND artist <> '' GROUP BY 1, 2
+)
+SELECT * FROM l WHERE song = (SELECT song FROM l WHERE song IS NOT NULL GROUP BY song ORDER BY count(*) DESC, song LIMIT 1)
+"""
 
 
 # ---------------------------------------------------------------------------

@@ -155,23 +155,3 @@ def register_table(spark: SparkSession, name: str, path: str, source: str = "par
         spark.catalog.recoverPartitions(name)
         table = spark.table(name)
     return table
-
-
-def write_keyed_table(spark: SparkSession, df: DataFrame, name: str, path: str,
-                      partition_key: Sequence[str], clustering: Sequence[str],
-                      buckets: int | None = None) -> DataFrame:
-    """A query-shaped table: rows hashed into ``buckets`` by the partition key and
-    sorted by partition key then clustering columns inside each bucket.
-
-    A lookup with equality on the whole partition key reads one bucket; within it,
-    rows are already in clustering order. The table replaces any earlier version.
-    ``buckets`` defaults to the session's shuffle partition count, so bucket files
-    grow with the cluster rather than with the data.
-    """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (df.repartition(buckets, *partition_key)
-       .write.mode("overwrite").format("parquet").option("path", path)
-       .bucketBy(buckets, *partition_key).sortBy(*partition_key, *clustering)
-       .saveAsTable(name))
-    return spark.table(name)

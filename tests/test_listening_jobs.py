@@ -66,21 +66,6 @@ def test_hourly_reload_is_repeatable_and_gated(spark, inputs):
         L.star_hourly(spark, events, songs, tempfile.mkdtemp(prefix="hourly-"), checks=())
 
 
-def test_keyed_tables_answer_their_lookups(spark, sf_mid):
-    table = L.session_history_job(spark, sf_mid)
-    some = table.select("session_id", "item_in_session").first()
-    hit = L.keyed_lookup(table, {"session_id": some.session_id}, ["session_id"], ["item_in_session"],
-                         {"item_in_session": some.item_in_session}).collect()
-    assert len(hit) == 1
-    assert L.keyed_lookup(table, {"session_id": -1}, ["session_id"], ["item_in_session"]).count() == 0
-    rows = L.keyed_lookup(table, {"session_id": some.session_id}, ["session_id"], ["item_in_session"]).collect()
-    assert [r.item_in_session for r in rows] == sorted(r.item_in_session for r in rows)
-    with pytest.raises(ValueError):
-        L.keyed_lookup(table, {"session_id": 1}, ["session_id"], ["item_in_session"], {"artist": "x"})
-    with pytest.raises(ValueError):
-        L.keyed_lookup(table, {"artist": "x"}, ["session_id"], ["item_in_session"])
-
-
 def test_lake_without_a_matched_play_is_empty(spark, inputs):
     events, songs = inputs
     fact = L.star_lake(spark, events, songs.limit(0), tempfile.mkdtemp(prefix="lake-"))
