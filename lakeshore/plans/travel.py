@@ -252,13 +252,21 @@ def expand_abbreviations(col: Column, table: Mapping[str, str] = ADDRESS_ABBREVI
     return out
 
 
+def _named_in_path(path: str, suffix: str) -> Column:
+    """The name in a JSON file's path that stands before ``suffix``.
+
+    The file may also be a folder of that name holding the document, as Spark writes it,
+    with or without a partition column's ``column=`` in front.
+    """
+    return F.url_decode(F.regexp_extract(path, r"([^/=]+)" + suffix + r"\.json(?:/[^/]+)?$", 1))
+
+
 def geocode_candidates(spark: SparkSession, path: str, key_name: str = "City") -> DataFrame:
     """Candidate addresses of saved geocoder responses, one JSON document per place named
     ``<place>.json``."""
     docs = scan_json(spark, path, "results ARRAY<STRUCT<formatted_address: STRING>>, status STRING",
                      multi_line=True, with_file_name="_file")
-    name = F.url_decode(F.regexp_extract("_file", r"([^/]+)\.json$", 1))
-    return candidate_addresses(docs.withColumn(key_name, F.regexp_replace(name, "_", " ")), key_name)
+    return candidate_addresses(docs.withColumn(key_name, F.regexp_replace(_named_in_path("_file", ""), "_", " ")), key_name)
 
 
 def candidate_addresses(responses: DataFrame, key_name: str = "City") -> DataFrame:
@@ -313,12 +321,13 @@ def enrich_temperatures(readings: DataFrame, matched: DataFrame) -> DataFrame:
 
 # --- geography lists ----------------------------------------------------------------
 
-def geography_lists(spark: SparkSession, root: str) -> DataFrame:
-    """Flatten ``<Country>_states.json`` (arrays of ``state_name``) and
-    ``<Country>/<State>_cities.json`` (arrays of ``city_name``) under ``root``."""
-    states = scan_json(spark, f"{root}/*_states.json", "state_name STRING", recursive=False,
+def geography_lists(spark: SparkSession, root: str, cities_root: str | None = None) -> DataFrame:
+    """Flatten ``<Country>_states.json`` (arrays of ``state_name``) under ``root`` and
+    ``<Country>/<State>_cities.json`` (arrays of ``city_name``) under ``cities_root``, which
+    is the same folder unless given."""
+    states = scan_json(spark, f"{root}/*_states.json", "state_name STRING", recursive=True,
                        multi_line=True, with_file_name="file")
-    cities = scan_json(spark, f"{root}/*/*_cities.json", "city_name STRING", recursive=False,
+    cities = scan_json(spark, f"{cities_root or root}/*/*_cities.json", "city_name STRING", recursive=True,
                        multi_line=True, with_file_name="file")
     return flatten_geography(states, cities)
 
@@ -326,11 +335,11 @@ def geography_lists(spark: SparkSession, root: str) -> DataFrame:
 def flatten_geography(states: DataFrame, cities: DataFrame) -> DataFrame:
     """(country, state, city) from the entries of the list files, each with the path of its
     ``file``. States without a city file keep a NULL city."""
-    country = F.url_decode(F.regexp_extract("file", r"([^/]+)_states\.json$", 1))
+    country = _named_in_path("file", "_states")
     states = states.select(F.regexp_replace(country, r"_\(.*\)$", "").alias("_ckey"), country.alias("_cname"),
                            F.col("state_name").alias("state"))
-    cities = cities.select(F.url_decode(F.regexp_extract("file", r"([^/]+)/[^/]+_cities\.json$", 1)).alias("_ckey"),
-                           F.url_decode(F.regexp_extract("file", r"([^/]+)_cities\.json$", 1)).alias("state"),
+    folder = F.url_decode(F.regexp_extract("file", r"([^/=]+)/[^/]+_cities\.json(?:/[^/]+)?$", 1))
+    cities = cities.select(folder.alias("_ckey"), _named_in_path("file", "_cities").alias("state"),
                            F.col("city_name").alias("city"))
     joined = states.join(cities, ["_ckey", "state"], "left")
     return joined.select(F.regexp_replace("_cname", "_", " ").alias("country"), "state", "city")
