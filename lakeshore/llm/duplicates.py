@@ -60,7 +60,7 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def signed_documents(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, node, bands``; node and bands are null for empty sets."""
+    """``doc_id, text_id, n_shingles, node, bands``; node and bands are null for empty sets."""
     def make():
         def work(batch: pa.RecordBatch) -> dict:
             sets = shingle_sets([t or "" for t in batch.column(1).to_pylist()], words)
@@ -69,11 +69,11 @@ def signed_documents(docs: DataFrame, words: int) -> DataFrame:
             if full:
                 for i, keys in zip(full, band_keys(signatures([sets[i] for i in full]))):
                     nodes[i], bands[i] = node_of(sets[i]), keys
-            return {"doc_id": batch.column(0), "n": [len(s) for s in sets], "node": nodes, "bands": bands}
+            return {"doc_id": batch.column(0), "text_id": batch.column(2), "n": [len(s) for s in sets], "node": nodes, "bands": bands}
         return work
 
-    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"),
-                      "doc_id long, n_shingles long, node long, bands array<long>", make)
+    return map_slices(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")),
+                      "doc_id long, text_id long, n_shingles long, node long, bands array<long>", make)
 
 
 def compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -121,9 +121,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     checkpoint_root(docs.sparkSession)
     signed = signed_documents(docs, words).checkpoint()
+    # Several texts may share an id, so a set's text is found by both.
     nodes = signed.filter("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    members = nodes.select("node", "doc_id", F.explode("bands").alias("band"))
+        F.min(F.struct("doc_id", "text_id")).alias("first"), F.first("bands").alias("bands")).select("node", "first.*", "bands")
+    members = nodes.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").count().filter("count > 1")
     members = members.join(sizes, "band").checkpoint()
 
@@ -131,7 +132,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     weights = members.groupBy("node").agg(F.sum("count").alias("weight"))
     centres = members.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
     stars = members.select("band", F.col("node").alias("a")).join(centres, "band").filter("a <> b").checkpoint()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id", "node").distinct(), "doc_id")
+    wanted = nodes.select("node", "doc_id", "text_id").join(members.select("node").distinct(), "node", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_id")).join(wanted, ["doc_id", "text_id"])
     texts = texts.groupBy("node").agg(F.max("text").alias("text")).checkpoint()
     likes = alike(F.col("shared"), F.col("size_a"), F.col("size_b"), percent)
     links = compared(stars.select("a", "b").distinct(), texts, words).filter(likes).select("a", "b").checkpoint()

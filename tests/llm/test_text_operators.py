@@ -69,6 +69,13 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert found == {i: (g, len(sets[i])) for i, g in enumerate(group)}
 
 
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(5, a), (5, b), (8, b + " more"), (9, a + " more"), (9, a + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in duplicates.document_groups(docs).select("doc_id", "component_id").collect()} == {(5, 5), (8, 5), (9, 5)}
+
+
 def test_repeats_equal_a_scan_of_every_window(spark):
     texts = ODD + invented_texts(60, 3)
     seen, want = {}, {}
