@@ -36,7 +36,7 @@ from lakeshore.operators.ranking import top_with_ties
 from lakeshore.operators.relational import except_distinct
 from lakeshore.operators.windows import markers_at_or_after
 from lakeshore.session import stable_output_dir
-from lakeshore.sources.files import read_quoted_csv, register_table, write_parquet, write_quoted_csv
+from lakeshore.sources.files import read_large_quoted_csv, register_table, write_parquet, write_quoted_csv
 from lakeshore.sources.keyed import KeyedTable
 from lakeshore.sources.tables import read_table
 
@@ -341,7 +341,7 @@ def consolidate_event_files(spark: SparkSession, events: DataFrame, path: str) -
     """Events with an artist, eleven columns, as one all-quoted CSV; returns the file read back."""
     rows = events.where(F.col("artist").isNotNull() & (F.col("artist") != "")).select(*CONSOLIDATED_COLUMNS)
     write_quoted_csv(rows, path, single_file=True)
-    return read_quoted_csv(spark, path, CONSOLIDATED_SCHEMA)
+    return read_large_quoted_csv(spark, path, CONSOLIDATED_SCHEMA)
 
 
 def consolidate_event_files_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,17 @@ so that each task writes whole partitions and the lake does not fill with small
 
 from __future__ import annotations
 
+import os
+import shutil
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from lakeshore.session import local_path, new_output_dir
+
 
 # --- readers ----------------------------------------------------------------------
 
@@ -128,24 +132,99 @@ def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False) -> str
     An empty string is written ``""`` and NULL ``\\N``. A text that looks like the NULL mark
     gets one more backslash, which ``read_quoted_csv`` takes off again.
 
-    Each partition becomes one file. ``single_file`` gives exactly one: the upstream
-    stages still run in parallel, and one writer task streams the rows out.
+    Each partition becomes one file. ``single_file`` gives exactly one. On a mounted file
+    system all tasks write it together, each at its own place. Object stores and HDFS have no
+    such writes; there one task streams the rows out.
     """
     out = csv_texts(df)
-    if single_file:
-        out = out.repartition(1)
-    (out.write.mode("overwrite").option("header", "true").option("quoteAll", "true")
-        .option("escape", '"').option("emptyValue", '""').option("nullValue", CSV_NULL)
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    if not single_file:
+        _write_csv(out, path)
+        return path
+    spark = df.sparkSession
+    _write_csv(spark.createDataFrame([], out.schema).coalesce(1), path)
+    [(target, header_bytes)] = _stored_files(spark, path)
+    if target.startswith("file:"):
+        _fill_file(spark, out, local_path(target), header_bytes)
+    else:
+        _write_csv(out.repartition(1), path)
     return path
 
 
+def _write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    (df.write.mode("overwrite").option("header", str(header).lower()).option("quoteAll", "true")
+       .option("escape", '"').option("emptyValue", '""').option("nullValue", CSV_NULL)
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def _stored_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Full path and length of each file under ``path``; their content is not read."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    return sorted((f.path, f.length) for f in files.collect())
+
+
+def _fill_file(spark: SparkSession, rows: DataFrame, target: str, position: int) -> None:
+    """Write ``rows`` as CSV files of their own, then copy each to its place in ``target``."""
+    parts = new_output_dir(spark, "csv_parts")
+    _write_csv(rows, parts, header=False)
+    places = []
+    for part, length in _stored_files(spark, parts):
+        places.append((local_path(part), position))
+        position += length
+    # The checksum that Spark stored beside the header no longer fits.
+    folder, name = os.path.split(target)
+    checksum = f"{folder}/.{name}.crc"
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+    def copy(place):
+        part, start = place
+        with open(part, "rb") as source, open(target, "r+b") as whole:
+            whole.seek(start)
+            shutil.copyfileobj(source, whole, 1 << 20)
+
+    if places:
+        spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+    shutil.rmtree(local_path(parts))
+
+
 def read_quoted_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = True) -> DataFrame:
     """The rows that ``write_quoted_csv`` wrote, line breaks inside texts included."""
     stored = scan_csv(spark, path, schema, sep=sep, header=header, null_value=CSV_NULL, multi_line=True)
+    return _without_marks(stored)
+
+
+def _without_marks(stored: DataFrame) -> DataFrame:
     return _replace_in_texts(stored, r"\A\\(\\+N)\z", "$1")
 
 
+def read_large_quoted_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The same rows as ``read_quoted_csv``, with large files divided among tasks.
+
+    A line with an odd number of quotes begins or ends a record that spans lines. Without
+    such lines every line is a record. Otherwise counting them tells which lines belong
+    together, within each block of a file and, by the blocks' totals, across blocks.
+    """
+    options = {"escape": '"', "nullValue": CSV_NULL, "lineSep": "\n", "mode": "PERMISSIVE"}
+    odd = F.length(F.regexp_replace("value", '[^"]+', "")) % 2
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", odd.alias("odd"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    if lines.where("odd = 1").isEmpty():
+        return _without_marks(spark.read.schema(schema).options(header="true", **options).csv(path))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("n")).select(
+        "file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    in_order = Window.partitionBy("file", "block").orderBy("line")
+    counted = lines.join(F.broadcast(blocks), ["file", "block"]).select(
+        "*", (F.col("before") + F.sum("odd").over(in_order)).alias("n"), F.row_number().over(in_order).alias("row"))
+    counted = counted.where("block > 0 OR row > 1")  # without the header
+    spans = "odd = 1 OR n % 2 = 1"
+    joined = counted.where(spans).groupBy("file", F.ceil(F.col("n") / 2)).agg(
+        F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines"))
+    records = counted.where(f"NOT ({spans})").select("value").union(joined.select(F.array_join("lines.value", "\n")))
+    return _without_marks(records.select(F.from_csv("value", schema, options).alias("r")).select("r.*"))
+
+
 def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet",
                    partitioned: bool = False) -> DataFrame:
     """Register files under ``path`` as catalog table ``name`` (replacing an older entry)."""

@@ -1,8 +1,11 @@
 """Column functions on known cases, file round trips and malformed-input handling."""
 
+import csv
 import datetime as dt
+import glob
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.functions.geo import address_to_state, compass_coordinate, region_to_state
@@ -10,7 +13,7 @@ from lakeshore.functions.time import (epoch_ms_to_timestamp, multi_format_date,
                                       weekday_monday0, weekday_monday1, weekday_sunday0, weekday_sunday1)
 from lakeshore.plans import travel, trips, weblogs
 from lakeshore.plans.listening import CONSOLIDATED_SCHEMA, consolidate_event_files
-from lakeshore.sources.files import read_quoted_csv, write_quoted_csv
+from lakeshore.sources.files import read_large_quoted_csv, read_quoted_csv, write_quoted_csv
 
 
 def test_epoch_and_weekday_numberings(spark):
@@ -67,6 +70,29 @@ def test_quoted_csv_round_trip(spark):
     assert len(__import__("glob").glob(f"{path}/part-*.csv")) == 1
 
 
+@pytest.mark.parametrize("breaks", [False, True])
+def test_one_csv_file_is_written_and_read_by_many_tasks(spark, breaks):
+    # Made-up texts; with breaks, some records span several lines and blocks of the file.
+    rows = [(i, f'"{i}", \\N' + ("\n\n\"x\"\r\nabc," * (i % 5) if breaks and i % 3 == 0 else ""), "\\N" if i % 2 else None)
+            for i in range(400)]
+    schema = "id INT, a STRING, b STRING"
+    path = tempfile.mkdtemp(prefix="csv-")
+    write_quoted_csv(spark.createDataFrame(rows, schema).repartition(5), path, single_file=True)
+    [name] = glob.glob(f"{path}/part-*.csv")
+    with open(name, encoding="utf-8", newline="") as file:
+        stored = list(csv.reader(file))
+    assert stored[0] == ["id", "a", "b"] and sorted(int(r[0]) for r in stored[1:]) == list(range(400))
+    assert {int(r[0]): r[1] for r in stored[1:]} == {r[0]: r[1] for r in rows}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+    try:
+        back = read_large_quoted_csv(spark, path, schema)
+        assert sorted(map(tuple, back.collect())) == rows
+        assert back.select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_consolidated_events_keep_only_rows_with_an_artist(spark, sf_small):
     from lakeshore.sources.tables import read_table
 
