@@ -25,8 +25,14 @@ def _all_present(df: DataFrame, keys: Sequence[str]):
 
 
 def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows of ``a`` that are not in ``b`` (a distributed set difference)."""
-    return a.subtract(b)
+    """Distinct rows of ``a`` that are not in ``b`` (a distributed set difference).
+
+    Both sides are counted together, so a row that is repeated very often is reduced
+    before the shuffle instead of landing whole in one task.
+    """
+    marked = a.withColumn("_excluded", F.lit(False)).union(b.withColumn("_excluded", F.lit(True)))
+    rows = marked.groupBy(*[F.col(f"`{c}`") for c in a.columns]).agg(F.max("_excluded").alias("_excluded"))
+    return rows.where(~F.col("_excluded")).drop("_excluded")
 
 
 def count_distinct_tuples(df: DataFrame, *cols: str) -> DataFrame:

@@ -13,6 +13,7 @@ from lakeshore.operators.keys import with_dense_ids
 from lakeshore.operators.loading import normalize_repeating_group
 from lakeshore.operators.quality import DataQualityError, check_expected, raise_on_failure, unique_checks
 from lakeshore.operators.ranking import top_with_ties
+from lakeshore.operators.relational import except_distinct
 from lakeshore.operators.windows import markers_at_or_after
 from lakeshore.plans import olap, rentals
 from lakeshore.plans.trips import load_months
@@ -194,3 +195,17 @@ def test_month_without_trips_replaces_its_old_rows(spark, tmp_path):
     assert load_months(spark, none, path, "2018-02", "2018-02", "months_test").count() == 0
     assert load_months(spark, trips, path, "2018-03", "2018-03", "months_test").count() == 1
     assert load_months(spark, none, path, "2018-03", "2018-03", "months_test").count() == 0
+
+
+def test_set_difference_reduces_repeated_rows_before_the_shuffle(spark, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        pages = spark.range(10_000).selectExpr("IF(id < 9990, 'Home', IF(id < 9995, NULL, CAST(id AS STRING))) AS page")
+        left = except_distinct(pages, spark.createDataFrame([("9996",), ("9997",), ("other",)], "page STRING"))
+        assert sorted((r.page for r in left.collect()), key=str) == ["9995", "9998", "9999", "Home", None]
+        assert except_distinct(pages, pages.where("page IS NULL")).where("page IS NULL").isEmpty()
+        left.explain()
+        assert "Join" not in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
