@@ -13,7 +13,7 @@ from lakeshore.functions.time import (epoch_ms_to_timestamp, multi_format_date,
                                       weekday_monday0, weekday_monday1, weekday_sunday0, weekday_sunday1)
 from lakeshore.plans import travel, trips, weblogs
 from lakeshore.plans.listening import CONSOLIDATED_SCHEMA, consolidate_event_files
-from lakeshore.sources.files import read_large_quoted_csv, read_quoted_csv, write_quoted_csv
+from lakeshore.sources.files import read_large_quoted_csv, read_quoted_csv, write_parquet, write_quoted_csv
 
 
 def test_epoch_and_weekday_numberings(spark):
@@ -93,6 +93,17 @@ def test_one_csv_file_is_written_and_read_by_many_tasks(spark, breaks):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_many_small_folders_are_written_by_many_tasks(spark):
+    path = tempfile.mkdtemp(prefix="lake-")
+    rows = spark.range(300).selectExpr("id", "id % 2 AS year", "CONCAT('A', id % 150) AS artist_id")
+    write_parquet(rows, path, partition_by=("year", "artist_id"), many_folders=True)
+    files = glob.glob(f"{path}/year=*/artist_id=*/part-*.parquet")
+    assert len(files) == 150  # one file for each folder
+    tasks = {name.rsplit("/", 1)[1].split("-")[1] for name in files}
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.read.parquet(path).count() == 300
+
+
 def test_consolidated_events_keep_only_rows_with_an_artist(spark, sf_small):
     from lakeshore.sources.tables import read_table
 
