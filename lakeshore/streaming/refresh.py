@@ -26,7 +26,7 @@ reload.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -39,6 +39,8 @@ from lakeshore.sources.files import read_if_present
 from lakeshore.sources.schemas import LOG_EVENT_SCHEMA, SONG_FILE_SCHEMA
 
 PLAY_KEY = ["userId", "sessionId", "itemInSession", "ts"]
+# What the fact takes from a play, and what decides between repeated ones.
+FACT_SOURCES = [*PLAY_KEY, "song", "artist", "level", "location", "userAgent", "page", "file_name"]
 SONG_KEY = ["title", "artist_name"]
 USER_ORDER = ["ts", "file_name", "sessionId", "itemInSession"]
 MATCH_SCHEMA = "title STRING, artist_name STRING, song_id STRING, artist_id STRING"
@@ -47,10 +49,14 @@ USER_SCHEMA = ("user_id INT, first_name STRING, last_name STRING, gender STRING,
 CURRENT_SCHEMA = "number INT, folder STRING"
 
 
+def known_plays(events: DataFrame) -> DataFrame:
+    """Plays of known users."""
+    return events.where((F.col("userId") != "") & (F.col("page") == "NextSong"))
+
+
 def latest_plays(events: DataFrame) -> DataFrame:
     """Plays of known users, one row per play key: the one from the latest file."""
-    plays = events.where((F.col("userId") != "") & (F.col("page") == "NextSong"))
-    return latest_per_key(plays, PLAY_KEY, ["file_name"])
+    return latest_per_key(known_plays(events), PLAY_KEY, ["file_name"])
 
 
 def song_match(songs: DataFrame) -> DataFrame:
@@ -120,10 +126,12 @@ class LogRefresher:
     def _part(self, table: str, part: str) -> DataFrame | None:
         return read_if_present(self.spark, f"{self.root}/{self.folder}/{table}/{part}", TABLES[table][0])
 
-    def stored(self, table: str) -> DataFrame:
-        """A stored table with one row per key."""
+    def stored(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """A stored table with one row per key. With ``columns``, which must hold those that
+        decide on the row of a key, only these are read and shuffled."""
         schema, key, settle = TABLES[table]
-        settled, added = self._part(table, "settled"), self._part(table, "added")
+        settled, added = (part.select(*columns) if part is not None and columns else part
+                          for part in (self._part(table, "settled"), self._part(table, "added")))
         if added is None:
             return self.spark.createDataFrame([], schema) if settled is None else settled
         return settle(added) if settled is None else settle_added(settled, added, key, settle)
@@ -147,7 +155,8 @@ class LogRefresher:
 
     # -- batch handlers ----------------------------------------------------------------
     def _events_batch(self, batch: DataFrame, batch_id: int) -> None:
-        plays = latest_plays(batch)
+        # Repeated plays are settled on reading, and a user's latest play is the same with them.
+        plays = known_plays(batch)
         self._append(plays, "plays")
         users = plays.select(F.col("userId").try_cast("int").alias("user_id"), F.col("firstName").alias("first_name"),
                              F.col("lastName").alias("last_name"), "gender", "level", *USER_ORDER)
@@ -174,7 +183,7 @@ class LogRefresher:
 
     # -- the fact ----------------------------------------------------------------------
     def songplays(self) -> DataFrame:
-        return songplays_fact(self.stored("plays"), self.stored("song_match"))
+        return songplays_fact(self.stored("plays", FACT_SOURCES), self.stored("song_match"))
 
     def users(self) -> DataFrame:
         return self.stored("users").select("user_id", "first_name", "last_name", "gender", "level")

@@ -131,3 +131,23 @@ def test_compacted_state_equals_full_reload(spark):
     later.compact()
     assert sorted(map(tuple, LogRefresher(spark, *folders).songplays().collect()), key=str) == expected()
     assert {r.user_id: r.level for r in later.users().collect()}[4] == "free"
+
+
+def test_refresh_shuffles_plays_once_and_only_the_columns_of_the_fact(spark, capsys):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    folders = f"{root}/events", f"{root}/songs", f"{root}/state"
+    _settled_wave(spark, folders, 1)
+    appended = {}
+
+    class Recording(LogRefresher):
+        def _append(self, rows, table):
+            rows.explain()
+            appended[table] = capsys.readouterr().out
+            super()._append(rows, table)
+
+    fact = Recording(spark, *folders).refresh()
+    assert "Exchange" not in appended["plays"]
+    fact.explain()
+    plan = capsys.readouterr().out
+    assert "userAgent" in plan and "registration" not in plan and "firstName" not in plan
+    assert fact.count() == 2
